@@ -27,6 +27,8 @@ DIM_CUSTOMER_COLUMNS = [
 ]
 # End of the validity interval of a current dimension row.
 OPEN_END = "9999-12-31 23:59:59"
+# Text form of run times hashed into snapshot version ids.
+SCD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Text form of timestamps hashed into dimension surrogate keys.
 SK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
@@ -69,7 +71,7 @@ def _finish(versions: DataFrame) -> DataFrame:
         "unit_cost",
         "product_updated_at",
         "loaded_at",
-        hex_key("product_id", "valid_from").alias("scd_id"),
+        hex_key("product_id", F.date_format("valid_from", SCD_TIME_FORMAT)).alias("scd_id"),
         F.col("valid_from").alias("recorded_at"),
         "valid_from",
         "valid_to",

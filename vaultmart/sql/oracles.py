@@ -1,3 +1,365 @@
-"""DuckDB SQL stating what some jobs return, over the landing tables as views."""
+"""DuckDB SQL stating what jobs return, over the landing tables registered as views.
 
-ORACLES: dict[str, str] = {}
+Each entry is an independent statement of a job's result in another engine's
+dialect: tests run it on small tables and compare it with the Spark job.
+Shared pieces (staging, the customer order key) are written once below and
+composed into the statements.
+"""
+
+from __future__ import annotations
+
+# ISO 8601 date-time accepted by staging.
+_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
+_NULL = "'_dbt_utils_surrogate_key_null_'"
+
+
+def _field(name: str) -> str:
+    return f"json_extract_string(r, '$.\"{name}\"')"
+
+
+def _wall(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({x}, '{_ISO}') THEN try_cast(regexp_extract({x}, '{_ISO}', 1) || ' ' || "
+        f"regexp_extract({x}, '{_ISO}', 2) AS TIMESTAMP) END"
+    )
+
+
+def _instant(x: str) -> str:
+    offset = f"regexp_extract({x}, '{_ISO}', 4)"
+    text = (
+        f"regexp_extract({x}, '{_ISO}', 1) || 'T' || regexp_extract({x}, '{_ISO}', 2) || "
+        f"CASE WHEN {offset} IN ('', 'Z') THEN '+00:00' ELSE {offset} END"
+    )
+    return f"CASE WHEN regexp_matches({x}, '{_ISO}') THEN (try_cast({text} AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END"
+
+
+def _h(*cols: str) -> str:
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), {_NULL})" for c in cols)
+    return f"unhex(md5(concat_ws('-', {parts})))"
+
+
+STG_ORDERS = f"""
+WITH j AS (SELECT file_name, load_ts, CASE WHEN json_valid(raw_data) THEN raw_data END AS r FROM orders_raw),
+f AS (SELECT {_field('order_id')} AS order_id, {_field('customer_id')} AS customer_id,
+             {_field('amount')} AS amount, {_field('status')} AS status,
+             {_field('order_time')} AS order_time, {_field('payment_method')} AS payment_method,
+             file_name, load_ts FROM j),
+t AS (SELECT order_id, customer_id, {_wall('order_time')} AS order_timestamp,
+             try_cast(amount AS DECIMAL(10,2)) AS order_amount, status AS order_status, payment_method,
+             file_name AS source_file_name, load_ts AS loaded_at FROM f)
+SELECT {_h('order_id')} AS hash_order_id, {_h('customer_id')} AS hash_customer_id,
+       {_h('order_id', 'customer_id')} AS hash_order_customer_id,
+       {_h('order_status', 'order_amount', 'payment_method')} AS order_hashdiff,
+       order_id, customer_id, order_timestamp, CAST(order_timestamp AS DATE) AS order_date, order_amount,
+       order_status, payment_method, source_file_name, loaded_at
+FROM t
+"""
+
+STG_CUSTOMERS = f"""
+WITH j AS (SELECT file_name, load_ts, CASE WHEN json_valid(raw_data) THEN raw_data END AS r FROM customers_raw),
+t AS (SELECT {_field('customer_id')} AS customer_id, {_field('name')} AS customer_name, {_field('email')} AS email,
+             {_wall(_field('created_at'))} AS customer_created_at, file_name AS source_file_name, load_ts AS loaded_at
+      FROM j)
+SELECT {_h('customer_id')} AS hash_customer_id, {_h('customer_name', 'email')} AS customer_hashdiff, *
+FROM t
+"""
+
+STG_INVENTORY = f"""
+WITH j AS (SELECT load_ts, CASE WHEN json_valid(raw_data) THEN raw_data END AS r FROM inventory_raw)
+SELECT md5(coalesce({_field('product_id')}, {_NULL})) AS hash_product_id,
+       {_field('product_id')} AS product_id, {_field('product_name')} AS product_name,
+       try_cast(try_cast({_field('stock')} AS DECIMAL(38,0)) AS BIGINT) AS stock,
+       try_cast({_field('unit_cost')} AS DECIMAL(10,2)) AS unit_cost,
+       {_instant(_field('updated_at'))} AS updated_at, load_ts AS loaded_at
+FROM j
+"""
+
+
+def _with(**ctes: str) -> str:
+    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items()) + "\n"
+
+
+_DAILY_REVENUE_OF = """
+SELECT order_date AS report_date, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(order_amount) AS DECIMAL(20,2)) AS daily_revenue,
+       CAST(sum(CASE WHEN order_status = 'delivered' THEN order_amount ELSE 0 END) AS DECIMAL(20,2)) AS delivered_revenue,
+       max(order_timestamp) AS last_order_processed_at
+FROM {src} GROUP BY order_date
+"""
+
+# Ratios are rounded in integer cents so that no floating-point division takes part:
+# round_half_up(num / den, 4) for den > 0 and num >= 0.
+_RATIO4 = "CASE WHEN {den} = 0 OR {den} IS NULL THEN NULL ELSE CAST(sign({num}) * ((20000 * abs(CAST({num} * 100 AS HUGEINT)) + abs(CAST({den} * 100 AS HUGEINT))) // (2 * abs(CAST({den} * 100 AS HUGEINT)))) * sign({den}) AS DECIMAL(38,0)) / 10000 END"
+
+MART_DAILY_REVENUE = _with(stg=STG_ORDERS) + _DAILY_REVENUE_OF.format(src="stg")
+
+KPI_REVENUE_REALIZATION = _with(stg=STG_ORDERS, a="""
+SELECT order_date AS report_date, sum(CASE WHEN order_status = 'delivered' THEN order_amount ELSE 0 END) AS d,
+       sum(order_amount) AS t, max(order_timestamp) AS last_processed_at FROM stg GROUP BY order_date""") + f"""
+SELECT report_date, CAST({_RATIO4.format(num='d', den='t')} AS DECIMAL(10,4)) AS revenue_realization_rate, last_processed_at FROM a
+"""
+
+_SEQ = """
+SELECT *, row_number() OVER w AS customer_order_seq, lag(order_timestamp) OVER w AS previous_order_timestamp
+FROM stg WINDOW w AS (PARTITION BY customer_id ORDER BY order_timestamp ASC NULLS LAST, order_id ASC NULLS LAST,
+                      loaded_at ASC NULLS LAST, source_file_name ASC NULLS LAST, order_amount ASC NULLS LAST)
+"""
+
+KPI_REPEAT_PURCHASE_SHARE = _with(stg=STG_ORDERS, s=_SEQ, a="""
+SELECT order_date AS report_date, sum(CASE WHEN customer_order_seq >= 2 THEN order_amount ELSE 0 END) AS r,
+       sum(order_amount) AS t, max(order_timestamp) AS last_processed_at FROM s GROUP BY order_date""") + f"""
+SELECT report_date, CAST({_RATIO4.format(num='r', den='t')} AS DECIMAL(10,4)) AS repeat_revenue_share, last_processed_at FROM a
+"""
+
+_CYCLE_OF = """
+SELECT order_date AS report_date,
+       CASE WHEN count(d) = 0 THEN NULL ELSE
+         CAST(sign(sum(d)) * ((200 * abs(sum(d)) + count(d)) // (2 * count(d))) AS DECIMAL(38,0)) / 100 END AS v,
+       max(order_timestamp) AS last_processed_at
+FROM (SELECT order_date, order_timestamp, date_diff('day', CAST(previous_order_timestamp AS DATE), order_date) AS d
+      FROM {src} WHERE customer_order_seq > 1) GROUP BY order_date
+"""
+
+KPI_REPURCHASE_CYCLE = _with(stg=STG_ORDERS, s=_SEQ, a=_CYCLE_OF.format(src="s")) + """
+SELECT report_date, CAST(v AS DECIMAL(10,2)) AS avg_days_to_repurchase, last_processed_at FROM a
+"""
+
+CUSTOMER_ORDER_SEQUENCE = _with(stg=STG_ORDERS, s=_SEQ) + """
+SELECT customer_id, order_id, order_timestamp, loaded_at, source_file_name, order_amount,
+       CAST(customer_order_seq AS INTEGER) AS customer_order_seq FROM s
+"""
+
+REPEAT_ORDERS = _with(stg=STG_ORDERS, s=_SEQ) + """
+SELECT customer_id, order_id, order_timestamp, previous_order_timestamp,
+       CAST(date_diff('day', CAST(previous_order_timestamp AS DATE), order_date) AS INTEGER) AS days_since_previous
+FROM s WHERE customer_order_seq > 1
+"""
+
+DAILY_KPI_BOARD = _with(
+    stg=STG_ORDERS, s=_SEQ,
+    rev=_DAILY_REVENUE_OF.format(src="stg"),
+    rz=f"""SELECT report_date, CAST({_RATIO4.format(num='d', den='t')} AS DECIMAL(10,4)) AS revenue_realization_rate FROM (
+           SELECT order_date AS report_date, sum(CASE WHEN order_status = 'delivered' THEN order_amount ELSE 0 END) AS d,
+           sum(order_amount) AS t FROM stg GROUP BY order_date)""",
+    rp=f"""SELECT report_date, CAST({_RATIO4.format(num='r', den='t')} AS DECIMAL(10,4)) AS repeat_revenue_share FROM (
+           SELECT order_date AS report_date, sum(CASE WHEN customer_order_seq >= 2 THEN order_amount ELSE 0 END) AS r,
+           sum(order_amount) AS t FROM s GROUP BY order_date)""",
+    cy="SELECT report_date, CAST(v AS DECIMAL(10,2)) AS avg_days_to_repurchase FROM (" + _CYCLE_OF.format(src="s") + ")",
+    dates="""SELECT report_date FROM rev UNION SELECT report_date FROM rz UNION SELECT report_date FROM rp
+             UNION SELECT report_date FROM cy""",
+) + """
+SELECT d.report_date, rev.total_orders, rev.daily_revenue, rev.delivered_revenue, rz.revenue_realization_rate,
+       rp.repeat_revenue_share, cy.avg_days_to_repurchase
+FROM dates d LEFT JOIN rev USING (report_date) LEFT JOIN rz USING (report_date)
+     LEFT JOIN rp USING (report_date) LEFT JOIN cy USING (report_date)
+WHERE d.report_date IS NOT NULL
+"""
+
+_FIRST_ROW = """
+SELECT * EXCLUDE (_n) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY loaded_at, source_file_name) AS _n
+FROM {src}) WHERE _n = 1
+"""
+
+HUB_CUSTOMER = _with(stg=STG_CUSTOMERS) + "SELECT hash_customer_id, customer_id, loaded_at, source_file_name FROM (" + _FIRST_ROW.format(key="hash_customer_id", src="stg") + ")"
+HUB_ORDER = _with(stg=STG_ORDERS) + "SELECT hash_order_id, order_id, loaded_at, source_file_name FROM (" + _FIRST_ROW.format(key="hash_order_id", src="stg") + ")"
+LINK_ORDER_CUSTOMER = _with(stg=STG_ORDERS) + "SELECT hash_order_customer_id, hash_order_id, hash_customer_id, loaded_at, source_file_name FROM (" + _FIRST_ROW.format(key="hash_order_customer_id", src="stg") + ")"
+
+_SAT = """
+SELECT * EXCLUDE (_p) FROM (
+  SELECT *, lag({hd}) OVER (PARTITION BY {key} ORDER BY loaded_at) AS _p FROM (
+    SELECT * EXCLUDE (_n) FROM (
+      SELECT *, row_number() OVER (PARTITION BY {key}, loaded_at ORDER BY source_file_name DESC, {hd} DESC) AS _n
+      FROM stg) WHERE _n = 1))
+WHERE _p IS NULL OR _p <> {hd}
+"""
+
+SAT_CUSTOMER_DETAILS = _with(stg=STG_CUSTOMERS) + "SELECT hash_customer_id, customer_hashdiff, customer_name, email, customer_created_at, loaded_at, source_file_name FROM (" + _SAT.format(key="hash_customer_id", hd="customer_hashdiff") + ")"
+SAT_ORDER_DETAILS = _with(stg=STG_ORDERS) + "SELECT hash_order_id, order_hashdiff, order_date, order_amount, order_status, payment_method, loaded_at, source_file_name FROM (" + _SAT.format(key="hash_order_id", hd="order_hashdiff") + ")"
+
+_DIM = _with(
+    stg=STG_CUSTOMERS,
+    hub=_FIRST_ROW.format(key="hash_customer_id", src="stg"),
+    sat=_SAT.format(key="hash_customer_id", hd="customer_hashdiff"),
+) + """, d AS (
+SELECT hub.customer_id, sat.customer_name, sat.email, sat.customer_created_at, sat.loaded_at AS valid_from,
+       lead(sat.loaded_at) OVER (PARTITION BY sat.hash_customer_id ORDER BY sat.loaded_at) AS nxt
+FROM hub JOIN sat ON hub.hash_customer_id = sat.hash_customer_id)
+"""
+
+CURRENT_CUSTOMERS = _DIM + "SELECT customer_id, customer_name, email, customer_created_at, valid_from FROM d WHERE nxt IS NULL"
+
+ORDER_CURRENT_DETAILS = _with(
+    stg=STG_ORDERS,
+    hub=_FIRST_ROW.format(key="hash_order_id", src="stg"),
+    sat=_SAT.format(key="hash_order_id", hd="order_hashdiff"),
+) + """
+SELECT hub.order_id, arg_max(sat.order_status, sat.loaded_at) AS order_status,
+       arg_max(sat.order_amount, sat.loaded_at) AS order_amount, arg_max(sat.payment_method, sat.loaded_at) AS payment_method,
+       arg_max(sat.order_date, sat.loaded_at) AS order_date, max(sat.loaded_at) AS status_loaded_at, count(*) AS versions
+FROM hub JOIN sat ON hub.hash_order_id = sat.hash_order_id GROUP BY hub.hash_order_id, hub.order_id
+"""
+
+REASSIGNED_ORDERS = _with(
+    stg=STG_ORDERS,
+    hub=_FIRST_ROW.format(key="hash_order_id", src="stg"),
+    link=_FIRST_ROW.format(key="hash_order_customer_id", src="stg"),
+) + """
+SELECT hub.order_id, count(*) AS customers, min(link.loaded_at) AS first_loaded_at, max(link.loaded_at) AS last_loaded_at
+FROM link JOIN hub ON link.hash_order_id = hub.hash_order_id GROUP BY hub.hash_order_id, hub.order_id HAVING count(*) >= 2
+"""
+
+ORPHAN_ORDER_LINKS = _with(
+    stg=STG_ORDERS, cst=STG_CUSTOMERS,
+    link=_FIRST_ROW.format(key="hash_order_customer_id", src="stg"),
+    hubc=_FIRST_ROW.format(key="hash_customer_id", src="cst"),
+) + """
+SELECT lower(hex(hash_order_customer_id)) AS link_key, order_id, customer_id, loaded_at
+FROM link WHERE hash_customer_id NOT IN (SELECT hash_customer_id FROM hubc)
+"""
+
+HASH_KEY_COLLISIONS = _with(stg=STG_ORDERS, cst=STG_CUSTOMERS, inv=STG_INVENTORY, pairs="""
+SELECT DISTINCT 'hash_customer_id' AS c, hash_customer_id AS h, [customer_id] AS t FROM cst
+UNION SELECT 'hash_customer_id', hash_customer_id, [customer_id] FROM stg
+UNION SELECT 'hash_order_id', hash_order_id, [order_id] FROM stg
+UNION SELECT 'hash_order_customer_id', hash_order_customer_id, [order_id, customer_id] FROM stg
+UNION SELECT 'hash_product_id', unhex(hash_product_id), [product_id] FROM inv""") + """
+SELECT c AS hash_column, lower(hex(h)) AS hash_hex, count(*) AS tuples FROM pairs GROUP BY c, h HAVING count(*) >= 2
+"""
+
+_SNAP = _with(inv=STG_INVENTORY, src="""
+SELECT * EXCLUDE (_n) FROM (
+  SELECT hash_product_id, product_id, product_name, stock AS stock_quantity, unit_cost, updated_at AS product_updated_at,
+         loaded_at, row_number() OVER (PARTITION BY product_id, loaded_at ORDER BY updated_at DESC NULLS LAST,
+           stock DESC NULLS LAST, unit_cost DESC NULLS LAST, product_name DESC NULLS LAST) AS _n
+  FROM inv WHERE product_id IS NOT NULL) WHERE _n = 1""", kept="""
+SELECT * FROM (
+  SELECT *, lag(stock_quantity) OVER w AS _ps, lag(unit_cost) OVER w AS _pc, row_number() OVER w AS _k
+  FROM src WINDOW w AS (PARTITION BY product_id ORDER BY loaded_at))
+WHERE _k = 1 OR _ps IS DISTINCT FROM stock_quantity OR _pc IS DISTINCT FROM unit_cost""", snap="""
+SELECT hash_product_id, product_id, product_name, stock_quantity, unit_cost, product_updated_at, loaded_at,
+       md5(concat_ws('-', product_id, strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f'))) AS scd_id,
+       loaded_at AS recorded_at, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY product_id ORDER BY loaded_at) AS valid_to
+FROM kept""")
+
+INVENTORY_SNAPSHOT = _SNAP + "SELECT * FROM snap"
+CURRENT_INVENTORY = _SNAP + "SELECT product_id, product_name, stock_quantity, unit_cost, product_updated_at, valid_from FROM snap WHERE valid_to IS NULL"
+MART_INVENTORY_TURNOVER = _SNAP + """
+SELECT CAST(product_updated_at AS DATE) AS report_date, count(DISTINCT product_id) AS total_unique_products,
+       sum(stock_quantity) AS total_items_in_stock, CAST(sum(stock_quantity * unit_cost) AS DECIMAL(38,2)) AS total_inventory_value,
+       max(product_updated_at) AS last_inventory_update
+FROM snap WHERE valid_to IS NULL GROUP BY 1
+"""
+SNAPSHOT_RUN_REPORT = _SNAP + """, runs AS (SELECT DISTINCT loaded_at AS run_ts FROM inv)
+SELECT run_ts,
+  (SELECT count(*) FROM snap s WHERE s.valid_from = runs.run_ts AND NOT EXISTS (
+     SELECT 1 FROM snap e WHERE e.product_id = s.product_id AND e.valid_from < s.valid_from)) AS new_products,
+  (SELECT count(*) FROM snap s WHERE s.valid_to = runs.run_ts) AS changed_products,
+  (SELECT count(*) FROM snap s WHERE s.valid_from <= runs.run_ts AND (s.valid_to IS NULL OR s.valid_to > runs.run_ts)) AS open_versions
+FROM runs
+"""
+
+LATE_ARRIVAL_PROFILE = _with(stg=STG_ORDERS) + """
+SELECT CAST(loaded_at AS DATE) AS load_date, CAST(date_diff('day', order_date, CAST(loaded_at AS DATE)) AS INTEGER) AS days_late,
+       count(*) AS row_count, CAST(sum(order_amount) AS DECIMAL(20,2)) AS amount
+FROM stg GROUP BY 1, 2
+"""
+
+BATCH_DUPLICATE_KEYS = _with(stg=STG_ORDERS, cst=STG_CUSTOMERS, inv=STG_INVENTORY, k="""
+SELECT 'orders' AS dataset, loaded_at, order_id AS business_key FROM stg
+UNION ALL SELECT 'customers', loaded_at, customer_id FROM cst
+UNION ALL SELECT 'inventory', loaded_at, product_id FROM inv""") + """
+SELECT dataset, loaded_at, business_key, count(*) AS occurrences FROM k WHERE business_key IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+LOOKBACK_WINDOW_ROWS = _with(stg=STG_ORDERS, m="""
+SELECT max(order_timestamp) - INTERVAL 48 HOURS AS cutoff FROM stg WHERE loaded_at < TIMESTAMP '2026-05-01 00:00:00'""") + """
+SELECT order_id, customer_id, order_timestamp, order_amount, order_status, loaded_at, source_file_name
+FROM stg, m WHERE order_timestamp >= m.cutoff
+"""
+
+LOOKBACK_MISSED_ORDERS = _with(stg=STG_ORDERS, loads="""
+SELECT l.loaded_at, (SELECT max(order_timestamp) FROM stg s WHERE s.loaded_at < l.loaded_at) - INTERVAL 48 HOURS AS cutoff
+FROM (SELECT DISTINCT loaded_at FROM stg) l""") + """
+SELECT order_id, customer_id, order_timestamp, order_amount, stg.loaded_at, cutoff
+FROM stg JOIN loads USING (loaded_at) WHERE order_timestamp IS NOT NULL AND order_timestamp < cutoff
+"""
+
+
+def _two_run_revenue(cutoff_expr: str) -> str:
+    return _with(
+        stg=STG_ORDERS,
+        run1=_DAILY_REVENUE_OF.format(src="(SELECT * FROM stg WHERE loaded_at < TIMESTAMP '2026-05-01 00:00:00')"),
+        c=f"SELECT {cutoff_expr} AS cutoff FROM (SELECT max(last_order_processed_at) AS m FROM run1)",
+        run2=_DAILY_REVENUE_OF.format(src="(SELECT * FROM stg, c WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff)"),
+    ) + """
+SELECT * FROM run2
+UNION ALL SELECT * FROM run1
+WHERE NOT EXISTS (SELECT 1 FROM run2 WHERE run2.report_date IS NOT DISTINCT FROM run1.report_date)
+"""
+
+
+REFRESH_DAILY_REVENUE = _two_run_revenue("m - INTERVAL 48 HOURS")
+REFRESH_DAILY_REVENUE_DAY_ALIGNED = _two_run_revenue("CAST(CAST(m - INTERVAL 48 HOURS AS DATE) AS TIMESTAMP)")
+
+HIGH_WATER_MARKS = _with(stg=STG_ORDERS, s=_SEQ) + """, inv_snap AS (SELECT 1)
+SELECT 'mart_daily_revenue' AS table_name, max(order_timestamp) AS mark, max(order_timestamp) - INTERVAL 48 HOURS AS cutoff FROM stg
+UNION ALL SELECT 'kpi_revenue_realization', max(order_timestamp), max(order_timestamp) - INTERVAL 48 HOURS FROM stg
+UNION ALL SELECT 'kpi_repeat_purchase_share', max(order_timestamp), max(order_timestamp) - INTERVAL 48 HOURS FROM stg
+UNION ALL SELECT 'kpi_repurchase_cycle', max(order_timestamp), max(order_timestamp) - INTERVAL 48 HOURS FROM s WHERE customer_order_seq > 1
+"""
+
+_FIRST_ARRIVAL = """
+SELECT file_path, arg_min(content, arrived_at) AS content, min(arrived_at) AS arrived_at, count(*) AS arrivals
+FROM landing_files GROUP BY file_path
+"""
+
+LAND_LOAD_REPORT = _with(f=_FIRST_ARRIVAL) + """
+SELECT split_part(file_path, '/', 1) AS dataset, file_path,
+       CASE WHEN NOT suffix(file_path, '.json') THEN 'ignored' WHEN NOT coalesce(json_valid(content), false) THEN 'rejected' ELSE 'loaded' END AS status,
+       CASE WHEN NOT suffix(file_path, '.json') OR NOT coalesce(json_valid(content), false) THEN 0
+            WHEN json_type(content) = 'ARRAY' THEN json_array_length(content) ELSE 1 END AS rows_loaded,
+       arrivals, arrived_at AS first_arrived_at
+FROM f
+"""
+
+QUARANTINE_REJECTED_FILES = _with(f=_FIRST_ARRIVAL) + """
+SELECT split_part(file_path, '/', 1) AS dataset, file_path, content, arrived_at
+FROM f WHERE suffix(file_path, '.json') AND NOT coalesce(json_valid(content), false)
+"""
+
+ORACLES: dict[str, str] = {
+    "stg_orders": STG_ORDERS,
+    "stg_customers": STG_CUSTOMERS,
+    "stg_inventory": STG_INVENTORY,
+    "mart_daily_revenue": MART_DAILY_REVENUE,
+    "kpi_revenue_realization": KPI_REVENUE_REALIZATION,
+    "kpi_repeat_purchase_share": KPI_REPEAT_PURCHASE_SHARE,
+    "kpi_repurchase_cycle": KPI_REPURCHASE_CYCLE,
+    "daily_kpi_board": DAILY_KPI_BOARD,
+    "customer_order_sequence": CUSTOMER_ORDER_SEQUENCE,
+    "repeat_orders": REPEAT_ORDERS,
+    "hub_customer": HUB_CUSTOMER,
+    "hub_order": HUB_ORDER,
+    "link_order_customer": LINK_ORDER_CUSTOMER,
+    "sat_customer_details": SAT_CUSTOMER_DETAILS,
+    "sat_order_details": SAT_ORDER_DETAILS,
+    "current_customers": CURRENT_CUSTOMERS,
+    "order_current_details": ORDER_CURRENT_DETAILS,
+    "reassigned_orders": REASSIGNED_ORDERS,
+    "orphan_order_links": ORPHAN_ORDER_LINKS,
+    "hash_key_collisions": HASH_KEY_COLLISIONS,
+    "inventory_snapshot": INVENTORY_SNAPSHOT,
+    "current_inventory": CURRENT_INVENTORY,
+    "mart_inventory_turnover": MART_INVENTORY_TURNOVER,
+    "snapshot_run_report": SNAPSHOT_RUN_REPORT,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE,
+    "batch_duplicate_keys": BATCH_DUPLICATE_KEYS,
+    "lookback_window_rows": LOOKBACK_WINDOW_ROWS,
+    "lookback_missed_orders": LOOKBACK_MISSED_ORDERS,
+    "refresh_daily_revenue": REFRESH_DAILY_REVENUE,
+    "refresh_daily_revenue_day_aligned": REFRESH_DAILY_REVENUE_DAY_ALIGNED,
+    "land_load_report": LAND_LOAD_REPORT,
+    "quarantine_rejected_files": QUARANTINE_REJECTED_FILES,
+}
