@@ -9,6 +9,8 @@ ledger, and re-applying a batch appends nothing anyway.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,18 @@ def apply_batch(spark: SparkSession, stg_customers: DataFrame, stg_orders: DataF
         "link_order_customer": (vault.link_order_customer, stg_orders),
         "sat_order_details": (vault.sat_order_details, stg_orders),
     }
-    for name, (loader, stage) in loaders.items():
+
+    def load(name: str) -> None:
+        loader, stage = loaders[name]
         schema = loader(stage.limit(0)).schema
         existing = _stored(spark, root, name, schema)
         tables.append_rows(loader(stage, existing), f"{root}/{name}")
 
+    # The five tables are independent within a batch: their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(loaders)) as pool:
+        for f in [pool.submit(load, name) for name in loaders]:
+            f.result()
+
 
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     parts = []
@@ -48,8 +57,10 @@ def table_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def load_vault_in_batches(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
     """Apply every load batch not yet in the ledger, in order; report each vault table's size."""
-    stg_c = staging.stg_customers(raw["customers"])
-    stg_o = staging.stg_orders(raw["orders"])
+    # Typed staging is stored once, so each batch reads typed rows pruned by load time
+    # instead of parsing the raw JSON again.
+    stg_c = tables.replace_table(staging.stg_customers(raw["customers"]), f"{root}/_staged/customers")
+    stg_o = tables.replace_table(staging.stg_orders(raw["orders"]), f"{root}/_staged/orders")
     ledger_path = f"{root}/_ledger"
     done = set()
     if tables.path_exists(spark, ledger_path):
@@ -57,7 +68,7 @@ def load_vault_in_batches(spark: SparkSession, raw: dict[str, DataFrame], root:
     # The distinct load times: one per landed file batch, a small list.
     loads = sorted(
         r[0]
-        for r in raw["customers"].select("load_ts").union(raw["orders"].select("load_ts")).distinct().collect()
+        for r in stg_c.select("loaded_at").union(stg_o.select("loaded_at")).distinct().collect()
     )
     for load in loads:
         if load in done:
