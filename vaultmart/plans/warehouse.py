@@ -8,6 +8,8 @@ consumer), which is what a production build does.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from vaultmart.operators import history, marts, staging, vault
@@ -89,25 +91,41 @@ def build_models(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return models
 
 
+def levels() -> list[list[str]]:
+    """Models grouped so that each group depends only on earlier groups."""
+    done: set[str] = set()
+    out = []
+    while len(done) < len(MODEL_ORDER):
+        level = [m for m in MODEL_ORDER if m not in done and all(d in done for d in DEPENDENCIES[m])]
+        out.append(level)
+        done.update(level)
+    return out
+
+
 def materialise(raw: dict[str, DataFrame], root: str, only: set[str] | None = None) -> dict[str, DataFrame]:
-    """Write the models under ``root`` in dependency order; returns readers of the written tables.
+    """Write the models under ``root`` level by level; returns readers of the written tables.
 
     Staging, the dimension and the aggregates are overwritten; vault tables
-    are written by appending the loaders' new rows to empty tables.  With
-    ``only`` just those models (and nothing downstream of a missing one) are
-    written.
+    are written by appending the loaders' new rows.  Models of one level do
+    not depend on each other, so their jobs are submitted concurrently.  With
+    ``only`` just those models are written.
     """
     models: dict[str, DataFrame] = {}
     lazy = staged(raw)
     builders = model_builders()
-    for name in MODEL_ORDER:
-        if only is not None and name not in only:
-            continue
+
+    def write(name: str) -> DataFrame:
         df = lazy[name] if name in lazy else builders[name](models)
         path = f"{root}/{name}"
         if name.startswith(("hub_", "link_", "sat_")):
             tables.append_rows(df, path)
-            models[name] = df.sparkSession.read.schema(df.schema).parquet(path)
-        else:
-            models[name] = tables.replace_table(df, path)
+            return df.sparkSession.read.schema(df.schema).parquet(path)
+        return tables.replace_table(df, path)
+
+    for level in levels():
+        names = [n for n in level if only is None or n in only]
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            futures = {n: pool.submit(write, n) for n in names}
+            for n, f in futures.items():
+                models[n] = f.result()
     return models
