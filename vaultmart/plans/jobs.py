@@ -38,6 +38,12 @@ def _orders(spark, data_dir):
     return staging.stg_orders(read_raw(spark, data_dir, "orders"))
 
 
+def _orders_once(spark, data_dir):
+    """Staged orders parsed once and checkpointed, for jobs that read them more than once."""
+    tables.shared_root(spark)
+    return _orders(spark, data_dir).checkpoint(eager=True)
+
+
 def _customers(spark, data_dir):
     return staging.stg_customers(read_raw(spark, data_dir, "customers"))
 
@@ -117,7 +123,7 @@ def hub_customer_new_since_job(spark, data_dir):
 
 def sat_order_delta_job(spark, data_dir):
     """Versions a second satellite load appends after a first load of everything before the boundary."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     path = tables.new_work_dir(spark, "sat_order_details")
     tables.append_rows(vault.sat_order_details(stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE))), path)
     stored = spark.read.parquet(path)
@@ -130,7 +136,7 @@ def sat_order_delta_job(spark, data_dir):
 
 def order_current_details_job(spark, data_dir):
     """Each order's latest status, amount and payment method, with its number of versions."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     hub = vault.hub_order(stg)
     sat = vault.sat_order_details(stg)
     latest = sat.groupBy("hash_order_id").agg(
@@ -153,7 +159,7 @@ def order_current_details_job(spark, data_dir):
 
 def orphan_order_links_job(spark, data_dir):
     """Order-customer links whose customer key was never registered in the customer hub."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     links = vault.first_row_per_key(
         stg, "hash_order_customer_id", ["hash_order_id", "hash_customer_id", "customer_id"]
     )
@@ -170,7 +176,7 @@ def orphan_order_links_job(spark, data_dir):
 
 def reassigned_orders_job(spark, data_dir):
     """Orders linked to more than one customer id over time."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     link = vault.link_order_customer(stg)
     multi = link.groupBy("hash_order_id").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -184,7 +190,7 @@ def reassigned_orders_job(spark, data_dir):
 
 def hash_key_collisions_job(spark, data_dir):
     """Hash values produced by two or more distinct natural-key tuples (usually none)."""
-    o = _orders(spark, data_dir)
+    o = _orders_once(spark, data_dir)
     c = _customers(spark, data_dir)
     i = _inventory(spark, data_dir)
     sources = [
@@ -295,7 +301,7 @@ def kpi_revenue_realization_job(spark, data_dir):
 
 def kpi_repeat_purchase_share_job(spark, data_dir):
     """Daily revenue share of customers' second and later orders, built in full."""
-    return _write(marts.repeat_purchase_share(_orders(spark, data_dir)), "kpi_repeat_purchase_share")
+    return _write(marts.repeat_purchase_share(_orders_once(spark, data_dir)), "kpi_repeat_purchase_share")
 
 
 def kpi_repurchase_cycle_job(spark, data_dir):
@@ -330,7 +336,7 @@ def repeat_orders_job(spark, data_dir):
 
 def daily_kpi_board_job(spark, data_dir):
     """One wide row per order date with revenue, realization, repeat share and repurchase cycle."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     seq = marts.with_previous_order(stg)
     return marts.kpi_board(
         marts.daily_revenue(stg),
@@ -426,7 +432,7 @@ def staging_parse_failures_job(spark, data_dir):
 
 
 def _two_run(spark, data_dir, build, mark_col, align="none"):
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     first = _write(build(stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE))), "refresh_run1")
     out = incremental.refresh(first, stg, build, "order_timestamp", mark_col, align=align)
     return _write(out, "refresh_run2")
@@ -449,7 +455,7 @@ def refresh_revenue_realization_job(spark, data_dir):
 
 def refresh_repeat_purchase_share_job(spark, data_dir):
     """Repeat share after a full first run and a look-back refresh; positions over all history."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     first = _write(
         marts.repeat_purchase_share(stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE))), "refresh_run1"
     )
@@ -462,7 +468,7 @@ def refresh_repeat_purchase_share_job(spark, data_dir):
 
 def refresh_repurchase_cycle_job(spark, data_dir):
     """Repurchase cycle after a full first run and a look-back refresh; previous orders over all history."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     seq1 = marts.with_previous_order(stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)))
     first = _write(marts.repurchase_cycle(seq1), "refresh_run1")
     seq = marts.with_previous_order(stg)
@@ -499,12 +505,12 @@ def _each_load_revenue(stg: DataFrame, align: str = "none") -> DataFrame:
 
 def refresh_each_load_daily_revenue_job(spark, data_dir):
     """Daily revenue after a look-back refresh following every load in turn (one set-based job)."""
-    return _write(_each_load_revenue(_orders(spark, data_dir)), "refresh_each_load")
+    return _write(_each_load_revenue(_orders_once(spark, data_dir)), "refresh_each_load")
 
 
 def lookback_missed_orders_job(spark, data_dir):
     """Order rows below the cutoff of the per-load refresh that first sees them."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     runs = incremental.load_runs(stg, "order_timestamp", "loaded_at")
     r = runs.select(F.col("run_at").alias("loaded_at"), "cutoff")
     r = incremental._maybe_broadcast(r, r.count())
@@ -515,7 +521,7 @@ def lookback_missed_orders_job(spark, data_dir):
 
 def lookback_window_rows_job(spark, data_dir):
     """Staged order rows a look-back refresh re-reads after a first build before the boundary."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     mark = stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)).agg(F.max("order_timestamp").alias("mark"))
     cut = mark.select(incremental.cutoff_from_mark(F.col("mark")).alias("_cut"))
     return stg.crossJoin(F.broadcast(cut)).where(F.col("order_timestamp") >= F.col("_cut")).select(
@@ -542,7 +548,7 @@ def _drift(full: DataFrame, refreshed: DataFrame, measures: list[str]) -> DataFr
 
 def revenue_refresh_drift_job(spark, data_dir):
     """Dates where per-load refreshed daily revenue disagrees with a full rebuild."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     return _drift(
         marts.daily_revenue(stg), _each_load_revenue(stg),
         ["total_orders", "daily_revenue", "delivered_revenue"],
@@ -558,7 +564,7 @@ def inventory_refresh_drift_job(spark, data_dir):
 
 def high_water_marks_job(spark, data_dir):
     """Each daily aggregate's stored mark and the cutoff its next refresh would use."""
-    stg = _orders(spark, data_dir)
+    stg = _orders_once(spark, data_dir)
     snap = history.inventory_snapshot(_inventory(spark, data_dir))
     seq = marts.with_previous_order(stg)
     sources = [
