@@ -36,7 +36,7 @@ def apply_batch(spark: SparkSession, stg_customers: DataFrame, stg_orders: DataF
 
     def load(name: str) -> None:
         loader, stage = loaders[name]
-        schema = loader(stage.limit(0)).schema
+        schema = loader(stage).schema
         existing = _stored(spark, root, name, schema)
         tables.append_rows(loader(stage, existing), f"{root}/{name}")
 

@@ -303,12 +303,6 @@ WHERE NOT EXISTS (SELECT 1 FROM run2 WHERE run2.report_date IS NOT DISTINCT FROM
 REFRESH_DAILY_REVENUE = _two_run_revenue("m - INTERVAL 48 HOURS")
 REFRESH_DAILY_REVENUE_DAY_ALIGNED = _two_run_revenue("CAST(CAST(m - INTERVAL 48 HOURS AS DATE) AS TIMESTAMP)")
 
-HIGH_WATER_MARKS = _with(stg=STG_ORDERS, s=_SEQ) + """, inv_snap AS (SELECT 1)
-SELECT 'mart_daily_revenue' AS table_name, max(order_timestamp) AS mark, max(order_timestamp) - INTERVAL 48 HOURS AS cutoff FROM stg
-UNION ALL SELECT 'kpi_revenue_realization', max(order_timestamp), max(order_timestamp) - INTERVAL 48 HOURS FROM stg
-UNION ALL SELECT 'kpi_repeat_purchase_share', max(order_timestamp), max(order_timestamp) - INTERVAL 48 HOURS FROM stg
-UNION ALL SELECT 'kpi_repurchase_cycle', max(order_timestamp), max(order_timestamp) - INTERVAL 48 HOURS FROM s WHERE customer_order_seq > 1
-"""
 
 _FIRST_ARRIVAL = """
 SELECT file_path, arg_min(content, arrived_at) AS content, min(arrived_at) AS arrived_at, count(*) AS arrivals
@@ -329,7 +323,68 @@ SELECT split_part(file_path, '/', 1) AS dataset, file_path, content, arrived_at
 FROM f WHERE suffix(file_path, '.json') AND NOT coalesce(json_valid(content), false)
 """
 
+DIM_CUSTOMER = _DIM + """
+SELECT md5(concat_ws('-', coalesce(customer_id, '_dbt_utils_surrogate_key_null_'), strftime(valid_from, '%Y-%m-%d %H:%M:%S.%g'))) AS customer_sk,
+       customer_id, customer_name, email, customer_created_at, valid_from,
+       coalesce(nxt, TIMESTAMP '9999-12-31 23:59:59') AS valid_to, nxt IS NULL AS is_current
+FROM d
+"""
+
+HIGH_WATER_MARKS = _SNAP + """, stg AS (""" + STG_ORDERS + """), s AS (""" + _SEQ + """),
+marks AS (
+  SELECT 'mart_daily_revenue' AS table_name, max(order_timestamp) AS mark FROM stg
+  UNION ALL SELECT 'kpi_revenue_realization', max(order_timestamp) FROM stg
+  UNION ALL SELECT 'kpi_repeat_purchase_share', max(order_timestamp) FROM stg
+  UNION ALL SELECT 'kpi_repurchase_cycle', max(order_timestamp) FROM s WHERE customer_order_seq > 1
+  UNION ALL SELECT 'mart_inventory_turnover', max(product_updated_at) FROM snap WHERE valid_to IS NULL)
+SELECT table_name, mark, mark - INTERVAL 48 HOURS AS cutoff FROM marks
+"""
+
+
+def _failures(dataset: str, key: str, fields: dict[str, str]) -> str:
+    parts = []
+    for name, typed in fields.items():
+        x = _field(name)
+        parts.append(
+            f"SELECT '{dataset}' AS dataset, file_name, load_ts, {_field(key)} AS record_key, '{name}' AS field, "
+            f"{x} AS raw_value FROM (SELECT file_name, load_ts, CASE WHEN json_valid(raw_data) THEN raw_data END AS r "
+            f"FROM {dataset}_raw) WHERE {x} IS NOT NULL AND ({typed.replace("{x}", x)}) IS NULL"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+STAGING_PARSE_FAILURES = "\nUNION ALL ".join([
+    _failures("orders", "order_id", {"order_time": _wall("{x}"), "amount": "try_cast({x} AS DECIMAL(10,2))"}),
+    _failures("customers", "customer_id", {"created_at": _wall("{x}")}),
+    _failures("inventory", "product_id", {
+        "stock": "try_cast(try_cast({x} AS DECIMAL(38,0)) AS BIGINT)",
+        "unit_cost": "try_cast({x} AS DECIMAL(10,2))",
+        "updated_at": _instant("{x}"),
+    }),
+])
+
+REFRESH_REVENUE_REALIZATION = _with(
+    stg=STG_ORDERS,
+    agg1="""SELECT order_date AS report_date, sum(CASE WHEN order_status = 'delivered' THEN order_amount ELSE 0 END) AS d,
+            sum(order_amount) AS t, max(order_timestamp) AS last_processed_at FROM stg
+            WHERE loaded_at < TIMESTAMP '2026-05-01 00:00:00' GROUP BY order_date""",
+    run1=f"SELECT report_date, CAST({_RATIO4.format(num='d', den='t')} AS DECIMAL(10,4)) AS revenue_realization_rate, last_processed_at FROM agg1",
+    c="SELECT max(last_processed_at) - INTERVAL 48 HOURS AS cutoff FROM run1",
+    agg2="""SELECT order_date AS report_date, sum(CASE WHEN order_status = 'delivered' THEN order_amount ELSE 0 END) AS d,
+            sum(order_amount) AS t, max(order_timestamp) AS last_processed_at FROM stg, c
+            WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff GROUP BY order_date""",
+    run2=f"SELECT report_date, CAST({_RATIO4.format(num='d', den='t')} AS DECIMAL(10,4)) AS revenue_realization_rate, last_processed_at FROM agg2",
+) + """
+SELECT * FROM run2
+UNION ALL SELECT * FROM run1
+WHERE NOT EXISTS (SELECT 1 FROM run2 WHERE run2.report_date IS NOT DISTINCT FROM run1.report_date)
+"""
+
 ORACLES: dict[str, str] = {
+    "dim_customer": DIM_CUSTOMER,
+    "high_water_marks": HIGH_WATER_MARKS,
+    "staging_parse_failures": STAGING_PARSE_FAILURES,
+    "refresh_revenue_realization": REFRESH_REVENUE_REALIZATION,
     "stg_orders": STG_ORDERS,
     "stg_customers": STG_CUSTOMERS,
     "stg_inventory": STG_INVENTORY,
