@@ -98,14 +98,15 @@ def load_runs(
     a null mark means the run is a full build (null cutoff).
     """
     per_load = rows.groupBy(F.col(load_col).alias("run_at")).agg(F.max(event_col).alias("_m"))
-    if run_filter is not None:
-        per_load = per_load.where(run_filter)
-    # One row per load: a running max over the (small) table of loads.
+    # One row per load: a running max over the (small) table of loads.  Marks are
+    # taken over every load before filtering runs, as earlier loads set the mark.
     before = Window.orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.max("_m").over(before)
     if start_mark is not None:
         mark = F.greatest(mark, start_mark)
     runs = per_load.select("run_at", mark.alias("mark"))
+    if run_filter is not None:
+        runs = runs.where(run_filter)
     return runs.select("run_at", "mark", cutoff_from_mark(F.col("mark"), hours, align).alias("cutoff"))
 
 

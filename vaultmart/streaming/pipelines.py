@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from vaultmart.operators import history, incremental, marts, staging
 from vaultmart.plans import vault_batches
@@ -23,11 +23,18 @@ from vaultmart.sources.raw_tables import LANDING_FILES_SCHEMA, RAW_SCHEMA
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_trigger: int | None = None):
-    """A table folder's Parquet files as a stream (new files become new micro-batches)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table's Parquet files as a stream; files added later become new micro-batches.
+
+    The table is ``<data_dir>/<name>.parquet``: a folder of Parquet files, or a
+    single file (then the folder is watched for that file name only).
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    if tables.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -65,12 +72,18 @@ def _upto_epoch(spark, root, epoch, schema):
 # ---------------------------------------------------------------- landing
 
 
-LEDGER_SCHEMA = StructType.fromDDL("file_path string")
-LANDED_SCHEMA = StructType.fromDDL("dataset string, file_name string, raw_data string, load_ts timestamp_ntz")
-REJECTED_SCHEMA = StructType.fromDDL("dataset string, file_path string, content string, arrived_at timestamp_ntz")
+LEDGER_SCHEMA = StructType([StructField("file_path", StringType())])
+LANDED_SCHEMA = StructType(
+    [
+        StructField("dataset", StringType()),
+        StructField("file_name", StringType()),
+        StructField("raw_data", StringType()),
+        StructField("load_ts", TimestampNTZType()),
+    ]
+)
 
 
-def stream_land_files(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def stream_land_files(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Land arriving files; each path once, at its first arrival; rejected files kept whole."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -80,7 +93,7 @@ def stream_land_files(spark: SparkSession, data_dir: str, root: str) -> DataFram
         landing.rejected_files(files).write.mode("overwrite").parquet(_epoch_dir(f"{root}/_rejected", epoch))
         files.select("file_path").distinct().write.mode("overwrite").parquet(_epoch_dir(f"{root}/_processed", epoch))
 
-    stream = table_stream(spark, data_dir, "landing_files", LANDING_FILES_SCHEMA)
+    stream = table_stream(spark, data_dir, "landing_files", LANDING_FILES_SCHEMA, files_per_trigger)
     run_until_caught_up(stream, handle, f"{root}/_checkpoint")
     return _upto_epoch(spark, f"{root}/landed", 1 << 40, LANDED_SCHEMA)
 
@@ -88,7 +101,7 @@ def stream_land_files(spark: SparkSession, data_dir: str, root: str) -> DataFram
 # ---------------------------------------------------------------- vault
 
 
-def stream_vault_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def stream_vault_load(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Load hubs, link and satellites from the customer and order landing streams."""
     empty_c = staging.stg_customers(spark.createDataFrame([], RAW_SCHEMA))
     empty_o = staging.stg_orders(spark.createDataFrame([], RAW_SCHEMA))
@@ -99,15 +112,15 @@ def stream_vault_load(spark: SparkSession, data_dir: str, root: str) -> DataFram
     def orders(batch: DataFrame, epoch: int) -> None:
         vault_batches.apply_batch(spark, empty_c, staging.stg_orders(batch), f"{root}/vault")
 
-    run_until_caught_up(table_stream(spark, data_dir, "customers_raw", RAW_SCHEMA), customers, f"{root}/_checkpoint_customers")
-    run_until_caught_up(table_stream(spark, data_dir, "orders_raw", RAW_SCHEMA), orders, f"{root}/_checkpoint_orders")
+    run_until_caught_up(table_stream(spark, data_dir, "customers_raw", RAW_SCHEMA, files_per_trigger), customers, f"{root}/_checkpoint_customers")
+    run_until_caught_up(table_stream(spark, data_dir, "orders_raw", RAW_SCHEMA, files_per_trigger), orders, f"{root}/_checkpoint_orders")
     return vault_batches.table_sizes(spark, f"{root}/vault")
 
 
 # ---------------------------------------------------------------- snapshot
 
 
-def stream_inventory_snapshot(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def stream_inventory_snapshot(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Continue the inventory history with every load of each micro-batch, in load order."""
     schema = history.inventory_snapshot(staging.stg_inventory(spark.createDataFrame([], RAW_SCHEMA))).schema
     store = tables.VersionedTable(spark, f"{root}/inventory_snapshot", schema)
@@ -116,14 +129,16 @@ def stream_inventory_snapshot(spark: SparkSession, data_dir: str, root: str) ->
         current = store.read(before=epoch + 1)
         store.write(history.continue_snapshot(current, staging.stg_inventory(batch)), epoch + 1)
 
-    run_until_caught_up(table_stream(spark, data_dir, "inventory_raw", RAW_SCHEMA), handle, f"{root}/_checkpoint")
+    run_until_caught_up(table_stream(spark, data_dir, "inventory_raw", RAW_SCHEMA, files_per_trigger), handle, f"{root}/_checkpoint")
     return store.read()
 
 
 # ---------------------------------------------------------------- daily revenue
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str, align: str = "day") -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, root: str, align: str = "day", files_per_trigger: int | None = None
+) -> DataFrame:
     """Refresh daily revenue once per arriving load with the midnight-aligned 48-hour look-back."""
     staged_schema = staging.stg_orders(spark.createDataFrame([], RAW_SCHEMA)).schema
     mart_schema = marts.daily_revenue(spark.createDataFrame([], staged_schema)).schema
@@ -144,5 +159,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str, align: s
         )
         store.write(out, epoch + 1)
 
-    run_until_caught_up(table_stream(spark, data_dir, "orders_raw", RAW_SCHEMA), handle, f"{root}/_checkpoint")
+    run_until_caught_up(
+        table_stream(spark, data_dir, "orders_raw", RAW_SCHEMA, files_per_trigger), handle, f"{root}/_checkpoint"
+    )
     return store.read()
