@@ -139,7 +139,7 @@ def replay_refreshes(
     # Per date, the latest event time that some run reached; null dates only in full builds.
     per_date = reached.where(F.col("_c0").isNull() | F.col(event_col).isNotNull()).groupBy(
         F.col(date_col).alias("_d")
-    ).agg(F.max(event_col).alias("_t"), F.max(F.when(F.col("_c0").isNull(), F.col("_run"))).alias("_full"))
+    ).agg(F.max(event_col).alias("_t"))
     # The last run whose cutoff is at or below that time (cutoffs never decrease).
     cand = per_date.join(
         _maybe_broadcast(runs.select("run_at", "cutoff"), n_runs),

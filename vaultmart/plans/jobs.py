@@ -14,11 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions import utc_wall_clock
+from vaultmart.functions import (
+    iso_instant,
+    iso_wall_clock,
+    money,
+    record_fields,
+    utc_date,
+    utc_wall_clock,
+    whole_number,
+)
 from vaultmart.operators import history, incremental, marts, quality, staging, vault
 from vaultmart.plans import warehouse
 from vaultmart.sources import landing, tables
-from vaultmart.sources.raw_tables import read_landing_files, read_quality_rules, read_raw
+from vaultmart.sources.raw_tables import RAW_SCHEMA, read_landing_files, read_quality_rules, read_raw
 
 # First-run boundary of the two-run incremental jobs: run 1 sees loads before it.
 FIRST_RUN_BEFORE = dt.datetime(2026, 5, 1)
@@ -357,8 +365,6 @@ def approx_total_orders_by_day_job(spark, data_dir):
 def approx_unique_products_by_day_job(spark, data_dir):
     """Distinct open products per UTC update date estimated with HyperLogLog++."""
     snap = history.open_versions(history.inventory_snapshot(_inventory(spark, data_dir)))
-    from vaultmart.functions import utc_date
-
     return (
         snap.where(F.col("product_updated_at").isNotNull())
         .groupBy(utc_date("product_updated_at").alias("report_date"))
@@ -396,8 +402,6 @@ def batch_duplicate_keys_job(spark, data_dir):
 
 def staging_parse_failures_job(spark, data_dir):
     """Raw fields present and not null whose typed staging value is null, traced to file and record."""
-    from vaultmart.functions import iso_instant, iso_wall_clock, money, record_fields, whole_number
-
     specs = {
         "orders": ("order_id", {"order_time": iso_wall_clock, "amount": money}),
         "customers": ("customer_id", {"created_at": iso_wall_clock}),
@@ -660,8 +664,6 @@ def land_all_files_job(spark, data_dir):
     for ds, df in landing.landing_tables(landed).items():
         tables.append_rows(df, f"{root}/{ds}_raw")
     tables.append_rows(landing.rejected_files(files), f"{root}/_rejected")
-    from vaultmart.sources.raw_tables import RAW_SCHEMA
-
     parts = [
         tables.read_table(spark, f"{root}/{ds}_raw", RAW_SCHEMA).select(F.lit(ds).alias("dataset"), "*")
         for ds in landing.DATASETS

@@ -1 +1 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, used to test them."""
+"""SQL statements, in DuckDB's dialect, of what the jobs return; used to test them."""
