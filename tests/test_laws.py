@@ -180,3 +180,13 @@ def test_two_run_vault_deltas_equal_full_rows_after_boundary(spark):
     o = staging.stg_orders(read_raw(spark, d, "orders"))
     assert bag(jobs.hub_customer_new_since_job(spark, d)) == bag(vault.hub_customer(c).where(F.col("loaded_at") >= boundary))
     assert bag(jobs.sat_order_delta_job(spark, d)) == bag(vault.sat_order_details(o).where(F.col("loaded_at") >= boundary))
+
+
+def test_day_folder_loads_only_that_folder(spark):
+    d = f"{data_root()}/sf0.1"
+    rows = jobs.land_day_folder_job(spark, d).collect()
+    assert all(r["file_name"].startswith("orders/2026/04/15/") and r["file_name"].endswith(".json") for r in rows)
+    files = read_landing_files(spark, d).where(F.col("file_path").startswith("orders/2026/04/15/"))
+    want = landing.land_files(files).collect()
+    assert Counter((r["file_name"], canon(r["raw_data"])) for r in rows) == Counter(
+        (r["file_name"], canon(r["raw_data"])) for r in want)
