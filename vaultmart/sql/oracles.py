@@ -418,3 +418,144 @@ ORACLES: dict[str, str] = {
     "land_load_report": LAND_LOAD_REPORT,
     "quarantine_rejected_files": QUARANTINE_REJECTED_FILES,
 }
+
+
+# ---------------------------------------------------------------- column tests over all models
+
+# Column kinds of the tested models: how a value is written as text in test results.
+_MODEL_COLUMNS = {
+    "stg_customers": (STG_CUSTOMERS, {"hash_customer_id": "bin", "customer_hashdiff": "bin", "customer_id": "s",
+                                      "customer_name": "s", "email": "s", "customer_created_at": "s",
+                                      "source_file_name": "s", "loaded_at": "s"}),
+    "stg_orders": (STG_ORDERS, {"hash_order_id": "bin", "hash_customer_id": "bin", "hash_order_customer_id": "bin",
+                                "order_hashdiff": "bin", "order_id": "s", "customer_id": "s", "order_timestamp": "s",
+                                "order_date": "date", "order_amount": "s", "order_status": "s", "payment_method": "s",
+                                "source_file_name": "s", "loaded_at": "s"}),
+    "stg_inventory": (STG_INVENTORY, {"hash_product_id": "s", "product_id": "s", "product_name": "s", "stock": "s",
+                                      "unit_cost": "s", "updated_at": "s", "loaded_at": "s"}),
+    "sat_customer_details": (SAT_CUSTOMER_DETAILS, {"hash_customer_id": "bin", "customer_hashdiff": "bin",
+                                                    "customer_name": "s", "email": "s", "customer_created_at": "s",
+                                                    "loaded_at": "s", "source_file_name": "s"}),
+    "sat_order_details": (SAT_ORDER_DETAILS, {"hash_order_id": "bin", "order_hashdiff": "bin", "order_date": "date",
+                                              "order_amount": "s", "order_status": "s", "payment_method": "s",
+                                              "loaded_at": "s", "source_file_name": "s"}),
+    "dim_customer": (DIM_CUSTOMER, {"customer_sk": "s", "customer_id": "s", "customer_name": "s", "email": "s",
+                                    "customer_created_at": "s", "valid_from": "s", "valid_to": "s", "is_current": "bool"}),
+    "mart_daily_revenue": (MART_DAILY_REVENUE, {"report_date": "date", "total_orders": "s", "daily_revenue": "s",
+                                                "delivered_revenue": "s", "last_order_processed_at": "s"}),
+    "mart_inventory_turnover": (MART_INVENTORY_TURNOVER, {"report_date": "date", "total_unique_products": "s",
+                                                          "total_items_in_stock": "s", "total_inventory_value": "s",
+                                                          "last_inventory_update": "s"}),
+}
+
+
+def _as_text(col: str, kind: str) -> str:
+    if kind == "bin":
+        return f"lower(hex({col}))"
+    if kind == "date":
+        return f"strftime({col}, '%Y-%m-%d')"
+    if kind == "bool":
+        return f"CASE WHEN {col} THEN 'true' WHEN NOT {col} THEN 'false' END"
+    return f"CAST({col} AS VARCHAR)"
+
+
+def _cells() -> str:
+    """CTEs: one per model, then ``cells`` (model_name, column_name, v) with every value as text."""
+    ctes = []
+    parts = []
+    for model, (sql, cols) in _MODEL_COLUMNS.items():
+        ctes.append(f"m_{model} AS ({sql})")
+        texts = ", ".join(f"{_as_text(c, k)} AS {c}" for c, k in cols.items())
+        parts.append(
+            f"SELECT '{model}' AS model_name, column_name, v FROM (SELECT {texts} FROM m_{model}) "
+            f"UNPIVOT INCLUDE NULLS (v FOR column_name IN ({', '.join(cols)}))"
+        )
+    ctes.append("cells AS (" + "\nUNION ALL ".join(parts) + ")")
+    ctes.append(f"""model_rows AS ({' UNION ALL '.join(f"SELECT '{m}' AS model_name, count(*) AS n FROM m_{m}" for m in _MODEL_COLUMNS)})""")
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+CHECK_NOT_NULL = _cells() + """
+SELECT r.rule_name, r.model_name, r.column_name, count(c.model_name) FILTER (WHERE c.v IS NULL) AS failures
+FROM quality_rules r LEFT JOIN cells c ON c.model_name = r.model_name AND c.column_name = r.column_name
+WHERE r.rule_kind = 'not_null' GROUP BY 1, 2, 3
+"""
+
+CHECK_UNIQUE = _cells() + """
+SELECT r.rule_name, c.v AS failing_value, count(*) AS occurrences
+FROM quality_rules r JOIN cells c ON c.model_name = r.model_name AND c.column_name = r.column_name
+WHERE r.rule_kind = 'unique' AND c.v IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+CHECK_ACCEPTED_VALUES = _cells() + """
+SELECT r.rule_name, c.v AS failing_value, count(*) AS occurrences
+FROM quality_rules r JOIN cells c ON c.model_name = r.model_name AND c.column_name = r.column_name
+WHERE r.rule_kind = 'accepted_values' AND c.v IS NOT NULL AND NOT list_contains(r.accepted_values, c.v)
+GROUP BY 1, 2
+"""
+
+_REPORT = f"""
+, nn AS (SELECT r.rule_name, count(c.model_name) FILTER (WHERE c.v IS NULL) AS failures
+  FROM quality_rules r LEFT JOIN cells c ON c.model_name = r.model_name AND c.column_name = r.column_name
+  WHERE r.rule_kind = 'not_null' GROUP BY 1),
+uq AS (SELECT rule_name, count(*) AS failures FROM (
+  SELECT r.rule_name, c.v FROM quality_rules r JOIN cells c ON c.model_name = r.model_name AND c.column_name = r.column_name
+  WHERE r.rule_kind = 'unique' AND c.v IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2) GROUP BY 1),
+av AS (SELECT rule_name, count(*) AS failures FROM (
+  SELECT DISTINCT r.rule_name, c.v FROM quality_rules r JOIN cells c ON c.model_name = r.model_name AND c.column_name = r.column_name
+  WHERE r.rule_kind = 'accepted_values' AND c.v IS NOT NULL AND NOT list_contains(r.accepted_values, c.v)) GROUP BY 1),
+report AS (
+  SELECT r.rule_name, r.model_name, r.column_name, r.rule_kind,
+         coalesce(nn.failures, uq.failures, av.failures, 0) AS failures
+  FROM quality_rules r LEFT JOIN nn USING (rule_name) LEFT JOIN uq USING (rule_name) LEFT JOIN av USING (rule_name))
+"""
+
+QUALITY_REPORT = _cells().rstrip("\n") + _REPORT + """
+SELECT rule_name, model_name, column_name, rule_kind, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM report
+"""
+
+_ALL_MODELS = _with(
+    stg=STG_ORDERS, cst=STG_CUSTOMERS, inv=STG_INVENTORY,
+    hub_c=HUB_CUSTOMER, hub_o=HUB_ORDER, link=LINK_ORDER_CUSTOMER, sat_c=SAT_CUSTOMER_DETAILS, sat_o=SAT_ORDER_DETAILS,
+    snap_all=INVENTORY_SNAPSHOT, dim=DIM_CUSTOMER, rev=MART_DAILY_REVENUE, turn=MART_INVENTORY_TURNOVER,
+    rz=KPI_REVENUE_REALIZATION, rp=KPI_REPEAT_PURCHASE_SHARE, cy=KPI_REPURCHASE_CYCLE,
+)
+
+VAULT_LOAD_BATCHES = _ALL_MODELS + """
+SELECT 'hub_customer' AS table_name, count(*) AS row_count FROM hub_c
+UNION ALL SELECT 'hub_order', count(*) FROM hub_o
+UNION ALL SELECT 'link_order_customer', count(*) FROM link
+UNION ALL SELECT 'sat_customer_details', count(*) FROM sat_c
+UNION ALL SELECT 'sat_order_details', count(*) FROM sat_o
+"""
+
+WAREHOUSE_FULL_BUILD = _cells().rstrip("\n") + _REPORT + """, sizes AS (""" + _ALL_MODELS + """
+SELECT 'stg_customers' AS model_name, count(*) AS row_count FROM cst
+UNION ALL SELECT 'stg_orders', count(*) FROM stg
+UNION ALL SELECT 'stg_inventory', count(*) FROM inv
+UNION ALL SELECT 'hub_customer', count(*) FROM hub_c
+UNION ALL SELECT 'hub_order', count(*) FROM hub_o
+UNION ALL SELECT 'link_order_customer', count(*) FROM link
+UNION ALL SELECT 'sat_customer_details', count(*) FROM sat_c
+UNION ALL SELECT 'sat_order_details', count(*) FROM sat_o
+UNION ALL SELECT 'inventory_snapshot', count(*) FROM snap_all
+UNION ALL SELECT 'dim_customer', count(*) FROM dim
+UNION ALL SELECT 'mart_daily_revenue', count(*) FROM rev
+UNION ALL SELECT 'mart_inventory_turnover', count(*) FROM turn
+UNION ALL SELECT 'kpi_revenue_realization', count(*) FROM rz
+UNION ALL SELECT 'kpi_repeat_purchase_share', count(*) FROM rp
+UNION ALL SELECT 'kpi_repurchase_cycle', count(*) FROM cy)
+SELECT s.model_name, s.row_count, count(r.rule_name) FILTER (WHERE r.failures > 0) AS failed_rules
+FROM sizes s LEFT JOIN report r ON r.model_name = s.model_name GROUP BY 1, 2
+"""
+
+ORACLES.update({
+    "check_not_null": CHECK_NOT_NULL,
+    "check_unique": CHECK_UNIQUE,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "quality_report": QUALITY_REPORT,
+    "vault_load_batches": VAULT_LOAD_BATCHES,
+    "stream_vault_load": VAULT_LOAD_BATCHES,
+    "warehouse_full_build": WAREHOUSE_FULL_BUILD,
+})
