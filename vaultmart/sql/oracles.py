@@ -559,3 +559,117 @@ ORACLES.update({
     "stream_vault_load": VAULT_LOAD_BATCHES,
     "warehouse_full_build": WAREHOUSE_FULL_BUILD,
 })
+
+
+# ---------------------------------------------------------------- two-run refreshes
+
+_T1 = "TIMESTAMP '2026-05-01 00:00:00'"
+_UPSERT = """
+SELECT * FROM run2
+UNION ALL SELECT * FROM run1
+WHERE NOT EXISTS (SELECT 1 FROM run2 WHERE run2.report_date IS NOT DISTINCT FROM run1.report_date)
+"""
+
+
+def _repeat_share_of(src: str) -> str:
+    return f"""SELECT report_date, CAST({_RATIO4.format(num='r', den='t')} AS DECIMAL(10,4)) AS repeat_revenue_share, last_processed_at
+    FROM (SELECT order_date AS report_date, sum(CASE WHEN customer_order_seq >= 2 THEN order_amount ELSE 0 END) AS r,
+          sum(order_amount) AS t, max(order_timestamp) AS last_processed_at FROM {src} GROUP BY order_date)"""
+
+
+def _seq_of(src: str) -> str:
+    return _SEQ.replace("FROM stg WINDOW", f"FROM {src} WINDOW")
+
+
+REFRESH_REPEAT_PURCHASE_SHARE = _with(
+    stg=STG_ORDERS,
+    s1=_seq_of(f"(SELECT * FROM stg WHERE loaded_at < {_T1})"),
+    run1=_repeat_share_of("s1"),
+    c="SELECT max(last_processed_at) - INTERVAL 48 HOURS AS cutoff FROM run1",
+    s=_SEQ,
+    run2=_repeat_share_of("(SELECT s.* FROM s, c WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff)"),
+) + _UPSERT
+
+
+def _cycle_of(src: str) -> str:
+    return "SELECT report_date, CAST(v AS DECIMAL(10,2)) AS avg_days_to_repurchase, last_processed_at FROM (" + _CYCLE_OF.format(src=src) + ")"
+
+
+REFRESH_REPURCHASE_CYCLE = _with(
+    stg=STG_ORDERS,
+    s1=_seq_of(f"(SELECT * FROM stg WHERE loaded_at < {_T1})"),
+    run1=_cycle_of("s1"),
+    c="SELECT max(last_processed_at) - INTERVAL 48 HOURS AS cutoff FROM run1",
+    s=_SEQ,
+    run2=_cycle_of("(SELECT s.* FROM s, c WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff)"),
+) + _UPSERT
+
+
+def _turnover_of(src: str) -> str:
+    return f"""SELECT CAST(product_updated_at AS DATE) AS report_date, count(DISTINCT product_id) AS total_unique_products,
+       sum(stock_quantity) AS total_items_in_stock, CAST(sum(stock_quantity * unit_cost) AS DECIMAL(38,2)) AS total_inventory_value,
+       max(product_updated_at) AS last_inventory_update FROM {src} GROUP BY 1"""
+
+
+_TURNOVER_RUNS = _SNAP + f""", run1 AS ({_turnover_of(f"(SELECT * FROM snap WHERE valid_from < {_T1} AND (valid_to IS NULL OR valid_to >= {_T1}))")}),
+c AS (SELECT max(last_inventory_update) - INTERVAL 48 HOURS AS cutoff FROM run1),
+run2 AS ({_turnover_of("(SELECT snap.* FROM snap, c WHERE valid_to IS NULL AND (c.cutoff IS NULL OR product_updated_at >= c.cutoff))")}),
+refreshed AS ({_UPSERT}),
+full_build AS ({_turnover_of("(SELECT * FROM snap WHERE valid_to IS NULL)")})
+"""
+
+REFRESH_INVENTORY_TURNOVER = _TURNOVER_RUNS + "SELECT * FROM refreshed"
+
+INVENTORY_REFRESH_DRIFT = _TURNOVER_RUNS + """
+SELECT coalesce(f.report_date, r.report_date) AS report_date,
+       f.total_unique_products AS full_total_unique_products, r.total_unique_products AS refreshed_total_unique_products,
+       f.total_items_in_stock AS full_total_items_in_stock, r.total_items_in_stock AS refreshed_total_items_in_stock,
+       f.total_inventory_value AS full_total_inventory_value, r.total_inventory_value AS refreshed_total_inventory_value
+FROM (SELECT * FROM full_build WHERE report_date IS NOT NULL) f
+FULL OUTER JOIN (SELECT * FROM refreshed WHERE report_date IS NOT NULL) r ON f.report_date = r.report_date
+WHERE f.report_date IS NULL OR r.report_date IS NULL
+   OR f.total_unique_products IS DISTINCT FROM r.total_unique_products
+   OR f.total_items_in_stock IS DISTINCT FROM r.total_items_in_stock
+   OR f.total_inventory_value IS DISTINCT FROM r.total_inventory_value
+"""
+
+# Build with tests as gates: direct inputs of each model, in build order.
+_GATE_DEPENDENCIES = [
+    ("stg_customers", []), ("stg_orders", []), ("stg_inventory", []),
+    ("hub_customer", ["stg_customers"]), ("hub_order", ["stg_orders"]), ("link_order_customer", ["stg_orders"]),
+    ("sat_customer_details", ["stg_customers"]), ("sat_order_details", ["stg_orders"]),
+    ("inventory_snapshot", ["stg_inventory"]), ("dim_customer", ["hub_customer", "sat_customer_details"]),
+    ("mart_daily_revenue", ["stg_orders"]), ("mart_inventory_turnover", ["inventory_snapshot"]),
+    ("kpi_revenue_realization", ["stg_orders"]), ("kpi_repeat_purchase_share", ["stg_orders"]),
+    ("kpi_repurchase_cycle", ["stg_orders"]),
+]
+
+
+def _gated() -> str:
+    lines = []
+    for model, deps in _GATE_DEPENDENCIES:
+        blocked = " OR ".join(f"g_{d}.blocks" for d in deps) or "false"
+        froms = ", ".join(f"g_{d}" for d in deps)
+        fails = f"(SELECT count(*) FROM report WHERE model_name = '{model}' AND failures > 0)"
+        body = (
+            f"SELECT '{model}' AS model_name, ({blocked}) AS skipped, "
+            f"CASE WHEN ({blocked}) THEN NULL ELSE {fails} END AS failed_rules"
+            + (f" FROM {froms}" if froms else "")
+        )
+        lines.append(f"g_{model} AS (SELECT *, skipped OR coalesce(failed_rules, 0) > 0 AS blocks FROM ({body}))")
+    union = " UNION ALL ".join(
+        f"SELECT model_name, CASE WHEN skipped THEN 'skipped' WHEN failed_rules > 0 THEN 'failed' ELSE 'built' END AS status, "
+        f"failed_rules FROM g_{m}" for m, _ in _GATE_DEPENDENCIES
+    )
+    return _cells().rstrip("\n") + _REPORT + ", " + ",\n".join(lines) + "\n" + union
+
+
+GATED_BUILD_STATUS = _gated()
+
+ORACLES.update({
+    "refresh_repeat_purchase_share": REFRESH_REPEAT_PURCHASE_SHARE,
+    "refresh_repurchase_cycle": REFRESH_REPURCHASE_CYCLE,
+    "refresh_inventory_turnover": REFRESH_INVENTORY_TURNOVER,
+    "inventory_refresh_drift": INVENTORY_REFRESH_DRIFT,
+    "gated_build_status": GATED_BUILD_STATUS,
+})
