@@ -60,3 +60,29 @@ def test_vault_stream_one_load_per_batch_and_restart(spark, split_tables):
             "sat_customer_details": vault.sat_customer_details(c).count(),
             "sat_order_details": vault.sat_order_details(o).count()}
     assert first == want == again
+
+
+@pytest.fixture(scope="module")
+def split_loads(spark):
+    """sf0.001 orders and inventory written as two files per load (each load split in halves), in load order."""
+    src = f"{data_root()}/sf0.001"
+    out = tables.new_work_dir(spark, "halves")
+    for ds in ("orders", "inventory"):
+        raw = read_raw(spark, src, ds).withColumn("_h", F.abs(F.hash("raw_data", "file_name")) % 2)
+        loads = sorted(r[0] for r in raw.select("load_ts").distinct().collect())
+        for load in loads:
+            for half in (0, 1):
+                part = raw.where((F.col("load_ts") == F.lit(load)) & (F.col("_h") == half)).drop("_h")
+                part.coalesce(1).write.mode("append").parquet(f"{out}/{ds}_raw.parquet")
+    return src, out
+
+
+def test_streams_with_loads_split_over_batches(spark, split_loads):
+    src, split = split_loads
+    rev = pipelines.stream_daily_revenue(spark, split, tables.new_work_dir(spark, "h1"), files_per_trigger=1)
+    stg = staging.stg_orders(read_raw(spark, src, "orders"))
+    runs = incremental.load_runs(stg, "order_timestamp", "loaded_at", align="day")
+    want = incremental.replay_refreshes(stg, marts.daily_revenue, "order_timestamp", "order_date", "loaded_at", runs)
+    assert bag(rev) == bag(want)
+    snap = pipelines.stream_inventory_snapshot(spark, split, tables.new_work_dir(spark, "h2"), files_per_trigger=1)
+    assert bag(snap) == bag(history.inventory_snapshot(staging.stg_inventory(read_raw(spark, src, "inventory"))))

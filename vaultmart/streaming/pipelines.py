@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from vaultmart.operators import history, incremental, marts, staging
 from vaultmart.plans import vault_batches
@@ -117,19 +117,93 @@ def stream_vault_load(spark: SparkSession, data_dir: str, root: str, files_per_t
     return vault_batches.table_sizes(spark, f"{root}/vault")
 
 
+# ---------------------------------------------------------------- per-epoch load ranges
+
+
+MANIFEST_SCHEMA = StructType(
+    [
+        StructField("epoch", LongType()),
+        StructField("first_load", TimestampNTZType()),
+        StructField("last_load", TimestampNTZType()),
+    ]
+)
+
+
+class LoadLedger:
+    """Which load times each micro-batch brought, one small row per epoch.
+
+    Loads normally arrive in order and whole, so a micro-batch's loads are all
+    newer than anything before it.  When a load's files are split over
+    micro-batches (or a file arrives late), the ledger tells which earlier
+    epoch first reached that load, so its state can be rebuilt from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def record(self, batch_loads: DataFrame, epoch: int) -> tuple:
+        row = batch_loads.agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).first()
+        self.spark.createDataFrame([(epoch, row["a"], row["b"])], MANIFEST_SCHEMA).write.mode("overwrite").parquet(
+            _epoch_dir(self.root, epoch)
+        )
+        return row["a"], row["b"]
+
+    def earlier(self, epoch: int) -> list:
+        # One row per earlier micro-batch: bookkeeping, not data.
+        return sorted(
+            (r["epoch"], r["first_load"], r["last_load"])
+            for r in _earlier_epochs(self.spark, self.root, epoch, MANIFEST_SCHEMA).collect()
+            if r["first_load"] is not None
+        )
+
+    def restart_point(self, epoch: int, first_new_load) -> tuple[int, object]:
+        """(epoch to rebuild from, last load applied before it) for a batch starting at ``first_new_load``."""
+        before = self.earlier(epoch)
+        start = epoch
+        for e, _, last in before:
+            if first_new_load is not None and last >= first_new_load:
+                start = e
+                break
+        applied = [last for e, _, last in before if e < start]
+        return start, (max(applied) if applied else None)
+
+
 # ---------------------------------------------------------------- snapshot
 
 
-def stream_inventory_snapshot(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Continue the inventory history with every load of each micro-batch, in load order."""
-    schema = history.inventory_snapshot(staging.stg_inventory(spark.createDataFrame([], RAW_SCHEMA))).schema
+def stream_inventory_snapshot(
+    spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Continue the inventory history with every load of each micro-batch, in load order.
+
+    A batch holding a load at or before one already applied (a load split
+    over micro-batches) rebuilds the history from just before that load.
+    """
+    staged_schema = staging.stg_inventory(spark.createDataFrame([], RAW_SCHEMA)).schema
+    schema = history.inventory_snapshot(spark.createDataFrame([], staged_schema)).schema
     store = tables.VersionedTable(spark, f"{root}/inventory_snapshot", schema)
+    received = f"{root}/_received"
+    ledger = LoadLedger(spark, f"{root}/_loads")
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        staged = staging.stg_inventory(batch)
+        staged.write.mode("overwrite").parquet(_epoch_dir(received, epoch))
+        staged = spark.read.schema(staged_schema).parquet(_epoch_dir(received, epoch))
+        first_new, _ = ledger.record(staged, epoch)
         current = store.read(before=epoch + 1)
-        store.write(history.continue_snapshot(current, staging.stg_inventory(batch)), epoch + 1)
+        start, _ = ledger.restart_point(epoch, first_new)
+        if start == epoch:
+            out = history.continue_snapshot(current, staged)
+        else:
+            cut = F.lit(first_new).cast("timestamp_ntz")
+            rows = _upto_epoch(spark, received, epoch, staged_schema).where(F.col("loaded_at") >= cut)
+            out = history.continue_snapshot(history.as_of(current, cut), rows)
+        store.write(out, epoch + 1)
 
-    run_until_caught_up(table_stream(spark, data_dir, "inventory_raw", RAW_SCHEMA, files_per_trigger), handle, f"{root}/_checkpoint")
+    run_until_caught_up(
+        table_stream(spark, data_dir, "inventory_raw", RAW_SCHEMA, files_per_trigger), handle, f"{root}/_checkpoint"
+    )
     return store.read()
 
 
@@ -139,21 +213,27 @@ def stream_inventory_snapshot(spark: SparkSession, data_dir: str, root: str, fil
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, root: str, align: str = "day", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Refresh daily revenue once per arriving load with the midnight-aligned 48-hour look-back."""
+    """Refresh daily revenue once per arriving load with the midnight-aligned 48-hour look-back.
+
+    Normally the runs are this batch's loads, applied to the previous table.
+    A batch holding a load at or before one already applied (a load split
+    over micro-batches) replays from the table as it was before the first
+    micro-batch that reached that load.
+    """
     staged_schema = staging.stg_orders(spark.createDataFrame([], RAW_SCHEMA)).schema
     mart_schema = marts.daily_revenue(spark.createDataFrame([], staged_schema)).schema
     store = tables.VersionedTable(spark, f"{root}/mart_daily_revenue", mart_schema)
     received = f"{root}/_received"
+    ledger = LoadLedger(spark, f"{root}/_loads")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         staging.stg_orders(batch).write.mode("overwrite").parquet(_epoch_dir(received, epoch))
-        earlier = _earlier_epochs(spark, received, epoch, staged_schema)
+        first_new, _ = ledger.record(spark.read.schema(staged_schema).parquet(_epoch_dir(received, epoch)), epoch)
+        start, applied_upto = ledger.restart_point(epoch, first_new)
         rows = _upto_epoch(spark, received, epoch, staged_schema)
-        # Loads arrive in order: the runs are this batch's loads newer than anything received before.
-        done_upto = earlier.agg(F.max("loaded_at")).first()[0]
-        run_filter = None if done_upto is None else F.col("run_at") > F.lit(done_upto).cast("timestamp_ntz")
+        run_filter = None if applied_upto is None else F.col("run_at") > F.lit(applied_upto).cast("timestamp_ntz")
         runs = incremental.load_runs(rows, "order_timestamp", "loaded_at", align=align, run_filter=run_filter)
-        existing = store.read(before=epoch + 1)
+        existing = store.read(before=start + 1)
         out = incremental.replay_refreshes(
             rows, marts.daily_revenue, "order_timestamp", "order_date", "loaded_at", runs, existing
         )
