@@ -62,7 +62,13 @@ def _earlier_epochs(spark: SparkSession, root: str, epoch: int, schema: StructTy
     dirs = [d for d in dirs if tables.path_exists(spark, f"{root}/{d}/_SUCCESS")]
     if not dirs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{d}" for d in dirs])
+    # The epoch folders are partitions of one table rooted at ``root``.
+    return (
+        spark.read.schema(schema)
+        .option("basePath", root)
+        .parquet(*[f"{root}/{d}" for d in dirs])
+        .select(*schema.fieldNames())
+    )
 
 
 def _upto_epoch(spark, root, epoch, schema):
@@ -210,6 +216,11 @@ def stream_inventory_snapshot(
 # ---------------------------------------------------------------- daily revenue
 
 
+MARKS_SCHEMA = StructType(
+    [StructField("loaded_at", TimestampNTZType()), StructField("order_timestamp", TimestampNTZType())]
+)
+
+
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, root: str, align: str = "day", files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -219,20 +230,39 @@ def stream_daily_revenue(
     A batch holding a load at or before one already applied (a load split
     over micro-batches) replays from the table as it was before the first
     micro-batch that reached that load.
+
+    Received rows are kept partitioned by order date, and each load's
+    greatest order time is kept in a small table, so a micro-batch computes
+    its cutoffs from that table and reads only the dates at or after its
+    smallest cutoff instead of the whole history.
     """
     staged_schema = staging.stg_orders(spark.createDataFrame([], RAW_SCHEMA)).schema
     mart_schema = marts.daily_revenue(spark.createDataFrame([], staged_schema)).schema
     store = tables.VersionedTable(spark, f"{root}/mart_daily_revenue", mart_schema)
     received = f"{root}/_received"
+    marks = f"{root}/_marks"
     ledger = LoadLedger(spark, f"{root}/_loads")
 
+    def received_rows(epoch: int) -> DataFrame:
+        return _upto_epoch(spark, received, epoch, staged_schema).select(*staged_schema.fieldNames())
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        staging.stg_orders(batch).write.mode("overwrite").parquet(_epoch_dir(received, epoch))
-        first_new, _ = ledger.record(spark.read.schema(staged_schema).parquet(_epoch_dir(received, epoch)), epoch)
+        staging.stg_orders(batch).write.mode("overwrite").partitionBy("order_date").parquet(_epoch_dir(received, epoch))
+        mine = spark.read.parquet(_epoch_dir(received, epoch))
+        mine.groupBy("loaded_at").agg(F.max("order_timestamp").alias("order_timestamp")).write.mode(
+            "overwrite"
+        ).parquet(_epoch_dir(marks, epoch))
+        first_new, _ = ledger.record(spark.read.parquet(_epoch_dir(marks, epoch)), epoch)
         start, applied_upto = ledger.restart_point(epoch, first_new)
-        rows = _upto_epoch(spark, received, epoch, staged_schema)
         run_filter = None if applied_upto is None else F.col("run_at") > F.lit(applied_upto).cast("timestamp_ntz")
-        runs = incremental.load_runs(rows, "order_timestamp", "loaded_at", align=align, run_filter=run_filter)
+        per_load = _upto_epoch(spark, marks, epoch, MARKS_SCHEMA)
+        runs = incremental.load_runs(per_load, "order_timestamp", "loaded_at", align=align, run_filter=run_filter)
+        # One summary row over the (small) table of runs.
+        span = runs.agg(F.min("cutoff").alias("low"), F.count_if(F.col("cutoff").isNull()).alias("full")).first()
+        rows = received_rows(epoch)
+        if span["full"] == 0 and span["low"] is not None:
+            low = F.lit(span["low"]).cast("timestamp_ntz")
+            rows = rows.where((F.col("order_date") >= F.to_date(low)) & (F.col("order_timestamp") >= low))
         existing = store.read(before=start + 1)
         out = incremental.replay_refreshes(
             rows, marts.daily_revenue, "order_timestamp", "order_date", "loaded_at", runs, existing
