@@ -1,14 +1,16 @@
 """Running the warehouse run after run as loads arrive.
 
 Each run takes the loads that arrived since the previous run, appends new
-vault rows, continues the inventory snapshot with the new loads, rebuilds the
-dimension and refreshes the five daily aggregates with the 48-hour look-back.
+vault rows, continues the inventory snapshot with the new loads and refreshes
+the five daily aggregates with the 48-hour look-back.
 Runs are grouped by load month here; any in-order grouping gives the same
 vault and snapshot.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from vaultmart.sources import tables
 
 AGGREGATES = {
     "mart_daily_revenue": "last_order_processed_at",
+    "mart_inventory_turnover": "last_inventory_update",
     "kpi_revenue_realization": "last_processed_at",
     "kpi_repeat_purchase_share": "last_processed_at",
     "kpi_repurchase_cycle": "last_processed_at",
@@ -26,10 +29,11 @@ AGGREGATES = {
 
 def incremental_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
     """Apply all runs; one row per table with its final row count."""
+    # Typed staging is stored once; every run reads typed rows pruned by load time.
     stg = {
-        "customers": staging.stg_customers(raw["customers"]),
-        "orders": staging.stg_orders(raw["orders"]),
-        "inventory": staging.stg_inventory(raw["inventory"]),
+        "customers": tables.replace_table(staging.stg_customers(raw["customers"]), f"{root}/_staged/customers"),
+        "orders": tables.replace_table(staging.stg_orders(raw["orders"]), f"{root}/_staged/orders"),
+        "inventory": tables.replace_table(staging.stg_inventory(raw["inventory"]), f"{root}/_staged/inventory"),
     }
     month = F.date_trunc("month", F.col("loaded_at"))
     # Run boundaries: one per load month, a short list.
@@ -41,49 +45,56 @@ def incremental_build(spark: SparkSession, raw: dict[str, DataFrame], root: str)
         .distinct()
         .collect()
     )
-    snap_store = None
+    snap_store: tables.VersionedTable | None = None
     agg_stores: dict[str, tables.VersionedTable] = {}
-    for i, m in enumerate(run_ends):
-        upto = F.lit(m).cast("timestamp_ntz") + F.expr("INTERVAL 1 MONTH")
-        seen = {k: v.where(F.col("loaded_at") < upto) for k, v in stg.items()}
-        new = {k: v.where(F.col("loaded_at") >= F.lit(m).cast("timestamp_ntz")) for k, v in seen.items()}
-        vault_batches.apply_batch(spark, new["customers"], new["orders"], root)
 
+    def refresh_into(name: str, version: int, rows: DataFrame, build, event_col: str, filtered=None) -> None:
+        store = agg_stores.get(name)
+        out = incremental.refresh(
+            store.read() if store else None, rows, build, event_col, AGGREGATES[name], filtered_build=filtered
+        )
+        if store is None:
+            store = agg_stores[name] = tables.VersionedTable(spark, f"{root}/{name}", out.schema)
+        store.write(out, version)
+
+    def snapshot_and_turnover(seen_inventory: DataFrame, version: int) -> None:
+        nonlocal snap_store
         if snap_store is None:
-            first = history.inventory_snapshot(seen["inventory"])
+            first = history.inventory_snapshot(seen_inventory)
             snap_store = tables.VersionedTable(spark, f"{root}/inventory_snapshot", first.schema)
-            snap_store.write(first, i)
+            snap_store.write(first, version)
         else:
-            snap_store.write(history.continue_snapshot(snap_store.read(), seen["inventory"]), i)
-        snap = snap_store.read()
+            snap_store.write(history.continue_snapshot(snap_store.read(), seen_inventory), version)
+        refresh_into(
+            "mart_inventory_turnover", version, history.open_versions(snap_store.read()),
+            marts.inventory_turnover, "product_updated_at",
+        )
 
+    for i, m in enumerate(run_ends):
+        start = F.lit(m).cast("timestamp_ntz")
+        upto = start + F.expr("INTERVAL 1 MONTH")
+        seen = {k: v.where(F.col("loaded_at") < upto) for k, v in stg.items()}
+        new = {k: v.where(F.col("loaded_at") >= start) for k, v in seen.items()}
         orders = seen["orders"]
-        builders = {
-            "mart_daily_revenue": (marts.daily_revenue, None),
-            "kpi_revenue_realization": (marts.revenue_realization, None),
-            "kpi_repeat_purchase_share": (
-                marts.repeat_purchase_share,
-                lambda cut, o=orders: marts.repeat_purchase_share(o, since=cut),
-            ),
-        }
         seq = marts.with_previous_order(orders)
-        for name, (build, filtered) in builders.items():
-            store = agg_stores.get(name)
-            existing = store.read() if store else None
-            out = incremental.refresh(existing, orders, build, "order_timestamp", AGGREGATES[name], filtered_build=filtered)
-            agg_stores.setdefault(name, tables.VersionedTable(spark, f"{root}/{name}", out.schema)).write(out, i)
-        store = agg_stores.get("kpi_repurchase_cycle")
-        out = incremental.refresh(
-            store.read() if store else None, seq, marts.repurchase_cycle, "order_timestamp", "last_processed_at",
-            filtered_build=lambda cut: marts.repurchase_cycle(seq, since=cut),
-        )
-        agg_stores.setdefault("kpi_repurchase_cycle", tables.VersionedTable(spark, f"{root}/kpi_repurchase_cycle", out.schema)).write(out, i)
-        store = agg_stores.get("mart_inventory_turnover")
-        out = incremental.refresh(
-            store.read() if store else None, history.open_versions(snap), marts.inventory_turnover,
-            "product_updated_at", "last_inventory_update",
-        )
-        agg_stores.setdefault("mart_inventory_turnover", tables.VersionedTable(spark, f"{root}/mart_inventory_turnover", out.schema)).write(out, i)
+        steps = [
+            lambda: vault_batches.apply_batch(spark, new["customers"], new["orders"], root),
+            lambda: snapshot_and_turnover(seen["inventory"], i),
+            lambda: refresh_into("mart_daily_revenue", i, orders, marts.daily_revenue, "order_timestamp"),
+            lambda: refresh_into("kpi_revenue_realization", i, orders, marts.revenue_realization, "order_timestamp"),
+            lambda: refresh_into(
+                "kpi_repeat_purchase_share", i, orders, marts.repeat_purchase_share, "order_timestamp",
+                lambda cut: marts.repeat_purchase_share(orders, since=cut),
+            ),
+            lambda: refresh_into(
+                "kpi_repurchase_cycle", i, seq, marts.repurchase_cycle, "order_timestamp",
+                lambda cut: marts.repurchase_cycle(seq, since=cut),
+            ),
+        ]
+        # The steps of one run touch different tables: their jobs run concurrently.
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for f in [pool.submit(step) for step in steps]:
+                f.result()
 
     sizes = vault_batches.table_sizes(spark, root).collect()
     sizes.append(("inventory_snapshot", snap_store.read().count() if snap_store else 0))

@@ -24,15 +24,23 @@ def _stored(spark, root, name, schema):
     return tables.read_table(spark, f"{root}/{name}", schema)
 
 
-def apply_batch(spark: SparkSession, stg_customers: DataFrame, stg_orders: DataFrame, root: str) -> None:
-    """Append one batch (or any in-order group of batches) to the five vault tables."""
-    loaders = {
-        "hub_customer": (vault.hub_customer, stg_customers),
-        "sat_customer_details": (vault.sat_customer_details, stg_customers),
-        "hub_order": (vault.hub_order, stg_orders),
-        "link_order_customer": (vault.link_order_customer, stg_orders),
-        "sat_order_details": (vault.sat_order_details, stg_orders),
-    }
+def apply_batch(
+    spark: SparkSession, stg_customers: DataFrame | None, stg_orders: DataFrame | None, root: str
+) -> None:
+    """Append one batch (or any in-order group of batches) to the five vault tables.
+
+    A feed passed as None has no rows in this batch and its tables are left alone.
+    """
+    loaders = {}
+    if stg_customers is not None:
+        loaders["hub_customer"] = (vault.hub_customer, stg_customers)
+        loaders["sat_customer_details"] = (vault.sat_customer_details, stg_customers)
+    if stg_orders is not None:
+        loaders["hub_order"] = (vault.hub_order, stg_orders)
+        loaders["link_order_customer"] = (vault.link_order_customer, stg_orders)
+        loaders["sat_order_details"] = (vault.sat_order_details, stg_orders)
+    if not loaders:
+        return
 
     def load(name: str) -> None:
         loader, stage = loaders[name]
@@ -65,17 +73,18 @@ def load_vault_in_batches(spark: SparkSession, raw: dict[str, DataFrame], root:
     done = set()
     if tables.path_exists(spark, ledger_path):
         done = {r[0] for r in spark.read.parquet(ledger_path).collect()}
-    # The distinct load times: one per landed file batch, a small list.
-    loads = sorted(
-        r[0]
-        for r in stg_c.select("loaded_at").union(stg_o.select("loaded_at")).distinct().collect()
-    )
-    for load in loads:
+    # The distinct load times of each feed: one per landed file batch, short lists.
+    customer_loads = {r[0] for r in stg_c.select("loaded_at").distinct().collect()}
+    order_loads = {r[0] for r in stg_o.select("loaded_at").distinct().collect()}
+    for load in sorted(customer_loads | order_loads):
         if load in done:
             continue
         at = F.lit(load).cast("timestamp_ntz")
         apply_batch(
-            spark, stg_c.where(F.col("loaded_at") == at), stg_o.where(F.col("loaded_at") == at), root
+            spark,
+            stg_c.where(F.col("loaded_at") == at) if load in customer_loads else None,
+            stg_o.where(F.col("loaded_at") == at) if load in order_loads else None,
+            root,
         )
         spark.createDataFrame([(load,)], "loaded_at timestamp_ntz").write.mode("append").parquet(ledger_path)
     return table_sizes(spark, root)

@@ -109,14 +109,11 @@ def stream_land_files(spark: SparkSession, data_dir: str, root: str, files_per_t
 
 def stream_vault_load(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Load hubs, link and satellites from the customer and order landing streams."""
-    empty_c = staging.stg_customers(spark.createDataFrame([], RAW_SCHEMA))
-    empty_o = staging.stg_orders(spark.createDataFrame([], RAW_SCHEMA))
-
     def customers(batch: DataFrame, epoch: int) -> None:
-        vault_batches.apply_batch(spark, staging.stg_customers(batch), empty_o, f"{root}/vault")
+        vault_batches.apply_batch(spark, staging.stg_customers(batch), None, f"{root}/vault")
 
     def orders(batch: DataFrame, epoch: int) -> None:
-        vault_batches.apply_batch(spark, empty_c, staging.stg_orders(batch), f"{root}/vault")
+        vault_batches.apply_batch(spark, None, staging.stg_orders(batch), f"{root}/vault")
 
     run_until_caught_up(table_stream(spark, data_dir, "customers_raw", RAW_SCHEMA, files_per_trigger), customers, f"{root}/_checkpoint_customers")
     run_until_caught_up(table_stream(spark, data_dir, "orders_raw", RAW_SCHEMA, files_per_trigger), orders, f"{root}/_checkpoint_orders")
