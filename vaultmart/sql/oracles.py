@@ -673,3 +673,61 @@ ORACLES.update({
     "inventory_refresh_drift": INVENTORY_REFRESH_DRIFT,
     "gated_build_status": GATED_BUILD_STATUS,
 })
+
+
+# ---------------------------------------------------------------- one refresh per load, evaluated run by run
+
+
+def _each_load(cutoff_of_mark: str) -> str:
+    """Every run's delta computed directly (rows visible at the run, at or after its cutoff),
+    then each date's value from the last run that produced it."""
+    return _with(
+        stg=STG_ORDERS,
+        runs=f"""SELECT l.L, ({cutoff_of_mark.format(m="(SELECT max(s.order_timestamp) FROM stg s WHERE s.loaded_at < l.L)")}) AS cutoff
+                 FROM (SELECT DISTINCT loaded_at AS L FROM stg) l""",
+        deltas="""SELECT r.L, s.order_date AS report_date, count(DISTINCT s.order_id) AS total_orders,
+                  CAST(sum(s.order_amount) AS DECIMAL(20,2)) AS daily_revenue,
+                  CAST(sum(CASE WHEN s.order_status = 'delivered' THEN s.order_amount ELSE 0 END) AS DECIMAL(20,2)) AS delivered_revenue,
+                  max(s.order_timestamp) AS last_order_processed_at
+                  FROM runs r JOIN stg s ON s.loaded_at <= r.L AND (r.cutoff IS NULL OR s.order_timestamp >= r.cutoff)
+                  GROUP BY r.L, s.order_date""",
+        last_run="SELECT report_date, max(L) AS L FROM deltas GROUP BY report_date",
+        refreshed="""SELECT d.report_date, d.total_orders, d.daily_revenue, d.delivered_revenue, d.last_order_processed_at
+                     FROM deltas d JOIN last_run l ON d.L = l.L AND d.report_date IS NOT DISTINCT FROM l.report_date""",
+    )
+
+
+_NOT_ALIGNED = "{m} - INTERVAL 48 HOURS"
+_DAY_ALIGNED = "CAST(CAST({m} - INTERVAL 48 HOURS AS DATE) AS TIMESTAMP)"
+
+REFRESH_EACH_LOAD_DAILY_REVENUE = _each_load(_NOT_ALIGNED) + "SELECT * FROM refreshed"
+STREAM_DAILY_REVENUE = _each_load(_DAY_ALIGNED) + "SELECT * FROM refreshed"
+
+REVENUE_REFRESH_DRIFT = _each_load(_NOT_ALIGNED) + f""", full_build AS ({_DAILY_REVENUE_OF.format(src="stg")})
+SELECT coalesce(f.report_date, r.report_date) AS report_date,
+       f.total_orders AS full_total_orders, r.total_orders AS refreshed_total_orders,
+       f.daily_revenue AS full_daily_revenue, r.daily_revenue AS refreshed_daily_revenue,
+       f.delivered_revenue AS full_delivered_revenue, r.delivered_revenue AS refreshed_delivered_revenue
+FROM (SELECT * FROM full_build WHERE report_date IS NOT NULL) f
+FULL OUTER JOIN (SELECT * FROM refreshed WHERE report_date IS NOT NULL) r ON f.report_date = r.report_date
+WHERE f.report_date IS NULL OR r.report_date IS NULL
+   OR f.total_orders IS DISTINCT FROM r.total_orders
+   OR f.daily_revenue IS DISTINCT FROM r.daily_revenue
+   OR f.delivered_revenue IS DISTINCT FROM r.delivered_revenue
+"""
+
+ORACLES.update({
+    "refresh_each_load_daily_revenue": REFRESH_EACH_LOAD_DAILY_REVENUE,
+    "stream_daily_revenue": STREAM_DAILY_REVENUE,
+    "revenue_refresh_drift": REVENUE_REFRESH_DRIFT,
+})
+
+WRITE_JSON_BATCHES = """
+SELECT CAST(load_ts AS DATE) AS load_day, count(*) AS records, CAST(ceil(count(*) / 10000) AS BIGINT) AS files
+FROM orders_raw WHERE coalesce(json_valid(raw_data), false) GROUP BY 1
+"""
+
+ORACLES.update({
+    "stream_inventory_snapshot": INVENTORY_SNAPSHOT,
+    "write_json_batches": WRITE_JSON_BATCHES,
+})
