@@ -106,10 +106,10 @@ def continue_snapshot(history: DataFrame, stg_inventory: DataFrame) -> DataFrame
     starting point of its change test; the first new version of a product
     closes it.
     """
-    last_run = history.agg(F.max("recorded_at").alias("m"))
-    src = snapshot_source(stg_inventory).crossJoin(F.broadcast(last_run)).where(
-        F.col("m").isNull() | (F.col("loaded_at") > F.col("m"))
-    ).drop("m")
+    last_run = history.agg(F.max("recorded_at")).first()[0]
+    src = snapshot_source(stg_inventory)
+    if last_run is not None:
+        src = src.where(F.col("loaded_at") > F.lit(last_run).cast("timestamp_ntz"))
     open_rows = history.where(F.col("valid_to").isNull())
     anchors = open_rows.select(
         "product_id",

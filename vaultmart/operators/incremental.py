@@ -126,11 +126,14 @@ def replay_refreshes(
     independent rows.  A row first seen by run L is missed for good when its
     event time is below L's cutoff.
     """
-    n_runs = runs.count()
-    first_run = runs.agg(F.min("run_at").alias("_first"))
+    # Two numbers about the (small) table of runs.
+    stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min("run_at").alias("first")).first()
+    n_runs = stats["n"]
+    if n_runs == 0:
+        return existing if existing is not None else build(rows.where(F.lit(False)))
     # Each row's first run: its own load, or the first run for rows loaded earlier.
-    placed = rows.crossJoin(F.broadcast(first_run)).withColumn(
-        "_run", F.greatest(F.col(load_col), F.col("_first"))
+    placed = rows.withColumn(
+        "_run", F.greatest(F.col(load_col), F.lit(stats["first"]).cast("timestamp_ntz"))
     )
     r = runs.select(F.col("run_at").alias("_run"), F.col("cutoff").alias("_c0"))
     placed = placed.join(_maybe_broadcast(r, n_runs), "_run", "inner")

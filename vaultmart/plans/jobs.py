@@ -526,11 +526,16 @@ def lookback_missed_orders_job(spark, data_dir):
 def lookback_window_rows_job(spark, data_dir):
     """Staged order rows a look-back refresh re-reads after a first build before the boundary."""
     stg = _orders_once(spark, data_dir)
-    mark = stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)).agg(F.max("order_timestamp").alias("mark"))
-    cut = mark.select(incremental.cutoff_from_mark(F.col("mark")).alias("_cut"))
-    return stg.crossJoin(F.broadcast(cut)).where(F.col("order_timestamp") >= F.col("_cut")).select(
-        "order_id", "customer_id", "order_timestamp", "order_amount", "order_status", "loaded_at", "source_file_name"
-    )
+    mark = stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)).agg(F.max("order_timestamp")).first()[0]
+    if mark is None:
+        return stg.where(F.lit(False)).select(LOOKBACK_COLUMNS)
+    cutoff = incremental.cutoff_from_mark(F.lit(mark).cast("timestamp_ntz"))
+    return stg.where(F.col("order_timestamp") >= cutoff).select(LOOKBACK_COLUMNS)
+
+
+LOOKBACK_COLUMNS = [
+    "order_id", "customer_id", "order_timestamp", "order_amount", "order_status", "loaded_at", "source_file_name",
+]
 
 
 def _drift(full: DataFrame, refreshed: DataFrame, measures: list[str]) -> DataFrame:

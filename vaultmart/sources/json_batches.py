@@ -1,10 +1,13 @@
 """Writing raw records out as JSON-array batch files in date folders.
 
 Rows are numbered within their load date (hot dates are spread by the
-range-partitioned sequence operator), cut into files of at most
-``rows_per_file`` elements, and each file is assembled from a bounded group
-of at most that many rows.  Files are written as one text row each and then
-moved to ``<root>/<dataset>/YYYY/MM/DD/batch_<n>.json``.
+range-partitioned sequence operator) and cut into files of at most
+``rows_per_file`` elements, the fewest files possible.  Each file is assembled
+by Spark from a bounded group of rows and written by the executor that holds
+it, straight to ``<root>/<dataset>/YYYY/MM/DD/batch_<n>.json`` through the
+Arrow file-system layer (local, HDFS, S3, GCS, ...), so no file list or
+content passes through the driver.  A retried task rewrites the same files
+with the same content.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.operators.sequence import ordered_sequence
-from vaultmart.sources import tables
 
 ROWS_PER_FILE = 10_000
 
@@ -31,48 +33,29 @@ def plan_batches(raw: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFram
     )
 
 
+def _write_files(rows) -> None:
+    """Write each (path, value) row as one file; runs inside executors."""
+    import pyarrow.fs as pafs
+
+    for row in rows:
+        fs, path = pafs.FileSystem.from_uri(row["path"])
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(row["value"].encode("utf-8"))
+
+
 def write_json_batches(
     raw: DataFrame, root: str, dataset: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Write the records as JSON-array files; returns one row per written file (path, day, records)."""
-    spark = raw.sparkSession
+    """Write the records as JSON-array files; returns one row per file (file_path, load_day, records)."""
     planned = plan_batches(raw, rows_per_file)
+    name = F.format_string(
+        "%s/%s/batch_%05d.json", F.lit(dataset), F.date_format("load_day", "yyyy/MM/dd"), F.col("file_no")
+    )
     files = planned.groupBy("load_day", "file_no").agg(
-        F.concat(F.lit("["), F.concat_ws(",", F.collect_list("raw_data")), F.lit("]")).alias("value"),
-        F.count(F.lit(1)).alias("records"),
+        F.concat(F.lit("["), F.concat_ws(",", F.collect_list("raw_data")), F.lit("]")).alias("value")
     )
-    staging = f"{root.rstrip('/')}/_staging"
-    files = files.withColumn(
-        "_name",
-        F.format_string(
-            "%s/%s/batch_%05d.json", F.lit(dataset), F.date_format("load_day", "yyyy/MM/dd"), F.col("file_no")
-        ),
+    files.select(F.concat(F.lit(root.rstrip("/") + "/"), name).alias("path"), "value").foreachPartition(_write_files)
+    return planned.groupBy("load_day", "file_no").agg(F.count(F.lit(1)).alias("records")).select(
+        name.alias("file_path"), "load_day", "records"
     )
-    # One output file per batch: each row is one file, named by its partition folder.
-    files.select("value", F.col("_name").alias("target")).write.mode("overwrite").option(
-        "maxRecordsPerFile", 1
-    ).partitionBy("target").text(staging)
-    written = []
-    for row in files.select("_name", "load_day", "records").collect():
-        # One row per written file (a file holds up to rows_per_file records).
-        written.append((row["_name"], row["load_day"], row["records"]))
-    jvm_root = f"{root.rstrip('/')}"
-    for name, _, _ in written:
-        folder = f"{staging}/target={_escape(name)}"
-        parts = [p for p in _list_files(spark, folder) if p.endswith(".txt")]
-        if len(parts) != 1:
-            raise OSError(f"expected one part file in {folder}, found {len(parts)}")
-        tables.rename(spark, parts[0], f"{jvm_root}/{name}")
-    return spark.createDataFrame(written, "file_path string, load_day date, records bigint")
-
-
-def _escape(value: str) -> str:
-    # Spark escapes '/' (and a few other characters) in partition folder names.
-    return value.replace("%", "%25").replace("/", "%2F").replace(":", "%3A").replace("=", "%3D")
-
-
-def _list_files(spark, folder: str) -> list[str]:
-    fs, hpath = tables._fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return [str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isFile()]

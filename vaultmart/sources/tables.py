@@ -63,14 +63,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, spath = _fs(spark, src)
-    _, dpath = _fs(spark, dst)
-    fs.mkdirs(dpath.getParent())
-    if not fs.rename(spath, dpath):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Full rebuild: overwrite the table and return a reader of what was written."""
     df.write.mode("overwrite").parquet(path)
