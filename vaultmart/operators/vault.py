@@ -34,11 +34,30 @@ def first_row_per_key(df: DataFrame, key: str, carried: Sequence[str]) -> DataFr
     return df.groupBy(key).agg(earliest.alias("_r")).select(key, "_r.*")
 
 
+# Batch keys are broadcast only up to this many distinct keys; larger batches use a shuffle join.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def stored_for(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in the incoming batch.
+
+    A batch is usually small next to what is stored.  Its distinct keys are
+    counted; when they are few enough they are broadcast, so the stored table
+    is filtered where it is read instead of being shuffled, and the result
+    (at most one stored row per batch key for hubs and links) is marked for
+    broadcast as well.  A large batch falls back to an ordinary shuffle join.
+    """
+    keys = incoming.select(key).distinct()
+    if keys.count() <= BROADCAST_KEY_LIMIT:
+        return F.broadcast(existing.join(F.broadcast(keys), key, "left_semi"))
+    return existing.join(keys, key, "left_semi")
+
+
 def load_hub(stage: DataFrame, existing: DataFrame | None, key: str, business_key: str) -> DataFrame:
     """New hub rows: one per key not yet stored, taken from its earliest staged row."""
     new = first_row_per_key(stage, key, [business_key])
     if existing is not None:
-        new = new.join(existing.select(key), key, "left_anti")
+        new = new.join(stored_for(existing.select(key), new, key), key, "left_anti")
     return new.select(key, business_key, LOAD_COL, SOURCE_COL)
 
 
@@ -48,7 +67,7 @@ def load_link(
     """New link rows: one per pair key not yet stored, from its earliest staged row."""
     new = first_row_per_key(stage, key, list(foreign_keys))
     if existing is not None:
-        new = new.join(existing.select(key), key, "left_anti")
+        new = new.join(stored_for(existing.select(key), new, key), key, "left_anti")
     return new.select(key, *foreign_keys, LOAD_COL, SOURCE_COL)
 
 
@@ -85,7 +104,8 @@ def load_satellite(
     )
     if existing is not None:
         latest = (
-            existing.groupBy(key)
+            stored_for(existing.select(key, LOAD_COL, hashdiff), per_load, key)
+            .groupBy(key)
             .agg(F.max(F.struct(F.col(LOAD_COL).alias(LOAD_COL), F.col(hashdiff).alias(hashdiff))).alias("_r"))
             .select(key, "_r.*")
         )
