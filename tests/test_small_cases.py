@@ -170,3 +170,35 @@ def test_zero_total_gives_null_ratios(spark):
     stg = staging.stg_orders(raw(spark, recs))
     assert marts.revenue_realization(stg).first()["revenue_realization_rate"] is None
     assert marts.repeat_purchase_share(stg).first()["repeat_revenue_share"] is None
+
+
+def test_gated_build_stops_only_dependants(spark, tmp_path):
+    from vaultmart.plans.gated import gated_build
+    from vaultmart.sources.raw_tables import QUALITY_RULES_SCHEMA
+
+    t = dt.datetime(2026, 5, 10)
+    # Made-up records: one customer without an id, one order with a junk amount.
+    customers = raw(spark, [(t, {"customer_id": "c1", "name": "A", "email": "a@x"}),
+                            (t, {"customer_id": None, "name": "B", "email": "b@x"})], "customers")
+    orders = raw(spark, [(t, {"order_id": "o1", "customer_id": "c1", "amount": 5, "status": "placed",
+                              "order_time": "2026-05-09T10:00:00"}),
+                         (t, {"order_id": "o2", "customer_id": "c1", "amount": "junk", "status": "placed",
+                              "order_time": "2026-05-09T11:00:00"})])
+    inventory = raw(spark, [(t, {"product_id": "p1", "stock": 1, "unit_cost": 1, "updated_at": "2026-05-09T00:00:00Z"})],
+                    "inventory")
+    rules = spark.createDataFrame([
+        ("not_null_stg_orders_order_id", "stg_orders", "order_id", "not_null", None),
+        ("not_null_sat_order_details_order_amount", "sat_order_details", "order_amount", "not_null", None),
+        ("not_null_hub_customer_customer_id", "hub_customer", "customer_id", "not_null", None),
+        ("unique_mart_daily_revenue_report_date", "mart_daily_revenue", "report_date", "unique", None),
+    ], QUALITY_RULES_SCHEMA)
+    out = {r["model_name"]: (r["status"], r["failed_rules"]) for r in gated_build(
+        spark, {"customers": customers, "orders": orders, "inventory": inventory}, rules, str(tmp_path)).collect()}
+    assert out["stg_orders"] == ("built", 0)
+    assert out["sat_order_details"] == ("failed", 1)
+    assert out["hub_customer"] == ("failed", 1)
+    assert out["dim_customer"] == ("skipped", None)
+    assert out["sat_customer_details"] == ("built", 0)
+    assert out["mart_daily_revenue"] == ("built", 0)
+    assert out["mart_inventory_turnover"] == ("built", 0)
+    assert len(out) == 15
