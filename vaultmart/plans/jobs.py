@@ -25,8 +25,19 @@ from vaultmart.functions import (
 )
 from vaultmart.operators import history, incremental, marts, quality, staging, vault
 from vaultmart.plans import warehouse
+from vaultmart.plans.gated import gated_build
+from vaultmart.plans.incremental_build import incremental_build
+from vaultmart.plans.vault_batches import load_vault_in_batches
 from vaultmart.sources import landing, tables
+from vaultmart.sources.incremental_landing import land_new_files
+from vaultmart.sources.json_batches import write_json_batches
 from vaultmart.sources.raw_tables import RAW_SCHEMA, read_landing_files, read_quality_rules, read_raw
+from vaultmart.streaming.pipelines import (
+    stream_daily_revenue,
+    stream_inventory_snapshot,
+    stream_land_files,
+    stream_vault_load,
+)
 
 # First-run boundary of the two-run incremental jobs: run 1 sees loads before it.
 FIRST_RUN_BEFORE = dt.datetime(2026, 5, 1)
@@ -638,23 +649,17 @@ def warehouse_full_build_job(spark, data_dir):
 
 def gated_build_status_job(spark, data_dir):
     """Build with tests as gates: a model with a failing test stops everything downstream of it."""
-    from vaultmart.plans.gated import gated_build
-
     return gated_build(spark, raw_tables(spark, data_dir), read_quality_rules(spark, data_dir),
                        tables.new_work_dir(spark, "gated"))
 
 
 def warehouse_incremental_build_job(spark, data_dir):
     """Run the warehouse load after load: append vault rows, continue the snapshot, refresh the aggregates."""
-    from vaultmart.plans.incremental_build import incremental_build
-
     return incremental_build(spark, raw_tables(spark, data_dir), tables.new_work_dir(spark, "incremental"))
 
 
 def vault_load_batches_job(spark, data_dir):
     """Load the raw vault batch by batch in load order (resumable); final size of each vault table."""
-    from vaultmart.plans.vault_batches import load_vault_in_batches
-
     return load_vault_in_batches(spark, raw_tables(spark, data_dir), tables.new_work_dir(spark, "vault"))
 
 
@@ -694,8 +699,6 @@ def land_day_folder_job(spark, data_dir):
 
 def land_new_files_job(spark, data_dir):
     """A restarted landing: the second run loads only paths the first run has not processed."""
-    from vaultmart.sources.incremental_landing import land_new_files
-
     files = read_landing_files(spark, data_dir)
     root = tables.new_work_dir(spark, "landing")
     land_new_files(files.where(F.col("arrived_at") < _ts(FIRST_RUN_BEFORE)), root, FIRST_RUN_BEFORE)
@@ -704,8 +707,6 @@ def land_new_files_job(spark, data_dir):
 
 def write_json_batches_job(spark, data_dir):
     """Write landed order records as JSON-array files per load date; files and records per date."""
-    from vaultmart.sources.json_batches import write_json_batches
-
     root = tables.new_work_dir(spark, "json_batches")
     written = write_json_batches(read_raw(spark, data_dir, "orders"), root, "orders")
     return written.groupBy("load_day").agg(
@@ -718,27 +719,19 @@ def write_json_batches_job(spark, data_dir):
 
 def stream_land_files_job(spark, data_dir):
     """Land files continuously as they arrive; each path once, surviving restarts."""
-    from vaultmart.streaming.pipelines import stream_land_files
-
     return stream_land_files(spark, data_dir, tables.new_work_dir(spark, "stream_landing"))
 
 
 def stream_vault_load_job(spark, data_dir):
     """Load the raw vault from customer and order streams; final size of each vault table."""
-    from vaultmart.streaming.pipelines import stream_vault_load
-
     return stream_vault_load(spark, data_dir, tables.new_work_dir(spark, "stream_vault"))
 
 
 def stream_inventory_snapshot_job(spark, data_dir):
     """Keep the inventory type 2 history from the inventory stream, one run per load."""
-    from vaultmart.streaming.pipelines import stream_inventory_snapshot
-
     return stream_inventory_snapshot(spark, data_dir, tables.new_work_dir(spark, "stream_snapshot"))
 
 
 def stream_daily_revenue_job(spark, data_dir):
     """Daily revenue maintained from the order stream, refreshed per load (midnight-aligned look-back)."""
-    from vaultmart.streaming.pipelines import stream_daily_revenue
-
     return stream_daily_revenue(spark, data_dir, tables.new_work_dir(spark, "stream_revenue"))
