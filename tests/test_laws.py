@@ -96,19 +96,24 @@ def test_stream_snapshot_equals_batch_snapshot(spark):
     assert full.where("valid_to is null").groupBy("product_id").count().where("count > 1").count() == 0
 
 
-def canon(text: str) -> str:
-    """A JSON text in a canonical form: keys sorted, numbers compared by value."""
+def canon_value(v) -> str:
+    """A parsed JSON value in a canonical text form: keys sorted, numbers compared by value."""
+
+    def norm(x):
+        if isinstance(x, dict):
+            return {k: norm(y) for k, y in x.items()}
+        if isinstance(x, list):
+            return [norm(y) for y in x]
+        if isinstance(x, Decimal):
+            return {"number": format(x.normalize(), "f") if x != 0 else "0"}
+        return x
+
+    return json.dumps(norm(v), sort_keys=True)
 
-    def norm(v):
-        if isinstance(v, dict):
-            return {k: norm(x) for k, x in v.items()}
-        if isinstance(v, list):
-            return [norm(x) for x in v]
-        if isinstance(v, Decimal):
-            return format(v.normalize(), "f") if v != 0 else "0"
-        return v
 
-    return json.dumps(norm(json.loads(text, parse_float=Decimal, parse_int=Decimal)), sort_keys=True)
+def canon(text: str) -> str:
+    """A JSON text in a canonical form: keys sorted, numbers compared by value."""
+    return canon_value(json.loads(text, parse_float=Decimal, parse_int=Decimal))
 
 
 def parsed(rows):
@@ -190,3 +195,35 @@ def test_day_folder_loads_only_that_folder(spark):
     want = landing.land_files(files).collect()
     assert Counter((r["file_name"], canon(r["raw_data"])) for r in rows) == Counter(
         (r["file_name"], canon(r["raw_data"])) for r in want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_matches_python_json(spark, folder):
+    d = f"{data_root()}/{folder}"
+    files = read_landing_files(spark, d).collect()
+    first = {}
+    for r in files:
+        if r["file_path"] not in first or r["arrived_at"] < first[r["file_path"]]["arrived_at"]:
+            first[r["file_path"]] = r
+    want = Counter()
+    for path, r in first.items():
+        if not path.endswith(".json"):
+            continue
+        try:
+            doc = json.loads(r["content"], parse_float=Decimal, parse_int=Decimal)
+        except ValueError:
+            continue
+        items = doc if isinstance(doc, list) else [doc]
+        for item in items:
+            want[(path.split("/")[0], path, canon_value(item))] += 1
+    got = parsed(jobs.land_all_files_job(spark, d).collect())
+    assert got == want
+
+
+def test_approx_products_within_five_percent(spark):
+    d = f"{data_root()}/sf0.01"
+    exact = {r["report_date"]: r["total_unique_products"]
+             for r in jobs.mart_inventory_turnover_job(spark, d).collect() if r["report_date"]}
+    approx = {r["report_date"]: r["approx_products"] for r in jobs.approx_unique_products_by_day_job(spark, d).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())

@@ -202,3 +202,20 @@ def test_gated_build_stops_only_dependants(spark, tmp_path):
     assert out["mart_daily_revenue"] == ("built", 0)
     assert out["mart_inventory_turnover"] == ("built", 0)
     assert len(out) == 15
+
+
+def test_hash_collisions_are_reported(spark, tmp_path):
+    from vaultmart.plans import jobs
+    from vaultmart.sources.raw_tables import RAW_SCHEMA
+
+    t = dt.datetime(2026, 5, 10)
+    # Made-up ids whose joined texts collide: ('a-b', 'c') and ('a', 'b-c').
+    orders = raw(spark, [(t, {"order_id": "a-b", "customer_id": "c"}), (t, {"order_id": "a", "customer_id": "b-c"})])
+    customers = raw(spark, [(t, {"customer_id": "c"})], "customers")
+    inventory = raw(spark, [(t, {"product_id": "p"})], "inventory")
+    for name, df in (("orders_raw", orders), ("customers_raw", customers), ("inventory_raw", inventory)):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = jobs.hash_key_collisions_job(spark, str(tmp_path)).collect()
+    assert [(r["hash_column"], r["hash_hex"], r["tuples"]) for r in rows] == [
+        ("hash_order_customer_id", "7b193b3d33184464106f41ddf733783b", 2)]
+    assert RAW_SCHEMA.fieldNames() == ["file_name", "raw_data", "load_ts"]
