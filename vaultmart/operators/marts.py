@@ -202,3 +202,38 @@ def kpi_board(
         "repeat_revenue_share",
         "avg_days_to_repurchase",
     )
+
+
+ORDER_STATUSES = ["placed", "shipped", "delivered", "cancelled"]
+
+
+def fulfilment_lag(sat_order_details: DataFrame) -> DataFrame:
+    """Per order date: orders, how many were ever seen in each status, and mean hours to delivery.
+
+    Status changes are observed when loads arrive, so times are load times:
+    hours run from the first load that showed the order placed to the first
+    that showed it delivered (orders seen in both, delivered not earlier).
+    An order's date is that of its first version.  Per-order work is one
+    aggregation with map-side partial results.
+    """
+    first_seen = [
+        F.min(F.when(F.col("order_status") == s, F.col("loaded_at"))).alias(f"{s}_at") for s in ORDER_STATUSES
+    ]
+    per_order = sat_order_details.groupBy("hash_order_id").agg(
+        F.min_by("order_date", "loaded_at").alias("order_date"), *first_seen
+    )
+    both = F.col("placed_at").isNotNull() & (F.col("delivered_at") >= F.col("placed_at"))
+    micros = F.when(both, F.timestamp_diff("MICROSECOND", F.col("placed_at"), F.col("delivered_at")))
+    agg = per_order.groupBy(F.col("order_date").alias("report_date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.count(f"{s}_at").alias(s) for s in ORDER_STATUSES],
+        F.sum(micros).cast("decimal(38,0)").alias("_micros"),
+        F.count(micros).alias("_n"),
+    )
+    hours = F.try_divide(F.col("_micros"), (F.col("_n") * F.lit(3_600_000_000)).cast("decimal(38,0)"))
+    return agg.select(
+        "report_date",
+        "orders",
+        *ORDER_STATUSES,
+        F.round(hours, 2).try_cast("decimal(10,2)").alias("avg_hours_to_delivery"),
+    )

@@ -176,6 +176,11 @@ def order_current_details_job(spark, data_dir):
     )
 
 
+def order_fulfilment_lag_job(spark, data_dir):
+    """Per order date: orders reaching each status and mean hours from placed to delivered."""
+    return marts.fulfilment_lag(vault.sat_order_details(_orders(spark, data_dir)))
+
+
 def orphan_order_links_job(spark, data_dir):
     """Order-customer links whose customer key was never registered in the customer hub."""
     stg = _orders_once(spark, data_dir)

@@ -731,3 +731,20 @@ ORACLES.update({
     "stream_inventory_snapshot": INVENTORY_SNAPSHOT,
     "write_json_batches": WRITE_JSON_BATCHES,
 })
+
+ORDER_FULFILMENT_LAG = _with(stg=STG_ORDERS, sat="SELECT * FROM (" + _SAT.format(key="hash_order_id", hd="order_hashdiff") + ")", per_order="""
+SELECT hash_order_id, arg_min(order_date, loaded_at) AS order_date,
+       min(loaded_at) FILTER (WHERE order_status = 'placed') AS placed_at,
+       min(loaded_at) FILTER (WHERE order_status = 'shipped') AS shipped_at,
+       min(loaded_at) FILTER (WHERE order_status = 'delivered') AS delivered_at,
+       min(loaded_at) FILTER (WHERE order_status = 'cancelled') AS cancelled_at
+FROM sat GROUP BY hash_order_id""") + """
+SELECT order_date AS report_date, count(*) AS orders, count(placed_at) AS placed, count(shipped_at) AS shipped,
+       count(delivered_at) AS delivered, count(cancelled_at) AS cancelled,
+       CASE WHEN count(*) FILTER (WHERE delivered_at >= placed_at) = 0 THEN NULL ELSE
+         CAST(round(CAST(sum(date_diff('microsecond', placed_at, delivered_at)) FILTER (WHERE delivered_at >= placed_at) AS DECIMAL(38,0))
+              / (count(*) FILTER (WHERE delivered_at >= placed_at) * 3600000000), 2) AS DECIMAL(10,2)) END AS avg_hours_to_delivery
+FROM per_order GROUP BY 1
+"""
+
+ORACLES["order_fulfilment_lag"] = ORDER_FULFILMENT_LAG
