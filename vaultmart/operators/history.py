@@ -222,3 +222,32 @@ def dim_customer(hub: DataFrame, sat: DataFrame) -> DataFrame:
         F.coalesce(F.col("_next"), F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
         F.col("_next").isNull().alias("is_current"),
     )
+
+
+def customer_email_changes(sat_customer_details: DataFrame) -> DataFrame:
+    """Per customer load: new customers, and versions whose email changed, reverted or stayed.
+
+    A version's email is compared null-safely with the key's previous
+    version; a changed email is a reversion when some earlier version of the
+    key had it.  Versions that keep the email changed the name only.  The
+    window runs over one row per key and load (satellite versions), and the
+    set of earlier emails is bounded by the key's number of versions.
+    """
+    w = Window.partitionBy("hash_customer_id").orderBy("loaded_at")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    versions = sat_customer_details.select(
+        "loaded_at",
+        "email",
+        F.row_number().over(w).alias("_n"),
+        F.lag("email").over(w).alias("_prev"),
+        F.collect_set("email").over(earlier).alias("_seen"),
+    )
+    later = F.col("_n") > 1
+    changed = later & ~F.col("email").eqNullSafe(F.col("_prev"))
+    reverted = changed & F.col("email").isNotNull() & F.array_contains(F.col("_seen"), F.col("email"))
+    return versions.groupBy("loaded_at").agg(
+        F.count_if(F.col("_n") == 1).alias("new_customers"),
+        F.count_if(changed).alias("email_changed"),
+        F.count_if(reverted).alias("email_reverted"),
+        F.count_if(later & ~changed).alias("email_kept"),
+    )

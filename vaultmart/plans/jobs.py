@@ -258,6 +258,11 @@ def _dim(spark, data_dir):
     return history.dim_customer(vault.hub_customer(stg), vault.sat_customer_details(stg))
 
 
+def customer_email_changes_job(spark, data_dir):
+    """Per customer load: new customers and versions whose email changed, reverted or stayed."""
+    return history.customer_email_changes(vault.sat_customer_details(_customers(spark, data_dir)))
+
+
 def current_customers_job(spark, data_dir):
     """Each customer's current dimension row."""
     return _dim(spark, data_dir).where(F.col("is_current")).select(

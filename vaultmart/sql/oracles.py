@@ -748,3 +748,18 @@ FROM per_order GROUP BY 1
 """
 
 ORACLES["order_fulfilment_lag"] = ORDER_FULFILMENT_LAG
+
+CUSTOMER_EMAIL_CHANGES = _with(stg=STG_CUSTOMERS, sat="SELECT * FROM (" + _SAT.format(key="hash_customer_id", hd="customer_hashdiff") + ")", v="""
+SELECT s.loaded_at, s.email,
+       (SELECT count(*) FROM sat e WHERE e.hash_customer_id = s.hash_customer_id AND e.loaded_at < s.loaded_at) AS before_n,
+       lag(s.email) OVER (PARTITION BY s.hash_customer_id ORDER BY s.loaded_at) AS prev_email,
+       EXISTS (SELECT 1 FROM sat e WHERE e.hash_customer_id = s.hash_customer_id AND e.loaded_at < s.loaded_at AND e.email = s.email) AS seen
+FROM sat s""") + """
+SELECT loaded_at, count(*) FILTER (WHERE before_n = 0) AS new_customers,
+       count(*) FILTER (WHERE before_n > 0 AND email IS DISTINCT FROM prev_email) AS email_changed,
+       count(*) FILTER (WHERE before_n > 0 AND email IS DISTINCT FROM prev_email AND seen) AS email_reverted,
+       count(*) FILTER (WHERE before_n > 0 AND email IS NOT DISTINCT FROM prev_email) AS email_kept
+FROM v GROUP BY loaded_at
+"""
+
+ORACLES["customer_email_changes"] = CUSTOMER_EMAIL_CHANGES
