@@ -251,3 +251,27 @@ def customer_email_changes(sat_customer_details: DataFrame) -> DataFrame:
         F.count_if(reverted).alias("email_reverted"),
         F.count_if(later & ~changed).alias("email_kept"),
     )
+
+
+def stock_movements(history: DataFrame) -> DataFrame:
+    """Per snapshot run: products restocked or sold down, units added and removed, cost changes.
+
+    Each version after a product's first is compared with the version it
+    replaced; a null stock or cost on either side counts as no movement of
+    that measure.  The window runs over a product's versions only.
+    """
+    w = Window.partitionBy("product_id").orderBy("valid_from")
+    moves = history.select(
+        F.col("valid_from").alias("run_ts"),
+        (F.col("stock_quantity") - F.lag("stock_quantity").over(w)).alias("_d"),
+        F.lag("unit_cost").over(w).alias("_pc"),
+        F.col("unit_cost"),
+        F.row_number().over(w).alias("_n"),
+    ).where(F.col("_n") > 1)
+    return moves.groupBy("run_ts").agg(
+        F.count_if(F.col("_d") > 0).alias("restocked"),
+        F.count_if(F.col("_d") < 0).alias("sold_down"),
+        F.coalesce(F.sum(F.when(F.col("_d") > 0, F.col("_d"))), F.lit(0)).cast("bigint").alias("units_added"),
+        F.coalesce(F.sum(F.when(F.col("_d") < 0, -F.col("_d"))), F.lit(0)).cast("bigint").alias("units_removed"),
+        F.count_if(F.col("unit_cost") != F.col("_pc")).alias("cost_changes"),
+    )

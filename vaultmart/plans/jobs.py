@@ -278,6 +278,11 @@ def current_inventory_job(spark, data_dir):
     )
 
 
+def product_stock_movements_job(spark, data_dir):
+    """Per snapshot run: restocks, sell-downs, units added and removed, and cost changes."""
+    return history.stock_movements(history.inventory_snapshot(_inventory(spark, data_dir)))
+
+
 def snapshot_run_report_job(spark, data_dir):
     """Per snapshot run: new products, changed products and versions left open."""
     stg = _inventory(spark, data_dir)

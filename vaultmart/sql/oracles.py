@@ -763,3 +763,16 @@ FROM v GROUP BY loaded_at
 """
 
 ORACLES["customer_email_changes"] = CUSTOMER_EMAIL_CHANGES
+
+PRODUCT_STOCK_MOVEMENTS = _SNAP + """, m AS (
+SELECT valid_from AS run_ts, stock_quantity - lag(stock_quantity) OVER w AS d, lag(unit_cost) OVER w AS pc, unit_cost,
+       row_number() OVER w AS n
+FROM snap WINDOW w AS (PARTITION BY product_id ORDER BY valid_from))
+SELECT run_ts, count(*) FILTER (WHERE d > 0) AS restocked, count(*) FILTER (WHERE d < 0) AS sold_down,
+       CAST(coalesce(sum(d) FILTER (WHERE d > 0), 0) AS BIGINT) AS units_added,
+       CAST(coalesce(-sum(d) FILTER (WHERE d < 0), 0) AS BIGINT) AS units_removed,
+       count(*) FILTER (WHERE unit_cost <> pc) AS cost_changes
+FROM m WHERE n > 1 GROUP BY run_ts
+"""
+
+ORACLES["product_stock_movements"] = PRODUCT_STOCK_MOVEMENTS
