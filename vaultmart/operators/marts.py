@@ -237,3 +237,36 @@ def fulfilment_lag(sat_order_details: DataFrame) -> DataFrame:
         *ORDER_STATUSES,
         F.round(hours, 2).try_cast("decimal(10,2)").alias("avg_hours_to_delivery"),
     )
+
+
+def customer_cohorts(stg_orders: DataFrame) -> DataFrame:
+    """Customers by month of their earliest order, and how many ordered again in each later month.
+
+    ``months_since`` 0 is the cohort month itself (every cohort customer).
+    Rows without an order time are left out; a null customer_id is one
+    customer, as elsewhere.  Both steps are aggregations with map-side
+    partial results, and the join is on at most one row per customer and
+    month, so a customer with a huge history is no hot spot.
+    """
+    month = F.trunc(F.col("order_timestamp"), "month")
+    active = (
+        stg_orders.where(F.col("order_timestamp").isNotNull())
+        .groupBy("customer_id", month.alias("month"))
+        .agg(F.lit(1).alias("_x"))
+        .select("customer_id", "month")
+    )
+    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    joined = active.join(cohort, active["customer_id"].eqNullSafe(cohort["customer_id"])).select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    )
+    counts = joined.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_size",
+        F.round(F.try_divide(F.col("customers").cast("decimal(20,0)"), F.col("cohort_size").cast("decimal(20,0)")), 4)
+        .try_cast("decimal(10,4)")
+        .alias("share"),
+    )

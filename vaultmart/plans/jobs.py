@@ -350,6 +350,11 @@ def mart_inventory_turnover_job(spark, data_dir):
     return _write(marts.inventory_turnover(history.open_versions(snap)), "mart_inventory_turnover")
 
 
+def repeat_customer_cohorts_job(spark, data_dir):
+    """Customers by month of first order and the share ordering in each later month."""
+    return marts.customer_cohorts(_orders(spark, data_dir))
+
+
 def customer_order_sequence_job(spark, data_dir):
     """Every staged order row numbered within its customer's whole history."""
     seq = marts.with_previous_order(_orders(spark, data_dir))

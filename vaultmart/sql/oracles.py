@@ -776,3 +776,15 @@ FROM m WHERE n > 1 GROUP BY run_ts
 """
 
 ORACLES["product_stock_movements"] = PRODUCT_STOCK_MOVEMENTS
+
+REPEAT_CUSTOMER_COHORTS = _with(stg=STG_ORDERS, active="""
+SELECT DISTINCT customer_id, CAST(date_trunc('month', order_timestamp) AS DATE) AS month FROM stg WHERE order_timestamp IS NOT NULL""",
+cohort="SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id",
+counts="""SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since, count(*) AS customers
+FROM active a JOIN cohort c ON a.customer_id IS NOT DISTINCT FROM c.customer_id GROUP BY 1, 2""") + """
+SELECT c.cohort_month, c.months_since, c.customers, s.customers AS cohort_size,
+       CAST(round(CAST(c.customers AS DECIMAL(20,0)) / s.customers, 4) AS DECIMAL(10,4)) AS share
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+"""
+
+ORACLES["repeat_customer_cohorts"] = REPEAT_CUSTOMER_COHORTS
