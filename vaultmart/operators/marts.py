@@ -270,3 +270,17 @@ def customer_cohorts(stg_orders: DataFrame) -> DataFrame:
         .try_cast("decimal(10,4)")
         .alias("share"),
     )
+
+
+def payment_method_mix(stg_orders: DataFrame) -> DataFrame:
+    """Per order date and payment method (missing is its own group): distinct orders, revenue, share."""
+    by_method = stg_orders.groupBy(F.col("order_date").alias("report_date"), "payment_method").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("order_amount").cast(SUM_MONEY).alias("revenue"),
+    )
+    totals = by_method.groupBy(F.col("report_date").alias("_d")).agg(F.sum("revenue").alias("_total"))
+    joined = by_method.join(totals, by_method["report_date"].eqNullSafe(totals["_d"]))
+    return joined.select(
+        "report_date", "payment_method", "orders", "revenue",
+        safe_ratio(F.col("revenue"), F.col("_total"), 4).alias("revenue_share"),
+    )

@@ -350,6 +350,11 @@ def mart_inventory_turnover_job(spark, data_dir):
     return _write(marts.inventory_turnover(history.open_versions(snap)), "mart_inventory_turnover")
 
 
+def payment_method_mix_job(spark, data_dir):
+    """Daily orders, revenue and revenue share by payment method."""
+    return marts.payment_method_mix(_orders(spark, data_dir))
+
+
 def repeat_customer_cohorts_job(spark, data_dir):
     """Customers by month of first order and the share ordering in each later month."""
     return marts.customer_cohorts(_orders(spark, data_dir))

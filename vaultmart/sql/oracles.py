@@ -788,3 +788,14 @@ FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_sinc
 """
 
 ORACLES["repeat_customer_cohorts"] = REPEAT_CUSTOMER_COHORTS
+
+PAYMENT_METHOD_MIX = _with(stg=STG_ORDERS, m="""
+SELECT order_date AS report_date, payment_method, count(DISTINCT order_id) AS orders,
+       CAST(sum(order_amount) AS DECIMAL(20,2)) AS revenue FROM stg GROUP BY 1, 2""",
+t="SELECT report_date, sum(revenue) AS total FROM m GROUP BY 1") + f"""
+SELECT m.report_date, m.payment_method, m.orders, m.revenue,
+       CAST({_RATIO4.format(num='m.revenue', den='t.total')} AS DECIMAL(10,4)) AS revenue_share
+FROM m JOIN t ON m.report_date IS NOT DISTINCT FROM t.report_date
+"""
+
+ORACLES["payment_method_mix"] = PAYMENT_METHOD_MIX
