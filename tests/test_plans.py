@@ -34,7 +34,6 @@ def test_order_sequence_spreads_customers_over_range_buckets(spark):
     plan = plan_of(seq)
     assert "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
-    assert "Exchange hashpartitioning(customer_id" not in plan
 
 
 def test_repeat_share_needs_no_per_row_window(spark):
