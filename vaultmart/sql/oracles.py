@@ -276,7 +276,7 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 2
 LOOKBACK_WINDOW_ROWS = _with(stg=STG_ORDERS, m="""
 SELECT max(order_timestamp) - INTERVAL 48 HOURS AS cutoff FROM stg WHERE loaded_at < TIMESTAMP '2026-05-01 00:00:00'""") + """
 SELECT order_id, customer_id, order_timestamp, order_amount, order_status, loaded_at, source_file_name
-FROM stg, m WHERE order_timestamp >= m.cutoff
+FROM stg WHERE order_timestamp >= (SELECT cutoff FROM m)
 """
 
 LOOKBACK_MISSED_ORDERS = _with(stg=STG_ORDERS, loads="""
@@ -292,7 +292,7 @@ def _two_run_revenue(cutoff_expr: str) -> str:
         stg=STG_ORDERS,
         run1=_DAILY_REVENUE_OF.format(src="(SELECT * FROM stg WHERE loaded_at < TIMESTAMP '2026-05-01 00:00:00')"),
         c=f"SELECT {cutoff_expr} AS cutoff FROM (SELECT max(last_order_processed_at) AS m FROM run1)",
-        run2=_DAILY_REVENUE_OF.format(src="(SELECT * FROM stg, c WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff)"),
+        run2=_DAILY_REVENUE_OF.format(src="(SELECT * FROM stg WHERE (SELECT cutoff FROM c) IS NULL OR order_timestamp >= (SELECT cutoff FROM c))"),
     ) + """
 SELECT * FROM run2
 UNION ALL SELECT * FROM run1
@@ -371,8 +371,8 @@ REFRESH_REVENUE_REALIZATION = _with(
     run1=f"SELECT report_date, CAST({_RATIO4.format(num='d', den='t')} AS DECIMAL(10,4)) AS revenue_realization_rate, last_processed_at FROM agg1",
     c="SELECT max(last_processed_at) - INTERVAL 48 HOURS AS cutoff FROM run1",
     agg2="""SELECT order_date AS report_date, sum(CASE WHEN order_status = 'delivered' THEN order_amount ELSE 0 END) AS d,
-            sum(order_amount) AS t, max(order_timestamp) AS last_processed_at FROM stg, c
-            WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff GROUP BY order_date""",
+            sum(order_amount) AS t, max(order_timestamp) AS last_processed_at FROM stg
+            WHERE (SELECT cutoff FROM c) IS NULL OR order_timestamp >= (SELECT cutoff FROM c) GROUP BY order_date""",
     run2=f"SELECT report_date, CAST({_RATIO4.format(num='d', den='t')} AS DECIMAL(10,4)) AS revenue_realization_rate, last_processed_at FROM agg2",
 ) + """
 SELECT * FROM run2
@@ -587,7 +587,7 @@ REFRESH_REPEAT_PURCHASE_SHARE = _with(
     run1=_repeat_share_of("s1"),
     c="SELECT max(last_processed_at) - INTERVAL 48 HOURS AS cutoff FROM run1",
     s=_SEQ,
-    run2=_repeat_share_of("(SELECT s.* FROM s, c WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff)"),
+    run2=_repeat_share_of("(SELECT * FROM s WHERE (SELECT cutoff FROM c) IS NULL OR order_timestamp >= (SELECT cutoff FROM c))"),
 ) + _UPSERT
 
 
@@ -601,7 +601,7 @@ REFRESH_REPURCHASE_CYCLE = _with(
     run1=_cycle_of("s1"),
     c="SELECT max(last_processed_at) - INTERVAL 48 HOURS AS cutoff FROM run1",
     s=_SEQ,
-    run2=_cycle_of("(SELECT s.* FROM s, c WHERE c.cutoff IS NULL OR order_timestamp >= c.cutoff)"),
+    run2=_cycle_of("(SELECT * FROM s WHERE (SELECT cutoff FROM c) IS NULL OR order_timestamp >= (SELECT cutoff FROM c))"),
 ) + _UPSERT
 
 
@@ -613,7 +613,7 @@ def _turnover_of(src: str) -> str:
 
 _TURNOVER_RUNS = _SNAP + f""", run1 AS ({_turnover_of(f"(SELECT * FROM snap WHERE valid_from < {_T1} AND (valid_to IS NULL OR valid_to >= {_T1}))")}),
 c AS (SELECT max(last_inventory_update) - INTERVAL 48 HOURS AS cutoff FROM run1),
-run2 AS ({_turnover_of("(SELECT snap.* FROM snap, c WHERE valid_to IS NULL AND (c.cutoff IS NULL OR product_updated_at >= c.cutoff))")}),
+run2 AS ({_turnover_of("(SELECT * FROM snap WHERE valid_to IS NULL AND ((SELECT cutoff FROM c) IS NULL OR product_updated_at >= (SELECT cutoff FROM c)))")}),
 refreshed AS ({_UPSERT}),
 full_build AS ({_turnover_of("(SELECT * FROM snap WHERE valid_to IS NULL)")})
 """
