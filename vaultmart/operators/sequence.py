@@ -46,7 +46,7 @@ def ordered_sequence(
     previous_prefix: str = "previous_",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``seq_col`` (1, 2, ... within each group) and the previous row's ``previous_cols``.
+    """Add ``seq_col`` (1, 2, ... within each group, bigint) and the previous row's ``previous_cols``.
 
     Rows are ordered by ``order_cols``, each ascending with nulls last; null
     group values form a group of their own.  Rows equal in all order columns
@@ -101,7 +101,8 @@ def ordered_sequence(
     joined = local.join(F.broadcast(fix), cond, "left")
     first_local = F.col("_seq_local") == 1
     out_cols = [F.col(c) for c in df.columns]
-    out_cols.append((F.col("_seq_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias(seq_col))
+    # A bigint: a single group may hold more rows than an int can count.
+    out_cols.append((F.col("_seq_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint").alias(seq_col))
     for c in prev:
         out_cols.append(
             F.when(first_local, F.col("_carry").getField(c))

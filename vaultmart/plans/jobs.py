@@ -365,7 +365,7 @@ def customer_order_sequence_job(spark, data_dir):
     seq = marts.with_previous_order(_orders(spark, data_dir))
     return seq.select(
         "customer_id", "order_id", "order_timestamp", "loaded_at", "source_file_name",
-        "order_amount", "customer_order_seq",
+        "order_amount", F.col("customer_order_seq").cast("int").alias("customer_order_seq"),
     )
 
 
