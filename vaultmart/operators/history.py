@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions import hex_key
+from vaultmart.operators.staging import project_rename
 
 SNAPSHOT_COLUMNS = [
     "hash_product_id", "product_id", "product_name", "stock_quantity", "unit_cost",
@@ -40,16 +41,23 @@ def snapshot_source(stg_inventory: DataFrame) -> DataFrame:
     then stock, cost and name wins (nulls lowest).  Rows without a product_id
     are left out.
     """
-    staged = stg_inventory.where(F.col("product_id").isNotNull()).select(
+    renamed = project_rename(
+        stg_inventory.where(F.col("product_id").isNotNull()),
+        {
+            "product_id": "product_id",
+            "loaded_at": "loaded_at",
+            "updated_at": "product_updated_at",
+            "stock": "stock_quantity",
+            "unit_cost": "unit_cost",
+            "product_name": "product_name",
+            "hash_product_id": "hash_product_id",
+        },
+    )
+    # Struct order decides the winner: update time, then stock, cost and name (nulls lowest).
+    staged = renamed.select(
         "product_id",
         "loaded_at",
-        F.struct(
-            F.col("updated_at").alias("product_updated_at"),
-            F.col("stock").alias("stock_quantity"),
-            F.col("unit_cost").alias("unit_cost"),
-            F.col("product_name").alias("product_name"),
-            F.col("hash_product_id").alias("hash_product_id"),
-        ).alias("r"),
+        F.struct("product_updated_at", "stock_quantity", "unit_cost", "product_name", "hash_product_id").alias("r"),
     )
     return staged.groupBy("product_id", "loaded_at").agg(F.max("r").alias("r")).select(
         "product_id", "loaded_at", "r.*"

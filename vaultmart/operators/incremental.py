@@ -41,6 +41,28 @@ def high_water_mark(existing: DataFrame, column: str) -> DataFrame:
     return existing.agg(F.max(column).alias("mark"))
 
 
+def lookback_filter(
+    rows: DataFrame,
+    event_col: str,
+    existing: DataFrame | None,
+    mark_col: str,
+    hours: int = LOOKBACK_HOURS,
+    align: str = "none",
+) -> tuple[DataFrame, bool]:
+    """Rows at or after ``max(existing.mark_col) - hours`` (inclusive), and whether a cutoff applied.
+
+    With no stored table or a null mark every row is kept (a full build).
+    The stored mark is fetched once and used as a literal, so the filter can
+    reach a stored event-time column's statistics.
+    """
+    if existing is None:
+        return rows, False
+    mark = existing.agg(F.max(mark_col)).first()[0]
+    if mark is None:
+        return rows, False
+    return rows.where(F.col(event_col) >= cutoff_from_mark(F.lit(mark), hours, align)), True
+
+
 def upsert_by_key(existing: DataFrame, delta: DataFrame, key: str = "report_date") -> DataFrame:
     """Replace stored rows whose key the delta produced, insert the others, delete none (null keys match)."""
     keys = delta.select(F.col(key).alias("_k")).distinct()
@@ -69,17 +91,13 @@ def refresh(
     ``filtered_build(cutoff)`` instead, which filters after that context is
     attached.
     """
-    if existing is None:
-        return build(rows)
-    mark = existing.agg(F.max(mark_col)).first()[0]
+    if filtered_build is None:
+        kept, applied = lookback_filter(rows, event_col, existing, mark_col, hours, align)
+        return upsert_by_key(existing, build(kept)) if applied else build(rows)
+    mark = None if existing is None else existing.agg(F.max(mark_col)).first()[0]
     if mark is None:
         return build(rows)
-    cutoff = cutoff_from_mark(F.lit(mark), hours, align)
-    if filtered_build is not None:
-        delta = filtered_build(cutoff)
-    else:
-        delta = build(rows.where(F.col(event_col) >= cutoff))
-    return upsert_by_key(existing, delta)
+    return upsert_by_key(existing, filtered_build(cutoff_from_mark(F.lit(mark), hours, align)))
 
 
 def load_runs(

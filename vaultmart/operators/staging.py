@@ -111,3 +111,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a staging result under a name without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Pick columns and rename them: ``{"stock": "stock_quantity", "product_id": "product_id"}``."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
