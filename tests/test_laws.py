@@ -227,3 +227,21 @@ def test_approx_products_within_five_percent(spark):
     approx = {r["report_date"]: r["approx_products"] for r in jobs.approx_unique_products_by_day_job(spark, d).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_vault_batches_resume_after_a_stop(spark):
+    from vaultmart.plans import vault_batches
+    from vaultmart.sources.raw_tables import read_raw as rr
+
+    d = f"{data_root()}/sf0.001"
+    raw = {ds: rr(spark, d, ds) for ds in ("customers", "orders", "inventory")}
+    root = tables.new_work_dir(spark, "resume")
+    loads = sorted(r[0] for r in raw["orders"].select("load_ts").union(raw["customers"].select("load_ts")).distinct().collect())
+    # A first run that stopped halfway: only the early loads are present.
+    half = F.lit(loads[len(loads) // 2]).cast("timestamp_ntz")
+    early = {ds: df.where(F.col("load_ts") < half) for ds, df in raw.items()}
+    vault_batches.load_vault_in_batches(spark, early, root)
+    resumed = {r["table_name"]: r["row_count"] for r in vault_batches.load_vault_in_batches(spark, raw, root).collect()}
+    assert resumed == full_vault_sizes(spark, d)
+    again = {r["table_name"]: r["row_count"] for r in vault_batches.load_vault_in_batches(spark, raw, root).collect()}
+    assert again == resumed

@@ -2,9 +2,9 @@
 
 A batch is one load time.  Batches are applied in ascending order; each
 appends only new hub keys, new link pairs and changed satellite versions
-compared with what is stored.  A ledger of applied load times is appended
-after each batch, so a stopped run resumes at the first batch not in the
-ledger, and re-applying a batch appends nothing anyway.
+compared with what is stored.  After each batch a marker file named by its
+load time is written to the ledger folder, so a stopped run resumes at the
+first batch without a marker, and re-applying a batch appends nothing anyway.
 """
 
 from __future__ import annotations
@@ -81,15 +81,15 @@ def load_vault_in_batches(spark: SparkSession, raw: dict[str, DataFrame], root:
     # instead of parsing the raw JSON again.
     stg_c = tables.replace_table(staging.stg_customers(raw["customers"]), f"{root}/_staged/customers")
     stg_o = tables.replace_table(staging.stg_orders(raw["orders"]), f"{root}/_staged/orders")
+    # The ledger holds one marker file per applied load, named by its load time.
     ledger_path = f"{root}/_ledger"
-    done = set()
-    if tables.path_exists(spark, ledger_path):
-        done = {r[0] for r in spark.read.parquet(ledger_path).collect()}
+    done = set(tables.list_names(spark, ledger_path))
     # Rows per load time of each feed: one entry per landed file batch, short lists.
     customer_loads = {r[0]: r[1] for r in stg_c.groupBy("loaded_at").count().collect()}
     order_loads = {r[0]: r[1] for r in stg_o.groupBy("loaded_at").count().collect()}
     for load in sorted(set(customer_loads) | set(order_loads)):
-        if load in done:
+        marker = load.strftime("%Y%m%dT%H%M%S%f")
+        if marker in done:
             continue
         at = F.lit(load).cast("timestamp_ntz")
         apply_batch(
@@ -99,5 +99,5 @@ def load_vault_in_batches(spark: SparkSession, raw: dict[str, DataFrame], root:
             root,
             (customer_loads.get(load), order_loads.get(load)),
         )
-        spark.createDataFrame([(load,)], "loaded_at timestamp_ntz").write.mode("append").parquet(ledger_path)
+        tables.touch(spark, f"{ledger_path}/{marker}")
     return table_sizes(spark, root)

@@ -63,6 +63,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (durable once this returns)."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath.getParent())
+    fs.create(hpath, True).close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Full rebuild: overwrite the table and return a reader of what was written."""
     df.write.mode("overwrite").parquet(path)
