@@ -74,10 +74,13 @@ def not_null_failures(models: Mapping[str, DataFrame], rules: DataFrame) -> Data
     for model, rs in sorted(by_model.items()):
         df = models[model]
         counts = df.agg(
-            *[F.count_if(F.col(r["column_name"]).isNull()).alias(f"c{i}") for i, r in enumerate(rs)]
+            *[F.count_if(df[r["column_name"]].isNull()).alias(f"c{i}") for i, r in enumerate(rs)]
         )
+        def text(v: str) -> str:
+            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
         stack = ", ".join(
-            f"'{r['rule_name']}', '{model}', '{r['column_name']}', c{i}" for i, r in enumerate(rs)
+            f"{text(r['rule_name'])}, {text(model)}, {text(r['column_name'])}, c{i}" for i, r in enumerate(rs)
         )
         parts.append(
             counts.selectExpr(
