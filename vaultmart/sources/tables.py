@@ -78,6 +78,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
 
 
+def name_parts(spark: SparkSession, folder: str, ending: str) -> None:
+    """Rename the files a write has left in ``folder`` to 00000<ending>, 00001<ending>, ... by task number."""
+    fs, hpath = _fs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in list_names(spark, folder):
+        if name.startswith("part-"):
+            fs.rename(path(hpath, name), path(hpath, f"{name.split('-')[1]}{ending}"))
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Full rebuild: overwrite the table and return a reader of what was written."""
     df.write.mode("overwrite").parquet(path)
