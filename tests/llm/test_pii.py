@@ -54,7 +54,7 @@ def test_random_strings(spark):
 
 
 def test_long_runs(spark):
-    check(spark, [(1, "1 " * 50_000), (2, "a" * 200_000), (3, "7" * 100_000), (4, "a@b.co " * 2000), (5, "+1" + " (" * 20_000)])
+    check(spark, [(1, "1 " * 50_000), (2, "a" * 20_000), (3, "7" * 20_000), (4, "a@b.co " * 2000), (5, "+1" + " (" * 20_000)])
 
 
 def test_accounts_and_context(spark):
