@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.sources.tables import new_work_dir
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Slices that the occurrences of one line are spread over.
@@ -42,9 +44,12 @@ def shared_lines(docs: DataFrame, key: str, text: str, least_length: int, least_
     )
     # Trimming and lower-casing by character never lengthen a line, so short ones need no key.
     keyed = lines.where(F.char_length("line") >= least_length).withColumn("line", line_key(F.col("line")))
-    hashed = keyed.where(F.char_length("line") >= least_length).select(
+    # Stored, since the ranges, the shared lines and their places are all found from the hashes.
+    stored = new_work_dir(docs.sparkSession, "line-hashes")
+    keyed.where(F.char_length("line") >= least_length).select(
         F.xxhash64("line").alias("low"), F.xxhash64(F.lit("line"), "line").alias("high"), "document", "row", "position"
-    )
+    ).write.parquet(stored)
+    hashed = docs.sparkSession.read.parquet(stored)
     slices = hashed.select("low", "high", "document", "position", F.pmod(F.xxhash64("document"), F.lit(SLICES)).alias("slice"))
     line, spread = ["low", "high"], ["low", "high", "slice"]
     order = Window.partitionBy(*spread).orderBy(F.col("document").desc_nulls_last(), "position")
