@@ -28,6 +28,8 @@ CACHED_WORDS = 400_000
 #: Keeps the probability of a word near one whatever its length; letters are about this rare.
 SCALE = 16.0
 FLOOR = 1e-7
+#: Words whose segmentations are held at once while fitting.
+FIT_WORDS = 20_000
 
 
 def letter_pieces(vocabulary_file: str) -> list[str]:
@@ -127,10 +129,12 @@ def fit(
     text teach nothing.  Without any labelled text the model has no languages.
     """
     by = F.xxhash64(sample_by if sample_by is not None else F.col(text))
-    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("by", "text"))
-    sample = rows.select(F.col(label).alias("label"), F.col(text).alias("text"), by.alias("by"))
-    sample = sample.withColumn("rank", rank).where(F.col("rank") <= sample_documents)
+    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), by.alias("by")).dropna()
+    # The sample is chosen by hash alone; texts are fetched for its few rows only, one for each hash.
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("by"))
+    chosen = rows.select("label", "by").withColumn("rank", rank).where(F.col("rank") <= sample_documents)
+    sample = rows.join(F.broadcast(chosen.select("label", "by").distinct()), ["label", "by"])
+    sample = sample.groupBy("label", "by").agg(F.min("text").alias("text"))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,64})"), F.lit(1))).alias("word")
     counted = sample.select("label", words).groupBy("label", "word").count().collect()
 
@@ -145,8 +149,11 @@ def fit(
         counts[index[r["word"]], at[r["label"]]] += r["count"]
     start = 1.0 / SCALE ** np.array([len(p) for p in pieces])
     probabilities = np.repeat(start[:, None], len(languages), axis=1)
+    known = list(index)
     for _ in range(rounds if index else 0):
-        used = WordScorer(pieces, probabilities).expected_counts(list(index), counts) + 0.01
+        scorer, used = WordScorer(pieces, probabilities), 0.01
+        for a in range(0, len(known), FIT_WORDS):
+            used = used + scorer.expected_counts(known[a : a + FIT_WORDS], counts[a : a + FIT_WORDS])
         probabilities = np.maximum(used / used.sum(0), FLOOR)
     return LanguageModel(languages, pieces, probabilities)
 

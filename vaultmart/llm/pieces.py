@@ -32,8 +32,8 @@ UNITS = (
     r"(?s:.+)",
 )
 NEVER = float("-inf")
-#: Distinct units whose ids a task remembers.
-CACHED_UNITS = 300_000
+#: Distinct units, and distinct words with the signs around them, whose ids a task remembers.
+CACHED_UNITS = 400_000
 
 
 class PieceTokenizer:
@@ -60,12 +60,18 @@ class PieceTokenizer:
             self.surface[i] = bytes([value])
         self.automaton = ahocorasick.Automaton()
         for t, i in self.ids.items():
-            self.automaton.add_word(t, (len(t), i))
+            self.automaton.add_word(t, i)
         self.automaton.make_automaton()
         self.texts = texts
+        self.characters = {t for t in self.ids if len(t) == 1}
+        self.lengths = list(map(len, texts))
+        # The longest other piece that each piece begins with, or -1.
+        self.shorter = [next((self.ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), -1) for t in texts]
         self.unit = next(u for u in map(re.compile, UNITS) if all(u.fullmatch(t) for t in self.ids))
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.by_word = self.unit.pattern != UNITS[-1]
+        self.units: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.apart: dict[int, bool] = {}  # by both pieces, the left in the upper bits
         self.history: dict[int, tuple[bool, list[float], list[str], list[str]]] = {}
 
     def remerge(self, piece: int) -> tuple[bool, list[float], list[str], list[str]]:
@@ -94,59 +100,56 @@ class PieceTokenizer:
         """Whether two neighbouring pieces stay as they are when their joined text is merged anew.
 
         Replays the merges of both in the order of the joined text, until one
-        across the border comes first or none is left.
+        across the border comes first or none is left.  At a text's start
+        (``left`` is -1) merging only has to build the piece itself.
         """
-        pair = (left, right)
-        apart = self.apart.get(pair)
-        if apart is None:
-            if len(self.apart) >= CACHED_UNITS:
-                self.apart.clear()
-            (whole, a, _, ends), (too, b, starts, _) = self.remerge(left), self.remerge(right)
-            i = j = 0
-            apart = False
-            while whole and too:
-                across = self.scores.get(ends[i] + starts[j], NEVER)
-                if a[i] >= across and a[i] >= b[j] and a[i] != NEVER:
-                    i += 1
-                elif across >= b[j]:
-                    apart = across == NEVER
-                    break
-                else:
-                    j += 1
-            self.apart[pair] = apart
-        return apart
+        whole, b, starts, _ = self.remerge(right)
+        if left < 0 or not whole:
+            return whole
+        whole, a, _, ends = self.remerge(left)
+        i = j = 0
+        while whole:
+            across = self.scores.get(ends[i] + starts[j], NEVER)
+            if a[i] >= across and a[i] >= b[j] and a[i] != NEVER:
+                i += 1
+            elif across >= b[j]:
+                return across == NEVER
+            else:
+                j += 1
+        return False
 
     def backtrack(self, text: str) -> list[int]:
         """Ids of a text whose every character is a piece."""
-        starts: list[list[tuple[int, int]]] = [[] for _ in text]
-        for end, (length, i) in self.automaton.iter(text):
-            starts[end + 1 - length].append((length, i))  # shortest first
-        whole = starts[0][-1]
-        if whole[0] == len(text) and self.remerge(whole[1])[0]:
-            return [whole[1]]
-        failed, at, found, tried = 0, 0, [], [len(starts[0])]
-        while at < len(text):
-            options, n = starts[at], tried[-1]
-            while n:
-                n -= 1
-                length, i = options[n]
-                if failed >> (at + length) & 1:
-                    continue
-                if not (self.compatible(found[-1], i) if found else self.remerge(i)[0]):
+        lengths, longest, apart = self.lengths, self.automaton.iter_long, self.apart
+        failed, at, found, before = 0, 0, [], -1
+        piece = next(longest(text))[1]
+        while True:
+            end = at + lengths[piece]
+            if not failed >> end & 1:
+                pair = before << 32 | piece
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self.compatible(before, piece)
+                if fits:
+                    found.append(piece)
+                    if end == len(text):
+                        return found
+                    at, before, piece = end, piece, next(longest(text, end))[1]
                     continue
-                tried[-1] = n
-                found.append(i)
-                at += length
-                tried.append(len(starts[at]) if at < len(text) else 0)
-                break
-            else:
+            piece = self.shorter[piece]
+            while piece < 0:  # nothing fits here: step back and shorten the piece before
                 failed |= 1 << at
-                tried.pop()
-                at -= len(self.texts[found.pop()])
-        return found
+                piece = found.pop()
+                at -= lengths[piece]
+                before = found[-1] if found else -1
+                piece = self.shorter[piece]
 
     def encode_unit(self, unit: str) -> tuple[int, ...]:
         """Ids of one unit; characters that are no piece become bytes, or the unknown id without byte pieces."""
+        if self.characters.issuperset(unit):
+            if len(self.apart) > CACHED_UNITS:
+                self.apart.clear()
+            return tuple(self.backtrack(unit))
         out: list[int] = []
         stretch: list[str] = []
         unknown = False
@@ -165,16 +168,31 @@ class PieceTokenizer:
                 unknown = True
         return tuple(out)
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text, without begin or end ids."""
-        known, out = self.known, []
-        for unit in self.unit.findall(self.library.normalize(text)):
+    def encode_units(self, text: str) -> tuple[int, ...]:
+        """Ids of a stretch of normalised text, unit by unit."""
+        known, out = self.units, []
+        for unit in self.unit.findall(text):
             ids = known.get(unit)
             if ids is None:
                 if len(known) >= CACHED_UNITS:
                     known.clear()
                 ids = known[unit] = self.encode_unit(unit)
             out += ids
+        return tuple(out)
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a whole text, without begin or end ids."""
+        text = self.library.normalize(text)
+        if not self.by_word or SPACE * 2 in text or not text.startswith(SPACE):
+            return list(self.encode_units(text))
+        known, out = self.words, []
+        for word in text[1:].split(SPACE):
+            ids = known.get(word)
+            if ids is None:
+                if len(known) >= CACHED_UNITS:
+                    known.clear()
+                ids = known[word] = self.encode_units(SPACE + word)
+            out += ids
         return out
 
     def decode(self, ids: list[int]) -> str:
