@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,13 +21,23 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(at, rows)
 
 
+def values(column: pa.Array) -> list:
+    """A column's values; arrays of numbers as numpy arrays."""
+    if not pa.types.is_list(column.type) or not pa.types.is_primitive(column.type.value_type):
+        return column.to_pylist()
+    numbers, sizes = column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().fill_null(0).to_numpy()
+    ends = np.cumsum(sizes)
+    return [numbers[end - size : end] for end, size in zip(ends, sizes)]
+
+
 def with_columns(
     df: DataFrame, inputs: Sequence[str], make: Callable[[], Callable], made: str, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """``df`` (or its columns in ``keep``) with those declared in ``made``, which replace any of the same name.
 
     ``made`` is a DDL string.  ``make`` runs once in each task and returns a function that takes one list
-    per input column and returns one list or array per made column.
+    per input column and returns one list or array per made column.  An array of
+    numbers comes as a numpy array, empty for null.
     """
     fields = StructType.fromDDL(made).fields
     names = {f.name for f in fields}
@@ -38,9 +49,9 @@ def with_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for part in slices(batches):
-            values = work(*[part.column(c).to_pylist() for c in inputs])
+            results = work(*[values(part.column(c)) for c in inputs])
             arrays = [part.column(c) for c in kept]
-            arrays += [pa.array(v, t) for v, t in zip(values, types, strict=True)]
+            arrays += [pa.array(v, t) for v, t in zip(results, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
     return df.select(*read).mapInArrow(run, schema)

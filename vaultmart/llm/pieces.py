@@ -33,7 +33,7 @@ UNITS = (
 )
 NEVER = float("-inf")
 #: Distinct units, and distinct words with the signs around them, whose ids a task remembers.
-CACHED_UNITS = 400_000
+CACHED_UNITS, CACHED_WORDS = 400_000, 800_000
 
 
 class PieceTokenizer:
@@ -189,7 +189,7 @@ class PieceTokenizer:
         for word in text[1:].split(SPACE):
             ids = known.get(word)
             if ids is None:
-                if len(known) >= CACHED_UNITS:
+                if len(known) >= CACHED_WORDS:
                     known.clear()
                 ids = known[word] = self.encode_units(SPACE + word)
             out += ids
@@ -207,14 +207,25 @@ def tokenizer(path: str) -> PieceTokenizer:
     return PieceTokenizer(path)
 
 
-def encode_texts(df: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``df`` with an array of the text's piece ids; null and empty texts have no ids."""
+def encode_texts(
+    df: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
+    """``df`` with an array of the text's piece ids, and the text they decode to if ``decoded`` names a column.
+
+    Null and empty texts have no ids.
+    """
 
     def make():
-        encode = tokenizer(model_file).encode
-        return lambda texts: ([np.array(encode(t or ""), np.int32) for t in texts],)
+        pieces = tokenizer(model_file)
+
+        def work(texts):
+            found = [pieces.encode(t or "") for t in texts]
+            arrays = [np.array(i, np.int32) for i in found]
+            return (arrays, list(map(pieces.decode, found))) if decoded else (arrays,)
+
+        return work
 
-    return with_columns(df, [text], make, f"`{ids}` array<int>")
+    return with_columns(df, [text], make, f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else ""))
 
 
 def decode_ids(df: DataFrame, model_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -222,6 +233,6 @@ def decode_ids(df: DataFrame, model_file: str, ids: str = "token_ids", text: str
 
     def make():
         decode = tokenizer(model_file).decode
-        return lambda rows: ([decode(r or []) for r in rows],)
+        return lambda rows: ([decode(r.tolist()) for r in rows],)
 
     return with_columns(df, [ids], make, f"`{text}` string")

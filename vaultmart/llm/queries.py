@@ -68,10 +68,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): every document encoded to piece ids and decoded again."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    found = pieces.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pieces.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"), decoded="decoded")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return pieces.decode_ids(found, model).select(
+    return found.select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), sha256(ids).alias("ids_sha256"),
         sha256(F.col("decoded")).alias("decoded_sha256"),
     )

@@ -10,10 +10,12 @@ text writer store and commit the files on any file system.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +32,19 @@ BLOCK_IDS = 1 << 16
 TRAILER = "<qqqqq"  # documents, blocks, ids, bits per id, number of the file
 NO_DOCUMENT = np.iinfo(np.int64).min  # stands for a null document id
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Stretches that byte-level tokenizers with the usual split pattern never join: a word or number, or other signs
-#: with the letters after them, each with the white space before it.
-UNIT = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:[^\w{SPACE}]|_)+[^\W_]*)|[{SPACE}]+")
-CACHED_UNITS = 400_000
+#: Where a text may not be cut before every single space.
+SPACE_RUN = re.compile(rf" [{SPACE}]")
+#: Words whose ids a Python worker remembers.
+CACHED_WORDS = 900_000
 
 
 class TextEncoder:
-    """Ids by the tokenizers library, remembering those of stretches seen before."""
+    """Ids by the tokenizers library, remembering those of words seen before.
+
+    Byte-level tokenizers with the usual split pattern never join what stands
+    before a single space with what follows, so each word is encoded by itself,
+    with the space before it.  Other texts are encoded whole.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,18 +53,33 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         split = spec.get("pre_tokenizer") or {}
-        self.units = not spec.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
-        self.known: dict[str, bytes] = {}
+        self.by_word = (
+            not spec.get("normalizer")
+            and split.get("type") == "ByteLevel"
+            and split.get("use_regex")
+            and not split.get("add_prefix_space")
+        )
+        self.words: dict[str, bytes] = {}
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        cut = [UNIT.findall(t) if self.units else [t] for t in texts]
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        new = list({u for units in cut for u in units} - self.known.keys())
-        for unit, made in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[unit] = np.array(made.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<u4") for units in cut]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        words = self.words
+        cut = [t.split(" ") if self.by_word and not SPACE_RUN.search(t) else [t] for t in texts]
+        new = list({w for parts in cut for w in parts[1:] if w not in words})
+        words.update(zip(new, self.whole([f" {w}" for w in new])))
+        first = self.whole([parts[0] for parts in cut])
+        return [np.frombuffer(a + b"".join(map(words.__getitem__, parts[1:])), "<u4") for a, parts in zip(first, cut)]
+
+
+@functools.cache
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder for each Python worker and file."""
+    return TextEncoder(path)
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -114,7 +136,7 @@ def write_token_files(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         bits = max(1, (encoder.library.get_vocab_size() - 1).bit_length())
         documents, counts, offsets = [], [], []
         held, waiting, at = [], 0, 0
