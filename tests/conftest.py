@@ -32,9 +32,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="vaultmart-test-")
-        session.conf.set("spark.checkpoint.dir", d)
-        session.sparkContext.setCheckpointDir(d)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vaultmart-test-"))
     yield session
     session.stop()
 

@@ -47,6 +47,6 @@ def test_incremental_hub_load_filters_stored_rows_by_broadcast_batch_keys(spark)
     path = tables.new_work_dir(spark, "hub_plan")
     tables.append_rows(vault.hub_order(stg.where(F.col("loaded_at") < F.lit("2026-06-01").cast("timestamp_ntz"))), path)
     batch = stg.where(F.col("loaded_at") >= F.lit("2026-06-20").cast("timestamp_ntz"))
-    plan = plan_of(vault.hub_order(batch, spark.read.parquet(path), small=True))
+    plan = plan_of(vault.hub_order(batch, spark.read.parquet(path)))
     assert "LeftSemi" in plan and "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan

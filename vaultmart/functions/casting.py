@@ -6,16 +6,36 @@ load; the quality checks report the nulls afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 # ISO 8601 date-time: date, 'T' or space, time with optional fraction, then an
 # optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?\z"
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock time as a timestamp_ntz constant.
+
+    Spark would read a Python datetime in the time zone of this process.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def greatest_time(df: DataFrame, column: str) -> Column | None:
+    """The greatest value of a time column as a constant of its type; None when there is none."""
+    if isinstance(df.schema[column].dataType, TimestampType):
+        micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+        return None if micros is None else F.timestamp_micros(F.lit(micros))
+    value = df.agg(F.max(column)).first()[0]
+    return None if value is None else wall_clock(value)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.functions.casting import wall_clock
 from vaultmart.functions import hex_key
 from vaultmart.operators.staging import project_rename
 
@@ -31,7 +32,7 @@ OPEN_END = "9999-12-31 23:59:59"
 # Text form of run times hashed into snapshot version ids.
 SCD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Text form of timestamps hashed into dimension surrogate keys.
-SK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+SK_TIME_FORMAT = SCD_TIME_FORMAT
 
 
 def snapshot_source(stg_inventory: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def continue_snapshot(history: DataFrame, stg_inventory: DataFrame) -> DataFrame
     last_run = history.agg(F.max("recorded_at")).first()[0]
     src = snapshot_source(stg_inventory)
     if last_run is not None:
-        src = src.where(F.col("loaded_at") > F.lit(last_run).cast("timestamp_ntz"))
+        src = src.where(F.col("loaded_at") > wall_clock(last_run))
     open_rows = history.where(F.col("valid_to").isNull())
     anchors = open_rows.select(
         "product_id",

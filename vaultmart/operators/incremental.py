@@ -21,9 +21,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.functions.casting import greatest_time, wall_clock
+
 LOOKBACK_HOURS = 48
-# A small table (runs, dates) is broadcast only below this many rows; above it a shuffle join is used.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def cutoff_from_mark(mark: Column, hours: int = LOOKBACK_HOURS, align: str = "none") -> Column:
@@ -57,10 +57,10 @@ def lookback_filter(
     """
     if existing is None:
         return rows, False
-    mark = existing.agg(F.max(mark_col)).first()[0]
+    mark = greatest_time(existing, mark_col)
     if mark is None:
         return rows, False
-    return rows.where(F.col(event_col) >= cutoff_from_mark(F.lit(mark), hours, align)), True
+    return rows.where(F.col(event_col) >= cutoff_from_mark(mark, hours, align)), True
 
 
 def upsert_by_key(existing: DataFrame, delta: DataFrame, key: str = "report_date") -> DataFrame:
@@ -70,10 +70,6 @@ def upsert_by_key(existing: DataFrame, delta: DataFrame, key: str = "report_date
     return kept.unionByName(delta.select(*existing.columns))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
-
-
 def refresh(
     existing: DataFrame | None,
     rows: DataFrame,
@@ -94,10 +90,10 @@ def refresh(
     if filtered_build is None:
         kept, applied = lookback_filter(rows, event_col, existing, mark_col, hours, align)
         return upsert_by_key(existing, build(kept)) if applied else build(rows)
-    mark = None if existing is None else existing.agg(F.max(mark_col)).first()[0]
+    mark = None if existing is None else greatest_time(existing, mark_col)
     if mark is None:
         return build(rows)
-    return upsert_by_key(existing, filtered_build(cutoff_from_mark(F.lit(mark), hours, align)))
+    return upsert_by_key(existing, filtered_build(cutoff_from_mark(mark, hours, align)))
 
 
 def load_runs(
@@ -146,37 +142,30 @@ def replay_refreshes(
     """
     # Two numbers about the (small) table of runs.
     stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min("run_at").alias("first")).first()
-    n_runs = stats["n"]
-    if n_runs == 0:
+    if stats["n"] == 0:
         return existing if existing is not None else build(rows.where(F.lit(False)))
     # Each row's first run: its own load, or the first run for rows loaded earlier.
     placed = rows.withColumn(
-        "_run", F.greatest(F.col(load_col), F.lit(stats["first"]).cast("timestamp_ntz"))
+        "_run", F.greatest(F.col(load_col), wall_clock(stats["first"]))
     )
     r = runs.select(F.col("run_at").alias("_run"), F.col("cutoff").alias("_c0"))
-    placed = placed.join(_maybe_broadcast(r, n_runs), "_run", "inner")
+    placed = placed.join(r, "_run", "inner")
     reached = placed.where(F.col("_c0").isNull() | (F.col(event_col) >= F.col("_c0")))
 
     # Per date, the latest event time that some run reached; null dates only in full builds.
     per_date = reached.where(F.col("_c0").isNull() | F.col(event_col).isNotNull()).groupBy(
         F.col(date_col).alias("_d")
     ).agg(F.max(event_col).alias("_t"))
-    # The last run whose cutoff is at or below that time (cutoffs never decrease).
-    cand = per_date.join(
-        _maybe_broadcast(runs.select("run_at", "cutoff"), n_runs),
-        F.col("cutoff").isNull() | (F.col("cutoff") <= F.col("_t")),
-        "inner",
-    )
-    last = (
-        cand.where(F.col("_d").isNotNull() | F.col("cutoff").isNull())
-        .groupBy("_d")
-        .agg(F.max(F.struct("run_at", "cutoff")).alias("_r"))
-        .select("_d", F.col("_r.run_at").alias("_last"), F.col("_r.cutoff").alias("_c"))
-    )
-    n_dates = last.count()
-    chosen = rows.join(
-        _maybe_broadcast(last, n_dates), rows[date_col].eqNullSafe(F.col("_d")), "inner"
-    ).where(
+    # The last run whose cutoff is at or below that time.  Cutoffs never decrease and full builds (null) come
+    # first, so runs and dates are put in one order of time and the latest run is carried forward to each date.
+    run = F.struct("run_at", "cutoff")
+    points = runs.select(F.col("cutoff").alias("_t"), F.lit(0).alias("_kind"), run.alias("_r"), F.lit(None).cast("date").alias("_d"))
+    points = points.union(per_date.select("_t", F.lit(1), F.lit(None).cast(points.schema["_r"].dataType), F.col("_d").cast("date")))
+    # One row per run and per date.
+    so_far = Window.orderBy(F.col("_t").asc_nulls_first(), "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    last = points.withColumn("_r", F.max("_r").over(so_far)).where("_kind = 1 and _r is not null")
+    last = last.select("_d", F.col("_r.run_at").alias("_last"), F.col("_r.cutoff").alias("_c"))
+    chosen = rows.join(last, rows[date_col].eqNullSafe(F.col("_d")), "inner").where(
         (F.col(load_col) <= F.col("_last"))
         & (F.col("_c").isNull() | (F.col(event_col) >= F.col("_c")))
     )

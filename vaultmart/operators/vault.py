@@ -34,40 +34,18 @@ def first_row_per_key(df: DataFrame, key: str, carried: Sequence[str]) -> DataFr
     return df.groupBy(key).agg(earliest.alias("_r")).select(key, "_r.*")
 
 
-# Batch keys are broadcast only up to this many distinct keys; larger batches use a shuffle join.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def is_small_batch(stage: DataFrame) -> bool:
-    """Whether a batch has few enough rows (hence keys) to broadcast its keys."""
-    return stage.count() <= BROADCAST_KEY_LIMIT
-
-
-def stored_for(existing: DataFrame, incoming: DataFrame, key: str, small: bool | None = None) -> DataFrame:
-    """The stored rows whose key occurs in the incoming batch.
-
-    A batch is usually small next to what is stored.  When it has few enough
-    keys (``small``; counted when not given) they are broadcast, so the stored
-    table is filtered where it is read instead of being shuffled, and the
-    result (at most one stored row per batch key for hubs and links) is marked
-    for broadcast as well.  A large batch falls back to an ordinary shuffle
-    join.
-    """
-    keys = incoming.select(key).distinct()
-    if small is None:
-        small = keys.count() <= BROADCAST_KEY_LIMIT
-    if small:
-        return F.broadcast(existing.join(F.broadcast(keys), key, "left_semi"))
-    return existing.join(keys, key, "left_semi")
+def stored_for(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in the incoming batch."""
+    return existing.join(incoming.select(key).distinct(), key, "left_semi")
 
 
 def load_hub(
-    stage: DataFrame, existing: DataFrame | None, key: str, business_key: str, small: bool | None = None
+    stage: DataFrame, existing: DataFrame | None, key: str, business_key: str
 ) -> DataFrame:
     """New hub rows: one per key not yet stored, taken from its earliest staged row."""
     new = first_row_per_key(stage, key, [business_key])
     if existing is not None:
-        new = new.join(stored_for(existing.select(key), new, key, small), key, "left_anti")
+        new = new.join(stored_for(existing.select(key), new, key), key, "left_anti")
     return new.select(key, business_key, LOAD_COL, SOURCE_COL)
 
 
@@ -76,12 +54,11 @@ def load_link(
     existing: DataFrame | None,
     key: str,
     foreign_keys: Sequence[str],
-    small: bool | None = None,
 ) -> DataFrame:
     """New link rows: one per pair key not yet stored, from its earliest staged row."""
     new = first_row_per_key(stage, key, list(foreign_keys))
     if existing is not None:
-        new = new.join(stored_for(existing.select(key), new, key, small), key, "left_anti")
+        new = new.join(stored_for(existing.select(key), new, key), key, "left_anti")
     return new.select(key, *foreign_keys, LOAD_COL, SOURCE_COL)
 
 
@@ -91,7 +68,6 @@ def load_satellite(
     key: str,
     hashdiff: str,
     payload: Sequence[str],
-    small: bool | None = None,
 ) -> DataFrame:
     """New satellite versions: rows whose hashdiff differs from the key's previous version.
 
@@ -119,7 +95,7 @@ def load_satellite(
     )
     if existing is not None:
         latest = (
-            stored_for(existing.select(key, LOAD_COL, hashdiff), per_load, key, small)
+            stored_for(existing.select(key, LOAD_COL, hashdiff), per_load, key)
             .groupBy(key)
             .agg(F.max(F.struct(F.col(LOAD_COL).alias(LOAD_COL), F.col(hashdiff).alias(hashdiff))).alias("_r"))
             .select(key, "_r.*")
@@ -161,27 +137,27 @@ SAT_CUSTOMER = ["hash_customer_id", "customer_hashdiff", *SAT_CUSTOMER_PAYLOAD,
 SAT_ORDER = ["hash_order_id", "order_hashdiff", *SAT_ORDER_PAYLOAD, "loaded_at", "source_file_name"]
 
 
-def hub_customer(stg_customers: DataFrame, existing: DataFrame | None = None, small: bool | None = None) -> DataFrame:
-    return load_hub(stg_customers, existing, "hash_customer_id", "customer_id", small)
+def hub_customer(stg_customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return load_hub(stg_customers, existing, "hash_customer_id", "customer_id")
 
 
-def hub_order(stg_orders: DataFrame, existing: DataFrame | None = None, small: bool | None = None) -> DataFrame:
-    return load_hub(stg_orders, existing, "hash_order_id", "order_id", small)
+def hub_order(stg_orders: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return load_hub(stg_orders, existing, "hash_order_id", "order_id")
 
 
-def link_order_customer(stg_orders: DataFrame, existing: DataFrame | None = None, small: bool | None = None) -> DataFrame:
+def link_order_customer(stg_orders: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     return load_link(
-        stg_orders, existing, "hash_order_customer_id", ["hash_order_id", "hash_customer_id"], small
+        stg_orders, existing, "hash_order_customer_id", ["hash_order_id", "hash_customer_id"]
     )
 
 
-def sat_customer_details(stg_customers: DataFrame, existing: DataFrame | None = None, small: bool | None = None) -> DataFrame:
+def sat_customer_details(stg_customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     return load_satellite(
-        stg_customers, existing, "hash_customer_id", "customer_hashdiff", SAT_CUSTOMER_PAYLOAD, small
+        stg_customers, existing, "hash_customer_id", "customer_hashdiff", SAT_CUSTOMER_PAYLOAD
     ).select(*SAT_CUSTOMER)
 
 
-def sat_order_details(stg_orders: DataFrame, existing: DataFrame | None = None, small: bool | None = None) -> DataFrame:
+def sat_order_details(stg_orders: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     return load_satellite(
-        stg_orders, existing, "hash_order_id", "order_hashdiff", SAT_ORDER_PAYLOAD, small
+        stg_orders, existing, "hash_order_id", "order_hashdiff", SAT_ORDER_PAYLOAD
     ).select(*SAT_ORDER)

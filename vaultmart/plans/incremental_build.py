@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultmart.functions.casting import wall_clock
 from vaultmart.operators import history, incremental, marts, staging
 from vaultmart.plans import vault_batches
 from vaultmart.sources import tables
@@ -35,7 +36,7 @@ def incremental_build(spark: SparkSession, raw: dict[str, DataFrame], root: str)
         "orders": tables.replace_table(staging.stg_orders(raw["orders"]), f"{root}/_staged/orders"),
         "inventory": tables.replace_table(staging.stg_inventory(raw["inventory"]), f"{root}/_staged/inventory"),
     }
-    month = F.date_trunc("month", F.col("loaded_at"))
+    month = F.date_trunc("month", F.col("loaded_at")).cast("timestamp_ntz")
     # Run boundaries: one per load month, a short list.
     run_ends = sorted(
         r[0]
@@ -71,7 +72,7 @@ def incremental_build(spark: SparkSession, raw: dict[str, DataFrame], root: str)
         )
 
     for i, m in enumerate(run_ends):
-        start = F.lit(m).cast("timestamp_ntz")
+        start = wall_clock(m)
         upto = start + F.expr("INTERVAL 1 MONTH")
         seen = {k: v.where(F.col("loaded_at") < upto) for k, v in stg.items()}
         new = {k: v.where(F.col("loaded_at") >= start) for k, v in seen.items()}

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultmart.functions.casting import greatest_time, wall_clock
 from vaultmart.functions import (
     iso_instant,
     iso_wall_clock,
@@ -46,7 +47,7 @@ LANDING_RUN_AT = dt.datetime(2026, 7, 1)
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -553,7 +554,6 @@ def lookback_missed_orders_job(spark, data_dir):
     stg = _orders_once(spark, data_dir)
     runs = incremental.load_runs(stg, "order_timestamp", "loaded_at")
     r = runs.select(F.col("run_at").alias("loaded_at"), "cutoff")
-    r = incremental._maybe_broadcast(r, r.count())
     return stg.join(r, "loaded_at").where(
         F.col("order_timestamp").isNotNull() & (F.col("order_timestamp") < F.col("cutoff"))
     ).select("order_id", "customer_id", "order_timestamp", "order_amount", "loaded_at", "cutoff")
@@ -562,10 +562,10 @@ def lookback_missed_orders_job(spark, data_dir):
 def lookback_window_rows_job(spark, data_dir):
     """Staged order rows a look-back refresh re-reads after a first build before the boundary."""
     stg = _orders_once(spark, data_dir)
-    mark = stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)).agg(F.max("order_timestamp")).first()[0]
+    mark = greatest_time(stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)), "order_timestamp")
     if mark is None:
         return stg.where(F.lit(False)).select(LOOKBACK_COLUMNS)
-    cutoff = incremental.cutoff_from_mark(F.lit(mark).cast("timestamp_ntz"))
+    cutoff = incremental.cutoff_from_mark(mark)
     return stg.where(F.col("order_timestamp") >= cutoff).select(LOOKBACK_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultmart.functions.casting import wall_clock
 from vaultmart.operators import staging, vault
 from vaultmart.sources import tables
 
@@ -29,13 +30,11 @@ def apply_batch(
     stg_customers: DataFrame | None,
     stg_orders: DataFrame | None,
     root: str,
-    sizes: tuple[int | None, int | None] = (None, None),
 ) -> None:
     """Append one batch (or any in-order group of batches) to the five vault tables.
 
     A feed passed as None has no rows in this batch and its tables are left
-    alone.  ``sizes`` are the feeds' row counts when already known; they
-    decide whether the batch keys are broadcast (counted here otherwise).
+    alone.
     """
     loaders = {}
     if stg_customers is not None:
@@ -48,17 +47,11 @@ def apply_batch(
     if not loaders:
         return
 
-    # One size check per feed decides for all of its tables whether the batch keys are broadcast.
-    small = {}
-    for stage, n in ((stg_customers, sizes[0]), (stg_orders, sizes[1])):
-        if stage is not None:
-            small[id(stage)] = vault.is_small_batch(stage) if n is None else n <= vault.BROADCAST_KEY_LIMIT
-
     def load(name: str) -> None:
         loader, stage = loaders[name]
         schema = loader(stage).schema
         existing = _stored(spark, root, name, schema)
-        tables.append_rows(loader(stage, existing, small[id(stage)]), f"{root}/{name}")
+        tables.append_rows(loader(stage, existing), f"{root}/{name}")
 
     # The five tables are independent within a batch: their jobs run concurrently.
     with ThreadPoolExecutor(max_workers=len(loaders)) as pool:
@@ -84,20 +77,19 @@ def load_vault_in_batches(spark: SparkSession, raw: dict[str, DataFrame], root:
     # The ledger holds one marker file per applied load, named by its load time.
     ledger_path = f"{root}/_ledger"
     done = set(tables.list_names(spark, ledger_path))
-    # Rows per load time of each feed: one entry per landed file batch, short lists.
-    customer_loads = {r[0]: r[1] for r in stg_c.groupBy("loaded_at").count().collect()}
-    order_loads = {r[0]: r[1] for r in stg_o.groupBy("loaded_at").count().collect()}
-    for load in sorted(set(customer_loads) | set(order_loads)):
+    # Load times of each feed: one entry per landed file batch, short lists.
+    customer_loads = {r[0] for r in stg_c.select("loaded_at").distinct().collect()}
+    order_loads = {r[0] for r in stg_o.select("loaded_at").distinct().collect()}
+    for load in sorted(customer_loads | order_loads):
         marker = load.strftime("%Y%m%dT%H%M%S%f")
         if marker in done:
             continue
-        at = F.lit(load).cast("timestamp_ntz")
+        at = wall_clock(load)
         apply_batch(
             spark,
             stg_c.where(F.col("loaded_at") == at) if load in customer_loads else None,
             stg_o.where(F.col("loaded_at") == at) if load in order_loads else None,
             root,
-            (customer_loads.get(load), order_loads.get(load)),
         )
         tables.touch(spark, f"{ledger_path}/{marker}")
     return table_sizes(spark, root)

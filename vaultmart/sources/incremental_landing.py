@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.casting import wall_clock
 from vaultmart.sources import landing, tables
 
 LEDGER_SCHEMA = "file_path string, processed_at timestamp_ntz"
@@ -25,7 +26,7 @@ def land_new_files(files: DataFrame, root: str, run_at: dt.datetime) -> DataFram
     ledger = tables.read_table(spark, ledger_path, spark.createDataFrame([], LEDGER_SCHEMA).schema)
     candidates = files.where(landing.is_landing_json(F.col("file_path")))
     new = candidates.join(ledger.select("file_path"), "file_path", "left_anti")
-    run_ts = F.lit(run_at).cast("timestamp_ntz")
+    run_ts = wall_clock(run_at)
     landed = landing.land_files(new, load_ts=run_ts)
     run_dir = f"{root}/_runs/{run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     tables.append_rows(landed, run_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from vaultmart.functions.casting import wall_clock
 from vaultmart.operators import history, incremental, marts, staging
 from vaultmart.plans import vault_batches
 from vaultmart.sources import landing, tables
@@ -199,7 +200,7 @@ def stream_inventory_snapshot(
         if start == epoch:
             out = history.continue_snapshot(current, staged)
         else:
-            cut = F.lit(first_new).cast("timestamp_ntz")
+            cut = wall_clock(first_new)
             rows = _upto_epoch(spark, received, epoch, staged_schema).where(F.col("loaded_at") >= cut)
             out = history.continue_snapshot(history.as_of(current, cut), rows)
         store.write(out, epoch + 1)
@@ -251,14 +252,14 @@ def stream_daily_revenue(
         ).parquet(_epoch_dir(marks, epoch))
         first_new, _ = ledger.record(spark.read.parquet(_epoch_dir(marks, epoch)), epoch)
         start, applied_upto = ledger.restart_point(epoch, first_new)
-        run_filter = None if applied_upto is None else F.col("run_at") > F.lit(applied_upto).cast("timestamp_ntz")
+        run_filter = None if applied_upto is None else F.col("run_at") > wall_clock(applied_upto)
         per_load = _upto_epoch(spark, marks, epoch, MARKS_SCHEMA)
         runs = incremental.load_runs(per_load, "order_timestamp", "loaded_at", align=align, run_filter=run_filter)
         # One summary row over the (small) table of runs.
         span = runs.agg(F.min("cutoff").alias("low"), F.count_if(F.col("cutoff").isNull()).alias("full")).first()
         rows = received_rows(epoch)
         if span["full"] == 0 and span["low"] is not None:
-            low = F.lit(span["low"]).cast("timestamp_ntz")
+            low = wall_clock(span["low"])
             rows = rows.where((F.col("order_date") >= F.to_date(low)) & (F.col("order_timestamp") >= low))
         existing = store.read(before=start + 1)
         out = incremental.replay_refreshes(
