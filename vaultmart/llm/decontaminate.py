@@ -70,7 +70,8 @@ class PassageIndex:
         a, b = max(0, shift), min(len(codes), shift + len(item))
         equal = codes[a:b] == item[a - shift : b - shift]
         # The stretch with the largest sum, where a difference costs as much as the equal words that may pay for it.
-        gain = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - self.similarity, -self.similarity))])
+        gain = np.cumsum(np.where(equal, 1 - self.similarity, -self.similarity)).round(9)
+        gain = np.concatenate([[0.0], gain])
         rise = gain - np.minimum.accumulate(gain)
         end = int(rise.argmax())
         start = int(gain[: end + 1].argmin())

@@ -35,7 +35,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where a text may not be cut before every single space.
 SPACE_RUN = re.compile(rf" [{SPACE}]")
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 750_000
 
 
 class TextEncoder:
@@ -60,6 +60,7 @@ class TextEncoder:
             and not split.get("add_prefix_space")
         )
         self.words: dict[str, bytes] = {}
+        self.signs = dict(zip(".,", self.whole([".", ","])))
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -70,8 +71,12 @@ class TextEncoder:
             self.words.clear()
         words = self.words
         cut = [t.split(" ") if self.by_word and not SPACE_RUN.search(t) else [t] for t in texts]
-        new = list({w for parts in cut for w in parts[1:] if w not in words})
+        new = {w for parts in cut for w in parts[1:] if w not in words}
+        # A full stop or comma after a word is a unit of its own.
+        ended = {w: w[:-1] for w in new if w[-1:] in self.signs and w[:-1].isalnum()}
+        new = [w for w in new.difference(ended).union(ended.values()) if w not in words]
         words.update(zip(new, self.whole([f" {w}" for w in new])))
+        words.update((w, words[bare] + self.signs[w[-1]]) for w, bare in ended.items())
         first = self.whole([parts[0] for parts in cut])
         return [np.frombuffer(a + b"".join(map(words.__getitem__, parts[1:])), "<u4") for a, parts in zip(first, cut)]
 
