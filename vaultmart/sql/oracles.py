@@ -324,7 +324,7 @@ FROM f WHERE suffix(file_path, '.json') AND NOT coalesce(json_valid(content), fa
 """
 
 DIM_CUSTOMER = _DIM + """
-SELECT md5(concat_ws('-', coalesce(customer_id, '_dbt_utils_surrogate_key_null_'), strftime(valid_from, '%Y-%m-%d %H:%M:%S.%g'))) AS customer_sk,
+SELECT md5(concat_ws('-', coalesce(customer_id, '_dbt_utils_surrogate_key_null_'), strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'))) AS customer_sk,
        customer_id, customer_name, email, customer_created_at, valid_from,
        coalesce(nxt, TIMESTAMP '9999-12-31 23:59:59') AS valid_to, nxt IS NULL AS is_current
 FROM d
