@@ -284,3 +284,37 @@ def stock_movements(history: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_d") < 0, -F.col("_d"))), F.lit(0)).cast("bigint").alias("units_removed"),
         F.count_if(F.col("unit_cost") != F.col("_pc")).alias("cost_changes"),
     )
+
+
+def daily_closing_stock(history: DataFrame, run_times: DataFrame) -> DataFrame:
+    """Products, units and stock value in force at the end of every day from the first run to the last.
+
+    A version adds its stock on the day it begins and takes it off on the day
+    it ends, so each day's figures are running sums over one row per day.
+    """
+    value = F.col("stock_quantity") * F.col("unit_cost")
+
+    def changes(rows: DataFrame, day: str, sign: int) -> DataFrame:
+        amounts = {"products": F.lit(1), "units": F.col("stock_quantity"), "value": value}
+        return rows.select(
+            F.to_date(day).alias("stock_date"),
+            *[(F.coalesce(c, F.lit(0)) * sign).alias(name) for name, c in amounts.items()],
+            *[(c.isNotNull().cast("int") * sign).alias(f"{name}_known") for name, c in amounts.items() if name != "products"],
+        )
+
+    moves = changes(history, "valid_from", 1).unionByName(changes(history.where(F.col("valid_to").isNotNull()), "valid_to", -1))
+    sums = ["products", "units", "value", "units_known", "value_known"]
+    per_day = moves.groupBy("stock_date").agg(*[F.sum(c).alias(c) for c in sums])
+    span = run_times.agg(F.to_date(F.min("run_ts")).alias("a"), F.to_date(F.max("run_ts")).alias("b")).where("a is not null")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("stock_date"))
+    # One row per calendar day.
+    so_far = Window.orderBy("stock_date").rowsBetween(Window.unboundedPreceding, 0)
+    totals = days.join(per_day, "stock_date", "left").select(
+        "stock_date", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in sums]
+    )
+    return totals.select(
+        "stock_date",
+        F.col("products").cast("bigint").alias("products"),
+        F.when(F.col("units_known") > 0, F.col("units")).cast("bigint").alias("units"),
+        F.when(F.col("value_known") > 0, F.col("value")).cast("decimal(38,2)").alias("stock_value"),
+    )

@@ -24,7 +24,7 @@ from vaultmart.functions import (
     utc_wall_clock,
     whole_number,
 )
-from vaultmart.operators import history, incremental, marts, quality, staging, vault
+from vaultmart.operators import history, incremental, marts, order_facts, quality, staging, vault
 from vaultmart.plans import warehouse
 from vaultmart.plans.gated import gated_build
 from vaultmart.plans.incremental_build import incremental_build
@@ -59,9 +59,11 @@ def _orders(spark, data_dir):
 
 
 def _orders_once(spark, data_dir):
-    """Staged orders parsed once and checkpointed, for jobs that read them more than once."""
-    tables.shared_root(spark)
-    return _orders(spark, data_dir).checkpoint(eager=True)
+    """Staged orders parsed once and stored, for jobs that read them more than once.
+
+    Each reader takes only the columns it needs, and filters reach the stored files.
+    """
+    return _write(_orders(spark, data_dir), "stg_orders")
 
 
 def _customers(spark, data_dir):
@@ -157,24 +159,36 @@ def sat_order_delta_job(spark, data_dir):
 def order_current_details_job(spark, data_dir):
     """Each order's latest status, amount and payment method, with its number of versions."""
     stg = _orders_once(spark, data_dir)
-    hub = vault.hub_order(stg)
-    sat = vault.sat_order_details(stg)
-    latest = sat.groupBy("hash_order_id").agg(
-        F.max_by(
-            F.struct("order_status", "order_amount", "payment_method", "order_date", "loaded_at"),
-            F.col("loaded_at"),
-        ).alias("_l"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    return hub.join(latest, "hash_order_id", "left").select(
-        "order_id",
-        F.col("_l.order_status").alias("order_status"),
-        F.col("_l.order_amount").alias("order_amount"),
-        F.col("_l.payment_method").alias("payment_method"),
-        F.col("_l.order_date").alias("order_date"),
-        F.col("_l.loaded_at").alias("status_loaded_at"),
-        F.coalesce(F.col("versions"), F.lit(0)).cast("bigint").alias("versions"),
-    )
+    return _details(stg).drop("hash_order_id")
+
+
+def _details(stg: DataFrame) -> DataFrame:
+    return order_facts.current_details(vault.hub_order(stg), vault.sat_order_details(stg))
+
+
+def fact_orders_job(spark, data_dir):
+    """The order fact table: each linked order's latest details, and its customer as known when it was loaded."""
+    stg = _orders_once(spark, data_dir)
+    facts = order_facts.order_facts(order_facts.linked_orders(stg), _details(stg), _dim(spark, data_dir))
+    return _write(facts, "fact_orders")
+
+
+def customer_lifetime_value_job(spark, data_dir):
+    """Each current customer with the number and value of their orders, each at its latest amount."""
+    stg = _orders_once(spark, data_dir)
+    return order_facts.lifetime_value(order_facts.linked_orders(stg), _details(stg), _dim(spark, data_dir))
+
+
+def order_amount_corrections_job(spark, data_dir):
+    """Every correction of an order's amount, with the load that brought it."""
+    stg = _orders_once(spark, data_dir)
+    return order_facts.amount_corrections(vault.hub_order(stg), vault.sat_order_details(stg))
+
+
+def resent_revenue_audit_job(spark, data_dir):
+    """By order date, how far records sent again raise revenue above counting each order once."""
+    stg = _orders_once(spark, data_dir)
+    return order_facts.resent_revenue(stg, _details(stg))
 
 
 def order_fulfilment_lag_job(spark, data_dir):
@@ -292,6 +306,12 @@ def snapshot_run_report_job(spark, data_dir):
     return history.snapshot_run_report(snap, runs)
 
 
+def daily_closing_stock_job(spark, data_dir):
+    """Products, units and stock value held at the end of every calendar day."""
+    stg = _inventory(spark, data_dir)
+    return history.daily_closing_stock(history.inventory_snapshot(stg), stg.select(F.col("loaded_at").alias("run_ts")))
+
+
 def dim_customer_integrity_job(spark, data_dir):
     """Customers whose dimension rows break the type 2 invariants (none when correct)."""
     dim = _dim(spark, data_dir)

@@ -799,3 +799,59 @@ FROM m JOIN t ON m.report_date IS NOT DISTINCT FROM t.report_date
 """
 
 ORACLES["payment_method_mix"] = PAYMENT_METHOD_MIX
+
+# Each order's latest details, each linked pair with its ids as staged, and the customers' versions.
+_ORDER_FACTS = _with(details=ORDER_CURRENT_DETAILS, customers=DIM_CUSTOMER, stg=STG_ORDERS,
+                     links="SELECT * FROM (" + _FIRST_ROW.format(key="hash_order_customer_id", src="stg") + ") WHERE order_id IS NOT NULL")
+
+FACT_ORDERS = _ORDER_FACTS + """
+SELECT l.order_id, l.customer_id, l.loaded_at AS linked_at, d.order_date, d.order_status, d.order_amount, d.payment_method,
+       c.customer_name, c.email, c.valid_from AS customer_valid_from
+FROM links l LEFT JOIN details d ON d.order_id = l.order_id
+LEFT JOIN customers c ON c.customer_id = l.customer_id AND (
+  (c.valid_from <= l.loaded_at AND l.loaded_at < c.valid_to) OR (l.loaded_at < c.valid_from AND c.valid_from = (
+    SELECT min(valid_from) FROM customers e WHERE e.customer_id = l.customer_id)))
+"""
+
+CUSTOMER_LIFETIME_VALUE = _ORDER_FACTS + """
+SELECT c.customer_id, any_value(c.customer_name) AS customer_name, any_value(c.email) AS email, count(d.order_id) AS orders,
+       CAST(sum(d.order_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(CASE WHEN d.order_id IS NULL THEN NULL WHEN d.order_status = 'delivered' THEN d.order_amount ELSE 0 END) AS DECIMAL(20,2)) AS delivered_revenue,
+       min(d.order_date) AS first_order_date, max(d.order_date) AS last_order_date
+FROM customers c LEFT JOIN links l ON l.customer_id = c.customer_id LEFT JOIN details d ON d.order_id = l.order_id
+WHERE c.is_current AND c.customer_id IS NOT NULL GROUP BY c.customer_id
+"""
+
+ORDER_AMOUNT_CORRECTIONS = _with(hub=HUB_ORDER, sat=SAT_ORDER_DETAILS) + """
+SELECT h.order_id, a.order_amount AS old_amount, b.order_amount AS new_amount, b.loaded_at AS corrected_at, b.source_file_name
+FROM sat b JOIN sat a ON a.hash_order_id = b.hash_order_id AND a.loaded_at = (
+  SELECT max(loaded_at) FROM sat e WHERE e.hash_order_id = b.hash_order_id AND e.loaded_at < b.loaded_at)
+JOIN hub h ON h.hash_order_id = b.hash_order_id
+WHERE h.order_id IS NOT NULL AND a.order_amount IS DISTINCT FROM b.order_amount
+"""
+
+RESENT_REVENUE_AUDIT = _with(details=ORDER_CURRENT_DETAILS, stg=STG_ORDERS, s="""
+SELECT order_date, count(*) AS n, sum(order_amount) AS t FROM stg WHERE order_id IS NOT NULL GROUP BY 1""", o="""
+SELECT order_date, count(*) AS n, sum(order_amount) AS t FROM details WHERE order_id IS NOT NULL GROUP BY 1""",
+dates="SELECT order_date FROM s UNION SELECT order_date FROM o") + """
+SELECT d.order_date AS report_date, coalesce(s.n, 0) AS staged_rows, CAST(s.t AS DECIMAL(20,2)) AS staged_revenue,
+       coalesce(o.n, 0) AS orders, CAST(o.t AS DECIMAL(20,2)) AS order_revenue
+FROM dates d LEFT JOIN s ON s.order_date IS NOT DISTINCT FROM d.order_date
+LEFT JOIN o ON o.order_date IS NOT DISTINCT FROM d.order_date
+"""
+
+DAILY_CLOSING_STOCK = _SNAP + """, days AS (
+SELECT CAST(unnest(generate_series(CAST(min(loaded_at) AS DATE), CAST(max(loaded_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS stock_date FROM inv)
+SELECT stock_date, count(s.product_id) AS products, sum(s.stock_quantity) AS units,
+       CAST(sum(s.stock_quantity * s.unit_cost) AS DECIMAL(38,2)) AS stock_value
+FROM days LEFT JOIN snap s ON s.valid_from < stock_date + INTERVAL 1 DAY AND (s.valid_to IS NULL OR s.valid_to >= stock_date + INTERVAL 1 DAY)
+GROUP BY stock_date
+"""
+
+ORACLES.update({
+    "fact_orders": FACT_ORDERS,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE,
+    "order_amount_corrections": ORDER_AMOUNT_CORRECTIONS,
+    "resent_revenue_audit": RESENT_REVENUE_AUDIT,
+    "daily_closing_stock": DAILY_CLOSING_STOCK,
+})
