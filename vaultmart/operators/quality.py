@@ -31,11 +31,6 @@ def value_text(df: DataFrame, column: str) -> Column:
     return c.cast("string")
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where the column is null."""
-    return df.where(F.col(column).isNull())
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-null values occurring in two or more rows, with their counts."""
     return (

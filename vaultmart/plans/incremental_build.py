@@ -1,104 +1,27 @@
 """Running the warehouse run after run as loads arrive.
 
-Each run takes the loads that arrived since the previous run, appends new
-vault rows, continues the inventory snapshot with the new loads and refreshes
-the five daily aggregates with the 48-hour look-back.
-Runs are grouped by load month here; any in-order grouping gives the same
-vault and snapshot.
+Runs are grouped by load month here; any in-order grouping gives the same vault
+and snapshot.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casting import wall_clock
-from vaultmart.operators import history, incremental, marts, staging
-from vaultmart.plans import vault_batches
-from vaultmart.sources import tables
+from vaultmart.plans import warehouse
 
-AGGREGATES = {
-    "mart_daily_revenue": "last_order_processed_at",
-    "mart_inventory_turnover": "last_inventory_update",
-    "kpi_revenue_realization": "last_processed_at",
-    "kpi_repeat_purchase_share": "last_processed_at",
-    "kpi_repurchase_cycle": "last_processed_at",
-}
 
-
-def incremental_build(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
-    """Apply all runs; one row per table with its final row count."""
-    # Typed staging is stored once; every run reads typed rows pruned by load time.
-    stg = {
-        "customers": tables.replace_table(staging.stg_customers(raw["customers"]), f"{root}/_staged/customers"),
-        "orders": tables.replace_table(staging.stg_orders(raw["orders"]), f"{root}/_staged/orders"),
-        "inventory": tables.replace_table(staging.stg_inventory(raw["inventory"]), f"{root}/_staged/inventory"),
-    }
-    month = F.date_trunc("month", F.col("loaded_at")).cast("timestamp_ntz")
+def incremental_build(raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Updates the warehouse under ``root`` once for each month of loads; one row per table with its final row count."""
+    month = F.date_trunc("month", F.col("load_ts")).cast("timestamp_ntz").alias("month")
     # Run boundaries: one per load month, a short list.
-    run_ends = sorted(
-        r[0]
-        for r in stg["orders"].select(month.alias("m"))
-        .union(stg["customers"].select(month.alias("m")))
-        .union(stg["inventory"].select(month.alias("m")))
-        .distinct()
-        .collect()
-    )
-    snap_store: tables.VersionedTable | None = None
-    agg_stores: dict[str, tables.VersionedTable] = {}
-
-    def refresh_into(name: str, version: int, rows: DataFrame, build, event_col: str, filtered=None) -> None:
-        store = agg_stores.get(name)
-        out = incremental.refresh(
-            store.read() if store else None, rows, build, event_col, AGGREGATES[name], filtered_build=filtered
-        )
-        if store is None:
-            store = agg_stores[name] = tables.VersionedTable(spark, f"{root}/{name}", out.schema)
-        store.write(out, version)
-
-    def snapshot_and_turnover(seen_inventory: DataFrame, version: int) -> None:
-        nonlocal snap_store
-        if snap_store is None:
-            first = history.inventory_snapshot(seen_inventory)
-            snap_store = tables.VersionedTable(spark, f"{root}/inventory_snapshot", first.schema)
-            snap_store.write(first, version)
-        else:
-            snap_store.write(history.continue_snapshot(snap_store.read(), seen_inventory), version)
-        refresh_into(
-            "mart_inventory_turnover", version, history.open_versions(snap_store.read()),
-            marts.inventory_turnover, "product_updated_at",
-        )
-
-    for i, m in enumerate(run_ends):
-        start = wall_clock(m)
-        upto = start + F.expr("INTERVAL 1 MONTH")
-        seen = {k: v.where(F.col("loaded_at") < upto) for k, v in stg.items()}
-        new = {k: v.where(F.col("loaded_at") >= start) for k, v in seen.items()}
-        orders = seen["orders"]
-        seq = marts.with_previous_order(orders)
-        steps = [
-            lambda: vault_batches.apply_batch(spark, new["customers"], new["orders"], root),
-            lambda: snapshot_and_turnover(seen["inventory"], i),
-            lambda: refresh_into("mart_daily_revenue", i, orders, marts.daily_revenue, "order_timestamp"),
-            lambda: refresh_into("kpi_revenue_realization", i, orders, marts.revenue_realization, "order_timestamp"),
-            lambda: refresh_into(
-                "kpi_repeat_purchase_share", i, orders, marts.repeat_purchase_share, "order_timestamp",
-                lambda cut: marts.repeat_purchase_share(orders, since=cut),
-            ),
-            lambda: refresh_into(
-                "kpi_repurchase_cycle", i, seq, marts.repurchase_cycle, "order_timestamp",
-                lambda cut: marts.repurchase_cycle(seq, since=cut),
-            ),
-        ]
-        # The steps of one run touch different tables: their jobs run concurrently.
-        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-            for f in [pool.submit(step) for step in steps]:
-                f.result()
-
-    sizes = vault_batches.table_sizes(spark, root).collect()
-    sizes.append(("inventory_snapshot", snap_store.read().count() if snap_store else 0))
-    for name, store in sorted(agg_stores.items()):
-        sizes.append((name, store.read().count()))
-    return spark.createDataFrame([tuple(r) for r in sizes], "table_name string, row_count bigint")
+    months = reduce(DataFrame.union, [rows.select(month).distinct() for rows in raw.values()]).distinct().collect()
+    models = {} if months else warehouse.update(raw, root)
+    for start in sorted(r["month"] for r in months):
+        end = wall_clock(start) + F.expr("INTERVAL 1 MONTH")
+        models = warehouse.update({name: rows.where(F.col("load_ts") < end) for name, rows in raw.items()}, root)
+    return warehouse.row_counts(models, "table_name")

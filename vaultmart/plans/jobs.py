@@ -32,7 +32,7 @@ from vaultmart.plans.vault_batches import load_vault_in_batches
 from vaultmart.sources import landing, tables
 from vaultmart.sources.incremental_landing import land_new_files
 from vaultmart.sources.json_batches import write_json_batches
-from vaultmart.sources.raw_tables import RAW_SCHEMA, read_landing_files, read_quality_rules, read_raw
+from vaultmart.sources.raw_tables import read_landing_files, read_quality_rules, read_raw
 from vaultmart.streaming.pipelines import (
     stream_daily_revenue,
     stream_inventory_snapshot,
@@ -649,47 +649,48 @@ def high_water_marks_job(spark, data_dir):
 # ---------------------------------------------------------------- quality and builds
 
 
-def _built_models(spark, data_dir, purpose="warehouse"):
-    return warehouse.materialise(raw_tables(spark, data_dir), tables.new_work_dir(spark, purpose))
+def _tested_models(spark, data_dir, kind=None):
+    """The declared tests (of one kind) and the models that they test."""
+    rules = read_quality_rules(spark, data_dir)
+    if kind:
+        rules = rules.where(F.col("rule_kind") == kind)
+    # Declared tests: tens of rows.
+    names = {r["model_name"] for r in rules.select("model_name").distinct().collect()}
+    return warehouse.update(raw_tables(spark, data_dir), tables.new_work_dir(spark, "tested"), names), rules
 
 
 def check_not_null_job(spark, data_dir):
-    """Null-row counts of every declared not-null test over the fully built models."""
-    return quality.not_null_failures(_built_models(spark, data_dir), read_quality_rules(spark, data_dir))
+    """Null-row counts of every declared not-null test."""
+    return quality.not_null_failures(*_tested_models(spark, data_dir, "not_null"))
 
 
 def check_unique_job(spark, data_dir):
     """Values occurring more than once for every declared uniqueness test."""
-    return quality.value_failures(_built_models(spark, data_dir), read_quality_rules(spark, data_dir), "unique")
+    return quality.value_failures(*_tested_models(spark, data_dir, "unique"), "unique")
 
 
 def check_accepted_values_job(spark, data_dir):
     """Values outside the allowed list for every declared accepted-values test."""
-    return quality.value_failures(
-        _built_models(spark, data_dir), read_quality_rules(spark, data_dir), "accepted_values"
-    )
+    return quality.value_failures(*_tested_models(spark, data_dir, "accepted_values"), "accepted_values")
 
 
 def quality_report_job(spark, data_dir):
     """All declared column tests with failure counts and pass/fail status."""
-    return quality.quality_report(_built_models(spark, data_dir), read_quality_rules(spark, data_dir))
+    return quality.quality_report(*_tested_models(spark, data_dir))
 
 
 def warehouse_full_build_job(spark, data_dir):
     """Build every model in full, run all column tests; one row per model with size and failed tests."""
-    models = _built_models(spark, data_dir)
-    report = _write(quality.quality_report(models, read_quality_rules(spark, data_dir)), "quality_report")
-    failed = report.where(F.col("status") == "fail").groupBy("model_name").agg(F.count(F.lit(1)).alias("failed_rules"))
-    counts = [
-        models[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), "row_count")
-        for name in warehouse.MODEL_ORDER
-    ]
-    sizes = counts[0]
-    for c in counts[1:]:
-        sizes = sizes.unionByName(c)
-    return sizes.join(failed, "model_name", "left").select(
-        "model_name", F.col("row_count").cast("bigint"), F.coalesce("failed_rules", F.lit(0)).cast("bigint").alias("failed_rules")
-    )
+    models = warehouse.update(raw_tables(spark, data_dir), tables.new_work_dir(spark, "warehouse"))
+    return warehouse.with_failed_rules(warehouse.row_counts(models), models, read_quality_rules(spark, data_dir))
+
+
+def warehouse_resume_job(spark, data_dir):
+    """Build from the loads before the boundary, run again on what is stored with all loads, and report the changes."""
+    raw, root = raw_tables(spark, data_dir), tables.new_work_dir(spark, "warehouse")
+    first = warehouse.update({name: rows.where(F.col("load_ts") < _ts(FIRST_RUN_BEFORE)) for name, rows in raw.items()}, root)
+    second = warehouse.update(raw, root)
+    return warehouse.with_failed_rules(warehouse.change_report(first, second), second, read_quality_rules(spark, data_dir))
 
 
 def gated_build_status_job(spark, data_dir):
@@ -700,7 +701,7 @@ def gated_build_status_job(spark, data_dir):
 
 def warehouse_incremental_build_job(spark, data_dir):
     """Run the warehouse load after load: append vault rows, continue the snapshot, refresh the aggregates."""
-    return incremental_build(spark, raw_tables(spark, data_dir), tables.new_work_dir(spark, "incremental"))
+    return incremental_build(raw_tables(spark, data_dir), tables.new_work_dir(spark, "incremental"))
 
 
 def vault_load_batches_job(spark, data_dir):
@@ -713,17 +714,7 @@ def vault_load_batches_job(spark, data_dir):
 
 def land_all_files_job(spark, data_dir):
     """Every readable .json landing file as raw rows, one per JSON element, loaded in one run."""
-    files = read_landing_files(spark, data_dir)
-    landed = landing.land_files(files, load_ts=_ts(LANDING_RUN_AT))
-    root = tables.new_work_dir(spark, "landing")
-    for ds, df in landing.landing_tables(landed).items():
-        tables.append_rows(df, f"{root}/{ds}_raw")
-    tables.append_rows(landing.rejected_files(files), f"{root}/_rejected")
-    parts = [
-        tables.read_table(spark, f"{root}/{ds}_raw", RAW_SCHEMA).select(F.lit(ds).alias("dataset"), "*")
-        for ds in landing.DATASETS
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return land_new_files(read_landing_files(spark, data_dir), tables.new_work_dir(spark, "landing"), LANDING_RUN_AT)
 
 
 def land_load_report_job(spark, data_dir):

@@ -15,53 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casting import wall_clock
-from vaultmart.operators import staging, vault
+from vaultmart.operators import staging
+from vaultmart.plans.warehouse import DEPENDENCIES, VAULT_LOADERS
 from vaultmart.sources import tables
 
-VAULT_TABLES = ["hub_customer", "hub_order", "link_order_customer", "sat_customer_details", "sat_order_details"]
-
-
 def _stored(spark, root, name, schema):
     return tables.read_table(spark, f"{root}/{name}", schema)
 
 
-def apply_batch(
-    spark: SparkSession,
-    stg_customers: DataFrame | None,
-    stg_orders: DataFrame | None,
-    root: str,
-) -> None:
-    """Append one batch (or any in-order group of batches) to the five vault tables.
+def new_rows(
+    spark: SparkSession, stg_customers: DataFrame | None, stg_orders: DataFrame | None, root: str
+) -> dict[str, DataFrame]:
+    """What one batch (or any in-order group of batches) adds to each vault table.
 
-    A feed passed as None has no rows in this batch and its tables are left
-    alone.
+    The tables of a feed passed as None are left out.
     """
-    loaders = {}
-    if stg_customers is not None:
-        loaders["hub_customer"] = (vault.hub_customer, stg_customers)
-        loaders["sat_customer_details"] = (vault.sat_customer_details, stg_customers)
-    if stg_orders is not None:
-        loaders["hub_order"] = (vault.hub_order, stg_orders)
-        loaders["link_order_customer"] = (vault.link_order_customer, stg_orders)
-        loaders["sat_order_details"] = (vault.sat_order_details, stg_orders)
-    if not loaders:
-        return
+    found = {}
+    for name, loader in VAULT_LOADERS.items():
+        stage = stg_customers if "customers" in DEPENDENCIES[name][0] else stg_orders
+        if stage is not None:
+            found[name] = loader(stage, _stored(spark, root, name, loader(stage).schema))
+    return found
 
-    def load(name: str) -> None:
-        loader, stage = loaders[name]
-        schema = loader(stage).schema
-        existing = _stored(spark, root, name, schema)
-        tables.append_rows(loader(stage, existing), f"{root}/{name}")
 
-    # The five tables are independent within a batch: their jobs run concurrently.
-    with ThreadPoolExecutor(max_workers=len(loaders)) as pool:
-        for f in [pool.submit(load, name) for name in loaders]:
-            f.result()
+def apply_batch(spark: SparkSession, stg_customers: DataFrame | None, stg_orders: DataFrame | None, root: str) -> None:
+    """Append a batch's new rows to the vault tables."""
+    added = new_rows(spark, stg_customers, stg_orders, root)
+    # The tables are independent within a batch: their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(VAULT_LOADERS)) as pool:
+        for job in [pool.submit(tables.append_rows, rows, f"{root}/{name}") for name, rows in added.items()]:
+            job.result()
 
 
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     parts = []
-    for name in VAULT_TABLES:
+    for name in VAULT_LOADERS:
         path = f"{root}/{name}"
         n = spark.read.parquet(path).count() if tables.path_exists(spark, path) else 0
         parts.append((name, n))

@@ -1,79 +1,113 @@
-"""Whole-warehouse builds: staging, vault, history, marts and column tests.
+"""The whole warehouse: staging, vault, history, marts and column tests.
 
-``build_models`` declares every model lazily from the three landing tables.
-``materialise`` writes them in dependency order so that each model reads its
-inputs from stored tables (typed staging is parsed once, not once per
-consumer), which is what a production build does.
+``update`` brings the models stored under a folder up to date with the landed
+rows.  It starts from nothing but what is stored there, so the first run builds
+everything and later runs add to it: staging takes new loads, the vault appends
+new keys and versions, the snapshot continues, the aggregates are refreshed with
+the look-back, and the customer dimension is rebuilt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vaultmart.operators import history, marts, staging, vault
+from vaultmart.operators import history, incremental, marts, quality, staging, vault
 from vaultmart.sources import tables
 
-MODEL_ORDER = [
-    "stg_customers",
-    "stg_orders",
-    "stg_inventory",
-    "hub_customer",
-    "hub_order",
-    "link_order_customer",
-    "sat_customer_details",
-    "sat_order_details",
-    "inventory_snapshot",
-    "dim_customer",
-    "mart_daily_revenue",
-    "mart_inventory_turnover",
-    "kpi_revenue_realization",
-    "kpi_repeat_purchase_share",
-    "kpi_repurchase_cycle",
-]
-
-# Direct inputs of each model (staging reads the landing tables).
+#: Models in build order, with the models each reads (staging reads the landing tables).
 DEPENDENCIES = {
     "stg_customers": [],
     "stg_orders": [],
     "stg_inventory": [],
     "hub_customer": ["stg_customers"],
-    "sat_customer_details": ["stg_customers"],
-    "dim_customer": ["hub_customer", "sat_customer_details"],
     "hub_order": ["stg_orders"],
     "link_order_customer": ["stg_orders"],
+    "sat_customer_details": ["stg_customers"],
     "sat_order_details": ["stg_orders"],
+    "inventory_snapshot": ["stg_inventory"],
+    "dim_customer": ["hub_customer", "sat_customer_details"],
     "mart_daily_revenue": ["stg_orders"],
+    "mart_inventory_turnover": ["inventory_snapshot"],
     "kpi_revenue_realization": ["stg_orders"],
     "kpi_repeat_purchase_share": ["stg_orders"],
     "kpi_repurchase_cycle": ["stg_orders"],
-    "inventory_snapshot": ["stg_inventory"],
-    "mart_inventory_turnover": ["inventory_snapshot"],
+}
+MODEL_ORDER = list(DEPENDENCIES)
+VAULT_LOADERS = {
+    "hub_customer": vault.hub_customer,
+    "hub_order": vault.hub_order,
+    "link_order_customer": vault.link_order_customer,
+    "sat_customer_details": vault.sat_customer_details,
+    "sat_order_details": vault.sat_order_details,
+}
+#: Columns that tell a model's rows apart (staging keeps repeated rows).
+MODEL_KEYS = {
+    "hub_customer": ["hash_customer_id"],
+    "hub_order": ["hash_order_id"],
+    "link_order_customer": ["hash_order_customer_id"],
+    "sat_customer_details": ["hash_customer_id", "loaded_at"],
+    "sat_order_details": ["hash_order_id", "loaded_at"],
+    "inventory_snapshot": ["scd_id"],
+    "dim_customer": ["customer_sk"],
+    "mart_daily_revenue": ["report_date"],
+    "mart_inventory_turnover": ["report_date"],
+    "kpi_revenue_realization": ["report_date"],
+    "kpi_repeat_purchase_share": ["report_date"],
+    "kpi_repurchase_cycle": ["report_date"],
 }
 
 
 def model_builders():
-    """Model name -> function of the dict of already built models."""
-    return {
-        "hub_customer": lambda m: vault.hub_customer(m["stg_customers"]),
-        "hub_order": lambda m: vault.hub_order(m["stg_orders"]),
-        "link_order_customer": lambda m: vault.link_order_customer(m["stg_orders"]),
-        "sat_customer_details": lambda m: vault.sat_customer_details(m["stg_customers"]),
-        "sat_order_details": lambda m: vault.sat_order_details(m["stg_orders"]),
-        "inventory_snapshot": lambda m: history.inventory_snapshot(m["stg_inventory"]),
-        "dim_customer": lambda m: history.dim_customer(m["hub_customer"], m["sat_customer_details"]),
-        "mart_daily_revenue": lambda m: marts.daily_revenue(m["stg_orders"]),
-        "mart_inventory_turnover": lambda m: marts.inventory_turnover(
-            history.open_versions(m["inventory_snapshot"])
-        ),
-        "kpi_revenue_realization": lambda m: marts.revenue_realization(m["stg_orders"]),
-        "kpi_repeat_purchase_share": lambda m: marts.repeat_purchase_share(m["stg_orders"]),
-        "kpi_repurchase_cycle": lambda m: marts.repurchase_cycle(marts.with_previous_order(m["stg_orders"])),
+    """Model name -> function of the dict of already built models and the model's stored rows, if any."""
+
+    def snapshot(m, stored=None):
+        stg = m["stg_inventory"]
+        return history.inventory_snapshot(stg) if stored is None else history.continue_snapshot(stored, stg)
+
+    def turnover(m, stored=None):
+        rows = history.open_versions(m["inventory_snapshot"])
+        return incremental.refresh(stored, rows, marts.inventory_turnover, "product_updated_at", "last_inventory_update")
+
+    def revenue(m, stored=None):
+        return incremental.refresh(stored, m["stg_orders"], marts.daily_revenue, "order_timestamp", "last_order_processed_at")
+
+    def realization(m, stored=None):
+        return incremental.refresh(stored, m["stg_orders"], marts.revenue_realization, "order_timestamp", "last_processed_at")
+
+    def repeat_share(m, stored=None):
+        stg = m["stg_orders"]
+        return incremental.refresh(
+            stored, stg, marts.repeat_purchase_share, "order_timestamp", "last_processed_at",
+            filtered_build=lambda cutoff: marts.repeat_purchase_share(stg, since=cutoff),
+        )
+
+    def cycle(m, stored=None):
+        seq = marts.with_previous_order(m["stg_orders"])
+        return incremental.refresh(
+            stored, seq, marts.repurchase_cycle, "order_timestamp", "last_processed_at",
+            filtered_build=lambda cutoff: marts.repurchase_cycle(seq, since=cutoff),
+        )
+
+    def loader(name):
+        return lambda m, stored=None: VAULT_LOADERS[name](m[DEPENDENCIES[name][0]], stored)
+
+    return {name: loader(name) for name in VAULT_LOADERS} | {
+        "inventory_snapshot": snapshot,
+        "dim_customer": lambda m, stored=None: history.dim_customer(m["hub_customer"], m["sat_customer_details"]),
+        "mart_daily_revenue": revenue,
+        "mart_inventory_turnover": turnover,
+        "kpi_revenue_realization": realization,
+        "kpi_repeat_purchase_share": repeat_share,
+        "kpi_repurchase_cycle": cycle,
     }
 
 
 def staged(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three staging models over the landing tables."""
     return {
         "stg_customers": staging.stg_customers(raw["customers"]),
         "stg_orders": staging.stg_orders(raw["orders"]),
@@ -81,51 +115,119 @@ def staged(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_models(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All fifteen models as lazy DataFrames over the landing tables."""
-    models = staged(raw)
-    builders = model_builders()
-    for name in MODEL_ORDER:
-        if name not in models:
-            models[name] = builders[name](models)
-    return models
+def with_inputs(names: Iterable[str]) -> set[str]:
+    """The named models and all that they are built from."""
+    found = set(names)
+    for name in reversed(MODEL_ORDER):
+        if name in found:
+            found.update(DEPENDENCIES[name])
+    return found
 
 
-def levels() -> list[list[str]]:
+def levels(names: Iterable[str]) -> list[list[str]]:
     """Models grouped so that each group depends only on earlier groups."""
-    done: set[str] = set()
-    out = []
-    while len(done) < len(MODEL_ORDER):
-        level = [m for m in MODEL_ORDER if m not in done and all(d in done for d in DEPENDENCIES[m])]
+    left, out = [m for m in MODEL_ORDER if m in set(names)], []
+    while left:
+        level = [m for m in left if not any(d in left for d in DEPENDENCIES[m])]
         out.append(level)
-        done.update(level)
+        left = [m for m in left if m not in level]
     return out
 
 
-def materialise(raw: dict[str, DataFrame], root: str, only: set[str] | None = None) -> dict[str, DataFrame]:
-    """Write the models under ``root`` level by level; returns readers of the written tables.
-
-    Staging, the dimension and the aggregates are overwritten; vault tables
-    are written by appending the loaders' new rows.  Models of one level do
-    not depend on each other, so their jobs are submitted concurrently.  With
-    ``only`` just those models are written.
+def _append_staging(rows: DataFrame, path: str) -> DataFrame:
+    """Adds the loads that are not staged yet."""
+    store = tables.AppendedTable(rows.sparkSession, path, rows.schema)
+    if store.parts():
+        rows = rows.join(store.read().select("loaded_at").distinct(), "loaded_at", "left_anti")
+    store.append(rows)
+    return store.read()
+
+
+def _append_vault(build, models: dict[str, DataFrame], source: str, path: str) -> DataFrame:
+    """Adds new keys or versions; loads before the newest stored one were applied by earlier runs."""
+    rows = models[source]
+    store = tables.AppendedTable(rows.sparkSession, path, build(models).schema)
+    stored = store.read() if store.parts() else None
+    newest = None if stored is None else incremental.greatest_time(stored, "loaded_at")
+    if newest is not None:
+        rows = rows.where(F.col("loaded_at") >= newest)
+    store.append(build({source: rows}, stored))
+    return store.read()
+
+
+def _rewrite(build, models: dict[str, DataFrame], path: str) -> DataFrame:
+    """Writes a new version of a table that changes, from its newest one."""
+    spark = next(iter(models.values())).sparkSession
+    newest = tables.VersionedTable(spark, path, None).latest_version()
+    if newest is None:
+        made = build(models)
+    else:
+        made = build(models, spark.read.parquet(f"{path}/v={newest:012d}"))
+    store = tables.VersionedTable(spark, path, made.schema)
+    store.write(made, (newest or 0) + 1)
+    return store.read()
+
+
+def update(raw: dict[str, DataFrame], root: str, only: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Bring the models under ``root`` up to date with the landed rows; returns readers of them.
+
+    Loads must arrive in order of their load time; a repeated run without new
+    loads adds nothing.  Models that do not depend on each other are written
+    concurrently.  With ``only``, those models and their inputs are built.
     """
     models: dict[str, DataFrame] = {}
-    lazy = staged(raw)
-    builders = model_builders()
+    lazy, builders = staged(raw), model_builders()
 
     def write(name: str) -> DataFrame:
-        df = lazy[name] if name in lazy else builders[name](models)
         path = f"{root}/{name}"
-        if name.startswith(("hub_", "link_", "sat_")):
-            tables.append_rows(df, path)
-            return df.sparkSession.read.schema(df.schema).parquet(path)
-        return tables.replace_table(df, path)
-
-    for level in levels():
-        names = [n for n in level if only is None or n in only]
-        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-            futures = {n: pool.submit(write, n) for n in names}
-            for n, f in futures.items():
-                models[n] = f.result()
+        if name in lazy:
+            return _append_staging(lazy[name], path)
+        if name in VAULT_LOADERS:
+            return _append_vault(builders[name], models, DEPENDENCIES[name][0], path)
+        return _rewrite(builders[name], models, path)
+
+    for level in levels(with_inputs(only if only is not None else MODEL_ORDER)):
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            models.update(zip(level, pool.map(write, level)))
     return models
+
+
+def row_counts(models: dict[str, DataFrame], column: str = "model_name") -> DataFrame:
+    """A row per table with its ``row_count``."""
+    out = None
+    for name, df in models.items():
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(column), "row_count")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def with_failed_rules(per_model: DataFrame, models: dict[str, DataFrame], rules: DataFrame, column: str = "model_name") -> DataFrame:
+    """``per_model`` with the number of declared column tests that each model fails."""
+    report = quality.quality_report(models, rules).where(F.col("status") == "fail")
+    failed = report.groupBy(F.col("model_name").alias(column)).agg(F.count(F.lit(1)).alias("failed_rules"))
+    return per_model.join(failed, column, "left").withColumn("failed_rules", F.coalesce("failed_rules", F.lit(0)).cast("bigint"))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """One row with the number of rows whose key remains but that differ in another column (null equals null)."""
+    others = [c for c in before.columns if c not in key]
+    old = before.select(*[F.col(k).alias(f"_{k}") for k in key], F.struct(*others).alias("_old"))
+    new = after.select(*key, F.struct(*others).alias("_new"))
+    same = [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in key]
+    return old.join(new, same).where(~F.col("_old").eqNullSafe(F.col("_new"))).agg(F.count(F.lit(1)).alias("changed_rows"))
+
+
+def change_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """A row per model: ``first_rows``, ``added_rows`` and ``changed_rows`` from one run to the next."""
+    out = None
+    for name, new in after.items():
+        first = before[name].agg(F.count(F.lit(1)).alias("first_rows"))
+        then = new.agg(F.count(F.lit(1)).alias("_rows"))
+        key = MODEL_KEYS.get(name)
+        changed = changed_rows(before[name], new, key) if key else first.select(F.lit(0).cast("bigint").alias("changed_rows"))
+        # Each side is one row.
+        one = first.join(then, F.lit(True)).join(changed, F.lit(True)).select(
+            F.lit(name).alias("model_name"), "first_rows", (F.col("_rows") - F.col("first_rows")).alias("added_rows"), "changed_rows"
+        )
+        out = one if out is None else out.unionByName(one)
+    return out

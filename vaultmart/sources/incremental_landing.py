@@ -1,39 +1,39 @@
 """Restartable landing: each run loads only paths no earlier run processed.
 
-Processed paths are recorded durably in a ledger next to the landing tables,
-so a run after a stop, or a repeated run, never lands a file twice - even when
-the same path arrives again later.
+What a run reads - raw rows, rejected files and files without rows - is one part
+of one table, so it counts as a whole or not at all.  The landing tables, the
+rejected files and the list of processed paths are all read from that table:
+a run after a stop, or a repeated run, never lands a file twice, even when the
+same path arrives again later.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casting import wall_clock
 from vaultmart.sources import landing, tables
 
-LEDGER_SCHEMA = "file_path string, processed_at timestamp_ntz"
+
+def landing_store(spark: SparkSession, root: str) -> tables.AppendedTable:
+    """The table of all landing runs under ``root``."""
+    return tables.AppendedTable(spark, root, landing.OUTCOME_SCHEMA, landing.OUTCOME_PARTITIONS)
 
 
 def land_new_files(files: DataFrame, root: str, run_at: dt.datetime) -> DataFrame:
     """Land the not yet processed ``.json`` paths of ``files``; returns this run's raw rows."""
-    spark = files.sparkSession
-    ledger_path = f"{root}/_processed"
-    ledger = tables.read_table(spark, ledger_path, spark.createDataFrame([], LEDGER_SCHEMA).schema)
-    candidates = files.where(landing.is_landing_json(F.col("file_path")))
-    new = candidates.join(ledger.select("file_path"), "file_path", "left_anti")
-    run_ts = wall_clock(run_at)
-    landed = landing.land_files(new, load_ts=run_ts)
-    run_dir = f"{root}/_runs/{run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    tables.append_rows(landed, run_dir)
-    for ds, df in landing.landing_tables(spark.read.parquet(run_dir)).items():
-        tables.append_rows(df, f"{root}/{ds}_raw")
-    tables.append_rows(landing.rejected_files(new), f"{root}/_rejected")
-    tables.append_rows(
-        new.select("file_path").distinct().select("file_path", run_ts.alias("processed_at")), ledger_path
-    )
-    return spark.read.schema(landed.schema).parquet(run_dir)
+    store = landing_store(files.sparkSession, root)
+    if store.parts():
+        processed = store.read().select(F.col("file_name").alias("file_path")).distinct()
+        files = files.join(processed, "file_path", "left_anti")
+    part = store.append(landing.file_outcomes(files, load_ts=wall_clock(run_at)))
+    return landing.landed_rows(store.read([part]))
+
+
+def landing_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three landing tables (file_name, raw_data, load_ts) with the rows of all finished runs."""
+    outcomes = landing_store(spark, root).read()
+    return {dataset: landing.landing_table(outcomes, dataset) for dataset in landing.DATASETS}

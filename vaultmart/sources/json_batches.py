@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.operators.sequence import ordered_sequence
+from vaultmart.sources.landing import is_json_document
 
 ROWS_PER_FILE = 10_000
 
 
 def plan_batches(raw: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Assign every parseable raw row to (load_day, file_no); fewest files, none over the limit."""
-    valid = raw.where(F.try_parse_json(F.col("raw_data")).isNotNull()).select(
+    valid = raw.where(is_json_document(F.col("raw_data"))).select(
         F.to_date("load_ts").alias("load_day"), "raw_data", "file_name"
     )
     numbered = ordered_sequence(valid, ["load_day"], ["file_name", "raw_data"], seq_col="_n")
@@ -38,7 +39,8 @@ def _write_files(rows) -> None:
     import pyarrow.fs as pafs
 
     for row in rows:
-        fs, path = pafs.FileSystem.from_uri(row["path"])
+        # Arrow knows S3 by another scheme than Hadoop.
+        fs, path = pafs.FileSystem.from_uri(row["path"].replace("s3a://", "s3://", 1))
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with fs.open_output_stream(path) as out:
             out.write(row["value"].encode("utf-8"))

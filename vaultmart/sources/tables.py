@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """A folder's absolute path without scheme and host."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
@@ -104,6 +111,40 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+class AppendedTable:
+    """An insert-only table kept as parts, each committed whole.
+
+    A part counts once its write has finished (Spark's ``_SUCCESS`` marker), so
+    what a stopped run left behind is never read.  A reader keeps to the parts
+    there were when it was made.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
+
+    def parts(self) -> list[str]:
+        """Folders of the finished parts: one for each append, whatever their rows."""
+        found = (f"{self.root}/{name}" for name in list_dirs(self.spark, self.root) if name.startswith("part="))
+        return [folder for folder in found if path_exists(self.spark, f"{folder}/_SUCCESS")]
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all finished parts, or of the given ones."""
+        parts = self.parts() if parts is None else parts
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        table = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*parts)
+        return table.select(*self.schema.fieldNames())
+
+    def append(self, df: DataFrame) -> str:
+        """Adds the rows as one part and returns its folder."""
+        folder = f"{self.root}/part={uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.partitionBy(*self.partition_by).parquet(folder)
+        return folder
+
+
 class VersionedTable:
     """A rewritten table kept as numbered, immutable version folders.
 

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from vaultmart.functions.casting import wall_clock
 from vaultmart.operators import history, incremental, marts, staging
-from vaultmart.plans import vault_batches
+from vaultmart.plans import vault_batches, warehouse
 from vaultmart.sources import landing, tables
 from vaultmart.sources.raw_tables import LANDING_FILES_SCHEMA, RAW_SCHEMA
 
@@ -79,46 +79,65 @@ def _upto_epoch(spark, root, epoch, schema):
 # ---------------------------------------------------------------- landing
 
 
-LEDGER_SCHEMA = StructType([StructField("file_path", StringType())])
-LANDED_SCHEMA = StructType(
-    [
-        StructField("dataset", StringType()),
-        StructField("file_name", StringType()),
-        StructField("raw_data", StringType()),
-        StructField("load_ts", TimestampNTZType()),
-    ]
-)
-
-
 def stream_land_files(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Land arriving files; each path once, at its first arrival; rejected files kept whole."""
+    landed = f"{root}/landed"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        done = _earlier_epochs(spark, f"{root}/_processed", epoch, LEDGER_SCHEMA)
-        files = batch.where(landing.is_landing_json(F.col("file_path"))).join(done, "file_path", "left_anti")
-        landing.land_files(files).write.mode("overwrite").parquet(_epoch_dir(f"{root}/landed", epoch))
-        landing.rejected_files(files).write.mode("overwrite").parquet(_epoch_dir(f"{root}/_rejected", epoch))
-        files.select("file_path").distinct().write.mode("overwrite").parquet(_epoch_dir(f"{root}/_processed", epoch))
+        done = _earlier_epochs(spark, landed, epoch, landing.OUTCOME_SCHEMA).select(F.col("file_name").alias("file_path"))
+        outcomes = landing.file_outcomes(batch.join(done.distinct(), "file_path", "left_anti"))
+        outcomes.write.mode("overwrite").partitionBy(*landing.OUTCOME_PARTITIONS).parquet(_epoch_dir(landed, epoch))
 
     stream = table_stream(spark, data_dir, "landing_files", LANDING_FILES_SCHEMA, files_per_trigger)
     run_until_caught_up(stream, handle, f"{root}/_checkpoint")
-    return _upto_epoch(spark, f"{root}/landed", 1 << 40, LANDED_SCHEMA)
+    return landing.landed_rows(_upto_epoch(spark, landed, 1 << 40, landing.OUTCOME_SCHEMA))
 
 
 # ---------------------------------------------------------------- vault
 
 
-def stream_vault_load(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Load hubs, link and satellites from the customer and order landing streams."""
-    def customers(batch: DataFrame, epoch: int) -> None:
-        vault_batches.apply_batch(spark, staging.stg_customers(batch), None, f"{root}/vault")
+def _newest_load(spark: SparkSession, received: str, before: int) -> DataFrame | None:
+    """The staged rows of the newest load that the micro-batches before ``before`` brought."""
+    epochs = [d for d in tables.list_dirs(spark, received) if int(d.removeprefix("epoch=")) < before]
+    epochs = [d for d in epochs if tables.path_exists(spark, f"{received}/{d}/_SUCCESS")]
+    if not epochs:
+        return None
+    rows = spark.read.parquet(f"{received}/{epochs[-1]}")
+    newest = incremental.greatest_time(rows, "loaded_at")
+    return None if newest is None else rows.where(F.col("loaded_at") == newest)
+
 
-    def orders(batch: DataFrame, epoch: int) -> None:
-        vault_batches.apply_batch(spark, None, staging.stg_orders(batch), f"{root}/vault")
+def stream_vault_load(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Load hubs, link and satellites from the customer and order landing streams; each table's number of rows.
 
-    run_until_caught_up(table_stream(spark, data_dir, "customers_raw", RAW_SCHEMA, files_per_trigger), customers, f"{root}/_checkpoint_customers")
-    run_until_caught_up(table_stream(spark, data_dir, "orders_raw", RAW_SCHEMA, files_per_trigger), orders, f"{root}/_checkpoint_orders")
-    return vault_batches.table_sizes(spark, f"{root}/vault")
+    More of the newest load may still come, and a satellite keeps one row of a
+    key and load.  So a load is appended when a later one arrives; until then
+    its rows wait, and the sizes count what they would add.
+    """
+    vault_root = f"{root}/vault"
+
+    def load(dataset: str, stage, apply) -> DataFrame | None:
+        received = f"{root}/_received/{dataset}"
+
+        def handle(batch: DataFrame, epoch: int) -> None:
+            waiting, rows = _newest_load(spark, received, epoch), stage(batch)
+            rows = rows if waiting is None else rows.unionByName(waiting)
+            rows.write.mode("overwrite").parquet(_epoch_dir(received, epoch))
+            rows = spark.read.parquet(_epoch_dir(received, epoch))
+            newest = incremental.greatest_time(rows, "loaded_at")
+            if newest is not None:
+                apply(rows.where(F.col("loaded_at") < newest))
+
+        stream = table_stream(spark, data_dir, f"{dataset}_raw", RAW_SCHEMA, files_per_trigger)
+        run_until_caught_up(stream, handle, f"{root}/_checkpoint_{dataset}")
+        return _newest_load(spark, received, 1 << 40)
+
+    customers = load("customers", staging.stg_customers, lambda rows: vault_batches.apply_batch(spark, rows, None, vault_root))
+    orders = load("orders", staging.stg_orders, lambda rows: vault_batches.apply_batch(spark, None, rows, vault_root))
+    waiting = vault_batches.new_rows(spark, customers, orders, vault_root)
+    sizes = vault_batches.table_sizes(spark, vault_root).unionByName(warehouse.row_counts(waiting, "table_name")) if waiting else (
+        vault_batches.table_sizes(spark, vault_root))
+    return sizes.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
 # ---------------------------------------------------------------- per-epoch load ranges
