@@ -204,7 +204,9 @@ def orphan_order_links_job(spark, data_dir):
     )
     hub_c = vault.hub_customer(_customers(spark, data_dir))
     hub_o = vault.hub_order(stg)
-    orphans = links.join(hub_c.select("hash_customer_id"), "hash_customer_id", "left_anti")
+    # Only distinct customers meet the hub, so one with very many orders makes no large group.
+    unknown = stg.select("hash_customer_id").distinct().join(hub_c.select("hash_customer_id"), "hash_customer_id", "left_anti")
+    orphans = links.join(unknown, "hash_customer_id", "left_semi")
     return orphans.join(hub_o.select("hash_order_id", "order_id"), "hash_order_id", "left").select(
         F.lower(F.hex("hash_order_customer_id")).alias("link_key"),
         "order_id",
