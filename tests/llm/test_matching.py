@@ -1,10 +1,12 @@
 """Benchmark passages and paragraph fingerprints.  The passages are made up for the tests."""
 
+from itertools import combinations
+
 import numpy as np
 
 from tests.llm.rows import DOCUMENTS, documents, text
 from vaultmart.llm import multiset_hash as prints
-from vaultmart.llm.decontaminate import find_passages
+from vaultmart.llm.decontaminate import PassageIndex, find_passages
 
 PASSAGE = "seven grey herons waited on the frozen lake while the last ferry turned slowly towards the distant northern shore"
 
@@ -21,6 +23,27 @@ def test_passages(spark):
     assert find_passages(documents(spark), benchmark.where("false")).count() == 0
 
 
+def test_changed_words_anywhere():
+    for length in (*range(1, 17), 20):
+        item = [f"w{n}" for n in range(length)]
+        find = PassageIndex([(1, " ".join(item))]).find
+        for changed in combinations(range(length), length // 5):
+            words = ["other" if n in changed else w for n, w in enumerate(item)]
+            assert find(" ".join(words)) == [(1, length, length - len(changed), (length - len(changed)) / length)], changed
+        if length < 13:
+            changed = length // 5 + 1
+            assert not find(" ".join(["other"] * changed + item[changed:]))
+
+
+def test_every_fifth_word_changed():
+    item = [f"w{n}" for n in range(60)]
+    find = PassageIndex([(1, " ".join(item))]).find
+    for first in range(5):
+        words = ["other" if n % 5 == first else w for n, w in enumerate(item)]
+        assert find(" ".join(words)) == [(1, 60, 48, 0.8)]
+    assert find(" ".join(item[20:31])) == [] and find("a " + " ".join(item[20:31]) + " b") == [(1, 13, 11, 11 / 60)]
+
+
 def test_paragraphs_add_up():
     one, two, both = (prints.fingerprint(text(*n)) for n in ((0, 1), (2, 3), (2, 0, 3, 1)))
     assert (prints.insert(one, two) == both).all() and (prints.delete(both, two) == one).all()

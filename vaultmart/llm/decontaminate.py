@@ -9,6 +9,7 @@ the two texts are compared word by word along the same alignment.
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,12 +18,23 @@ from pyspark.sql import functions as F
 from vaultmart.llm.columns import with_columns
 
 WORD = re.compile(r"\w+")
-#: Window positions that count.  Each mask ignores other positions.
-MASKS = ("1101100101", "1010011011", "1110010011", "11111111")
+#: Window positions that count.  Each mask ignores other positions.  Wherever the differences are in a stretch of
+#: 13 or more words of which 80% are equal, at least one of these masks fits between them.
+MASKS = ("1101111", "11010001011", "1110001000101")
 #: Benchmark words compared at once; larger benchmarks are taken in slices, each in a pass over the documents.
 SLICE_WORDS = 5_000_000
 
 
+def whole_masks(words: int, differences: int) -> list[str]:
+    """Masks as long as a short item, of which one fits wherever at most so many of its words differ.
+
+    The words are cut into two blocks more than can hold a difference, so two blocks are equal throughout.
+    """
+    blocks = [n * (differences + 2) // words for n in range(words)]
+    pairs = combinations(range(differences + 2), 2)
+    return sorted({"".join("01"[b in pair] for b in blocks) for pair in pairs} - {"0" * words})
+
+
 class PassageIndex:
     """The seeds of some benchmark items."""
 
@@ -33,22 +45,20 @@ class PassageIndex:
         self.items = [(i, np.array([number(w) for w in WORD.findall((t or "").lower())], np.int64)) for i, t in items]
         self.items = [(i, codes) for i, codes in self.items if len(codes)]
         self.multipliers = np.random.default_rng(1).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-        # Items shorter than a mask are looked up by all their words.
-        short = {len(c) for _, c in self.items if len(c) < max(map(len, masks))}
+        # Items shorter than a stretch or a mask have masks of their own length.
+        widest = max(least_words, *map(len, masks))
+        groups = [(mask, [o for o, (_, c) in enumerate(self.items) if len(c) >= widest]) for mask in masks]
+        for n in sorted({len(c) for _, c in self.items if len(c) < widest}):
+            owners = [o for o, (_, c) in enumerate(self.items) if len(c) == n]
+            groups += [(mask, owners) for mask in whole_masks(n, int(n * (1 - similarity) + 1e-9))]
         self.seeds = []
-        for mask in [*masks, *("1" * n for n in sorted(short) if "1" * n not in masks)]:
-            keys, owners, places = [], [], []
-            for owner, (_, codes) in enumerate(self.items):
-                if set(mask) == {"1"} and len(mask) in short and mask not in masks and len(codes) != len(mask):
-                    continue
-                at, key = self.hashes(codes, mask)
-                keys.append(key)
-                owners.append(np.full(len(at), owner))
-                places.append(at)
-            if keys:
-                key = np.concatenate(keys)
+        for mask, owners in groups:
+            if owners:
+                found = [self.hashes(self.items[o][1], mask) for o in owners]
+                key = np.concatenate([k for _, k in found])
                 order = np.argsort(key, kind="stable")
-                self.seeds.append((mask, key[order], np.concatenate(owners)[order], np.concatenate(places)[order]))
+                owner = np.repeat(owners, [len(k) for _, k in found])
+                self.seeds.append((mask, key[order], owner[order], np.concatenate([at for at, _ in found])[order]))
 
     def hashes(self, codes: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every window whose counted words are all benchmark words."""
@@ -66,15 +76,15 @@ class PassageIndex:
         return at, key
 
     def overlap(self, codes: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
-        """Words and equal words of the best stretch of an alignment that is at least ``similarity`` alike."""
+        """Words and equal words of the longest stretch of an alignment that is at least ``similarity`` alike."""
         a, b = max(0, shift), min(len(codes), shift + len(item))
         equal = codes[a:b] == item[a - shift : b - shift]
-        # The stretch with the largest sum, where a difference costs as much as the equal words that may pay for it.
+        # A stretch is alike enough if its sum is not negative, so it begins where the sum so far is no larger than at its end.
         gain = np.cumsum(np.where(equal, 1 - self.similarity, -self.similarity)).round(9)
         gain = np.concatenate([[0.0], gain])
-        rise = gain - np.minimum.accumulate(gain)
-        end = int(rise.argmax())
-        start = int(gain[: end + 1].argmin())
+        starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+        end = int((np.arange(len(gain)) - starts).argmax())
+        start = int(starts[end])
         return end - start, int(equal[start:end].sum())
 
     def find(self, text: str | None) -> list[tuple[int, int, int, float]]:
@@ -115,7 +125,8 @@ def find_passages(
 
     An item is held when a stretch of at least ``least_words`` of its words (all
     of a shorter item) is in the document in order, with at least ``similarity``
-    of the words equal.  Words are compared in lower case, without punctuation.
+    of the words equal; ``n_words`` and ``n_equal`` are those of the longest
+    such stretch.  Words are compared in lower case, without punctuation.
     Null and empty texts hold nothing and are in no document; repeated rows are
     each reported.
     """
