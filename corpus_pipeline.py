@@ -31,21 +31,28 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
+def with_identity(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_row`` that only rows with the same id and text share; rows without an id come last."""
+    text = [F.xxhash64("text").alias("low"), F.xxhash64(F.lit("text"), "text").alias("high")]
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *text))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
+    """Keeps one document of each group of near duplicates: that with the smallest id, or any if none has an id.
 
-    Of repeated rows of that id one stays, and so does one row without an id of
-    a group in which no row has one.
+    Documents that share an id, or have none, are told apart by their texts.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    docs = with_identity(docs)
+    groups = simhash.near_duplicates(docs, key="_row")
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return docs.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    held = decontaminate.find_passages(docs, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(held, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """Drops documents that hold a passage of the benchmark, and no others that share their id."""
+    docs = with_identity(docs)
+    held = decontaminate.find_passages(docs, table(spark, sf_dir, "benchmark"), key="_row").select("_row").distinct()
+    return docs.join(held, "_row", "left_anti").drop("_row")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
