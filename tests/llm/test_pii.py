@@ -63,3 +63,13 @@ def test_accounts_and_context(spark):
     assert [(s.start, s.end, s.score) for s in found[1]] == [(5, 32, 0.9)]
     assert not found[2]
     assert [(s.start, s.end, s.score) for s in found[3]] == [(2, 24, 0.8)]
+
+
+def test_accounts_before_other_words(spark):
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874",
+                "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "ES9121000418450200051332"]
+    after = ["", " BIC", " 250 EUR", " BANK 1234", " 12.50", ", GB82 WEST 1234 5698 7654 32", " GB82 WEST 1234 5698 7654 32"]
+    rows = [(n, a + b) for n, (a, b) in enumerate((a, b) for a in accounts for b in after)]
+    for r in find_personal_data(documents(spark, rows)).collect():
+        found = [r.text[s.start : s.end] for s in r.spans if s.kind == "iban"]
+        assert found == [a for a in (*accounts, "GB82 WEST 1234 5698 7654 32") if a in r.text], r.text
