@@ -46,6 +46,15 @@ def test_main_text():
     assert main_text(plain) == "\n\n".join(["Head", prose.strip(), prose.strip()])
 
 
+def test_short_parts_of_an_undeclared_article():
+    prose = "The mill stood by the river, and nobody, not even the miller, knew its age. " * 8
+    short = "<ul><li>one</li><li>two</li></ul>", "<table><tr><td>a</td><td>b</td></tr></table>", "<pre>x = 1</pre>", "<h3>End</h3>"
+    parts = ["one", "two", "a", "b", "x = 1", "End"]
+    for body in (f"<p>{prose}</p>", f"<p>{prose}</p><p>{prose}</p>", f"<div>{prose}</div><div>{prose}</div>"):
+        page = f"<body><div class=top><a href=x>Start</a></div><div class=text>{''.join(short)}{body}{''.join(short)}</div><div class=end>Links</div></body>"
+        assert main_text(page).split("\n\n") == [*parts, *[prose.strip()] * body.count("</"), *parts]
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "no tags"), (4, "<p"), (5, "<" * 20_000), (6, "<div>" * 3000 + "deep"), (7, "</p></div>x"), (8, "<script>never closed")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, html string")).collect()

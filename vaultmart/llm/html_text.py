@@ -40,6 +40,10 @@ BLOCKS = frozenset(
     "hr main menu nav ol p pre section table ul".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements that are parts of a text: an article is around them, not in one of them.
+TEXT_PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th blockquote pre figure figcaption".split()
+)
 #: Elements that are never part of an article.
 APART = frozenset("head nav footer aside form menu dialog button select object".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu form".split())
@@ -69,22 +73,32 @@ def is_apart(tag: str, attributes: str, within_article: bool) -> bool:
     return False
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of every block outside the parts that are no article, in page order."""
+def text_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], list[int]]:
+    """(path, text) of every block outside the parts that are no article, in page order.
+
+    Also, for each block, how many elements have been open since the block before it.
+    """
     blocks: list[tuple[tuple[str, ...], str]] = []
+    shared: list[int] = []
+    lowest = 0  # open elements that the last block is in too
     stack: list[tuple[str, str, bool]] = []  # tag, name in the path, apart
     words: list[str] = []
     at = 0
 
     def close_block():
+        nonlocal lowest
         text = " ".join("".join(words).split())
         words.clear()
         if text:
             blocks.append((tuple(name for _, name, _ in stack), text))
+            shared.append(lowest)
+            lowest = len(stack)
 
     def pop_to(depth: int):
+        nonlocal lowest
         close_block()
         del stack[depth:]
+        lowest = min(lowest, depth)
 
     for token in [*TOKEN.finditer(page), None]:
         if not stack or not stack[-1][2]:
@@ -113,7 +127,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         kinds = [v for name, *values in ATTRIBUTE.findall(token[4]) if name.lower() == "class" for v in values if v]
         stack.append((tag, ".".join([tag, *kinds]), apart))
     close_block()
-    return blocks
+    return blocks, shared
 
 
 def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
@@ -138,21 +152,24 @@ def main_text(page: str | None) -> str:
     Character references are decoded and white space within a block becomes one
     space.  A null page is empty; one without tags is a single block.
     """
-    blocks = text_blocks(page or "")
+    blocks, shared = text_blocks(page or "")
     if not blocks:
         return ""
     content = content_paths(blocks)
     declared = {path[: i + 1] for path in content for i, name in enumerate(path) if name.split(".")[0] in ARTICLE}
     if declared:  # an article or main element around content paths holds the article with its headings
         return "\n\n".join(t for path, t in blocks if any(path[: len(d)] == d for d in declared))
-    holder = min(content, key=len)
-    while any(path[: len(holder)] != holder for path in content):
-        holder = holder[:-1]
     chosen = [i for i, (path, _) in enumerate(blocks) if path in content]
     first, last = chosen[0], chosen[-1]
-    while first and re.match(r"h[1-6]\b", (blocks[first - 1][0] or ("",))[-1]):
+    path = blocks[first][0]
+    depth = min([len(path), *shared[first + 1 : last + 1]])  # of the innermost element around all content blocks
+    while depth and path[depth - 1].split(".")[0] in TEXT_PARTS:
+        depth -= 1
+    while first and shared[first] >= depth:
         first -= 1
-    return "\n\n".join(t for path, t in blocks[first : last + 1] if path[: len(holder)] == holder)
+    while last + 1 < len(blocks) and shared[last + 1] >= depth:
+        last += 1
+    return "\n\n".join(t for _, t in blocks[first : last + 1])
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", text: str = "text") -> DataFrame:
