@@ -55,6 +55,12 @@ def test_short_parts_of_an_undeclared_article():
         assert main_text(page).split("\n\n") == [*parts, *[prose.strip()] * body.count("</"), *parts]
 
 
+def test_text_after_a_self_closed_icon():
+    icons = '<svg class="a>b"/>', "<svg/>", '<svg><path d="x"/>no text</svg>'
+    for icon in icons:
+        assert main_text(f"<article><p>One {icon} two.</p><p>Three.</p></article>") == "One two.\n\nThree."
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "no tags"), (4, "<p"), (5, "<" * 20_000), (6, "<div>" * 3000 + "deep"), (7, "</p></div>x"), (8, "<script>never closed")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, html string")).collect()
