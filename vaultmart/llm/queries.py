@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmart.llm import decontaminate, html_text, language, lines, pieces, pii, simhash, token_files, warc
+from vaultmart.llm import decontaminate, html_text, language, lines, pieces, pii, resampling, simhash, token_files, warc, whitening
 from vaultmart.sources.tables import new_work_dir
 
 
@@ -110,3 +110,27 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "tokens")
     token_files.write_token_files(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vec_id, component, n, deviation, whitened, explained, identity_error, wide_deviation), a row per component.
+
+    ``deviation`` is null where it does not fit a long; ``wide_deviation`` always holds it.
+    """
+    vectors = table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", whitening.on_grid(F.col("embedding"), steps=64, offset=1_000_000).alias("x"))
+    found, model = whitening.whiten(vectors, components=32)
+    n, shares, error = (model.n, model.explained, model.identity_error) if model else (0, [], 0.0)
+    rows = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"), "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "at").alias("explained"),
+        F.lit(error).alias("identity_error"), F.col("deviation").alias("wide_deviation"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_features, weight, score, rank): a tenth of the documents, drawn by likeness to the benchmark's words."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return resampling.resample(docs, benchmark, percent=10, seed=2024, shortest=1, longest=1, buckets=10_000, least_words=20)
