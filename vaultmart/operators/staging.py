@@ -9,7 +9,7 @@ downstream job does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions import (
@@ -93,8 +93,11 @@ def stg_orders(orders_raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_inventory(inventory_raw: DataFrame) -> DataFrame:
-    """Typed inventory with a hex key; updated_at is an instant (offset applied, UTC default)."""
+def stg_inventory(inventory_raw: DataFrame, *kept: Column) -> DataFrame:
+    """Typed inventory with a hex key; updated_at is an instant (offset applied, UTC default).
+
+    ``kept`` are columns of the landing table to carry along.
+    """
     j = record_fields("raw_data", INVENTORY_FIELDS)
     return inventory_raw.select(
         hex_key(j.getField("product_id")).alias("hash_product_id"),
@@ -104,6 +107,7 @@ def stg_inventory(inventory_raw: DataFrame) -> DataFrame:
         money(j.getField("unit_cost")).alias("unit_cost"),
         iso_instant(j.getField("updated_at")).alias("updated_at"),
         F.col("load_ts").alias("loaded_at"),
+        *kept,
     )
 
 

@@ -2,19 +2,21 @@
 
 ``update`` brings the models stored under a folder up to date with the landed
 rows.  It starts from nothing but what is stored there, so the first run builds
-everything and later runs add to it: staging takes new loads, the vault appends
+everything and later runs add to it: staging takes new files, the vault appends
 new keys and versions, the snapshot continues, the aggregates are refreshed with
 the look-back, and the customer dimension is rebuilt.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.casting import wall_clock
 from vaultmart.operators import history, incremental, marts, quality, staging, vault
 from vaultmart.sources import tables
 
@@ -44,6 +46,8 @@ VAULT_LOADERS = {
     "sat_customer_details": vault.sat_customer_details,
     "sat_order_details": vault.sat_order_details,
 }
+#: Daily tables that are refreshed with a look-back.
+AGGREGATES = [name for name in DEPENDENCIES if name.startswith(("mart_", "kpi_"))]
 #: Columns that tell a model's rows apart (staging keeps repeated rows).
 MODEL_KEYS = {
     "hub_customer": ["hash_customer_id"],
@@ -134,57 +138,79 @@ def levels(names: Iterable[str]) -> list[list[str]]:
     return out
 
 
-def _append_staging(rows: DataFrame, path: str) -> DataFrame:
-    """Adds the loads that are not staged yet."""
-    store = tables.AppendedTable(rows.sparkSession, path, rows.schema)
-    if store.parts():
-        rows = rows.join(store.read().select("loaded_at").distinct(), "loaded_at", "left_anti")
-    store.append(rows)
-    return store.read()
-
-
-def _append_vault(build, models: dict[str, DataFrame], source: str, path: str) -> DataFrame:
-    """Adds new keys or versions; loads before the newest stored one were applied by earlier runs."""
-    rows = models[source]
-    store = tables.AppendedTable(rows.sparkSession, path, build(models).schema)
-    stored = store.read() if store.parts() else None
-    newest = None if stored is None else incremental.greatest_time(stored, "loaded_at")
-    if newest is not None:
-        rows = rows.where(F.col("loaded_at") >= newest)
-    store.append(build({source: rows}, stored))
-    return store.read()
-
-
-def _rewrite(build, models: dict[str, DataFrame], path: str) -> DataFrame:
-    """Writes a new version of a table that changes, from its newest one."""
-    spark = next(iter(models.values())).sparkSession
-    newest = tables.VersionedTable(spark, path, None).latest_version()
-    if newest is None:
-        made = build(models)
+def staged_with_files(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The staging models as they are stored: each row with the file that it comes from."""
+    return staged(raw) | {"stg_inventory": staging.stg_inventory(raw["inventory"], F.col("file_name").alias("source_file_name"))}
+
+
+def staging_model(name: str) -> str:
+    """The staging model that a model is built from, directly or not."""
+    return name if not DEPENDENCIES[name] else staging_model(DEPENDENCIES[name][0])
+
+
+def _stage(rows: DataFrame, store: tables.LoadedTable) -> None:
+    """Adds the rows of files that are not staged yet, whatever their load time."""
+    staged = store.read()
+    if staged is not None:
+        files = staged.select(F.col("source_file_name").alias("_file"), F.col("loaded_at").alias("_load")).distinct()
+        same = rows["source_file_name"].eqNullSafe(files["_file"]) & rows["loaded_at"].eqNullSafe(files["_load"])
+        rows = rows.join(files, same, "left_anti")
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if last is not None or staged is None:
+        store.write(rows, 0, tables.load_text(first), tables.load_text(last))
+
+
+def _update_model(name: str, build, models: dict[str, DataFrame], staged: tables.LoadedTable, store: tables.LoadedTable, whole: bool) -> None:
+    """Brings a model up to date with the staged loads that it has not seen, if there are any.
+
+    It goes back to what it held before the first of these loads and applies all
+    loads from there on: rows that arrive later for a load that it has seen
+    before count as if they had come with the others.
+    """
+    held, available = store.commits(), staged.commits()
+    seen = held[-1].source if held else 0
+    new = [c for c in available if c.number > seen]
+    if held and not new:
+        return
+    first, last = min(c.first for c in new), max(c.last for c in available)
+    if name in VAULT_LOADERS:
+        source = DEPENDENCIES[name][0]
+        stored = store.read(before=first) if held else None
+        if stored is None:
+            made = build(models)
+        else:
+            start = wall_clock(dt.datetime.strptime(first, tables.LOAD_TEXT))
+            made = build({source: models[source].where(F.col("loaded_at") >= start)}, stored)
     else:
-        made = build(models, spark.read.parquet(f"{path}/v={newest:012d}"))
-    store = tables.VersionedTable(spark, path, made.schema)
-    store.write(made, (newest or 0) + 1)
-    return store.read()
+        stored = None if whole and name in AGGREGATES else store.read_version(before=first)
+        made = build(models, stored)
+    store.write(made, available[-1].number, first if name in VAULT_LOADERS else "", last)
 
 
-def update(raw: dict[str, DataFrame], root: str, only: Iterable[str] | None = None) -> dict[str, DataFrame]:
+def update(
+    raw: dict[str, DataFrame], root: str, only: Iterable[str] | None = None, whole_aggregates: bool = False
+) -> dict[str, DataFrame]:
     """Bring the models under ``root`` up to date with the landed rows; returns readers of them.
 
-    Loads must arrive in order of their load time; a repeated run without new
-    loads adds nothing.  Models that do not depend on each other are written
+    Each model goes on from what is stored, also after a stopped run.  Files that
+    arrive for a load time that was applied before are taken up too: models then
+    go back to before that load.  A run without new files leaves all as it is.
+    Aggregates are refreshed with the look-back, or built from all rows with
+    ``whole_aggregates``.  Models that do not depend on each other are written
     concurrently.  With ``only``, those models and their inputs are built.
     """
     models: dict[str, DataFrame] = {}
-    lazy, builders = staged(raw), model_builders()
+    lazy, landed, builders = staged(raw), staged_with_files(raw), model_builders()
+    spark = next(iter(raw.values())).sparkSession
+    stores = {name: tables.LoadedTable(spark, f"{root}/{name}", adds=name in lazy) for name in MODEL_ORDER}
 
     def write(name: str) -> DataFrame:
-        path = f"{root}/{name}"
+        store = stores[name]
         if name in lazy:
-            return _append_staging(lazy[name], path)
-        if name in VAULT_LOADERS:
-            return _append_vault(builders[name], models, DEPENDENCIES[name][0], path)
-        return _rewrite(builders[name], models, path)
+            _stage(landed[name], store)
+            return store.read().select(*lazy[name].columns)
+        _update_model(name, builders[name], models, stores[staging_model(name)], store, whole_aggregates)
+        return store.read() if name in VAULT_LOADERS else store.read_version()
 
     for level in levels(with_inputs(only if only is not None else MODEL_ORDER)):
         with ThreadPoolExecutor(max_workers=len(level)) as pool:

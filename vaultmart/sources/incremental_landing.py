@@ -5,11 +5,16 @@ of one table, so it counts as a whole or not at all.  The landing tables, the
 rejected files and the list of processed paths are all read from that table:
 a run after a stop, or a repeated run, never lands a file twice, even when the
 same path arrives again later.
+
+``land_new_files`` takes a table of arrivals.  ``land_folder`` reads a folder of
+files as a stream, whose checkpoint remembers what it has read: a run lists the
+folder and opens only the files that are new.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +38,30 @@ def land_new_files(files: DataFrame, root: str, run_at: dt.datetime) -> DataFram
     return landing.landed_rows(store.read([part]))
 
 
+def land_folder(
+    spark: SparkSession, folder: str, root: str, run_at: dt.datetime | None = None, files_per_trigger: int | None = None,
+    after_batch: Callable[[], None] | None = None,
+) -> None:
+    """Land the ``.json`` files of ``folder`` that no earlier call with this ``root`` has read.
+
+    Rows get ``run_at`` as their load time, or else their file's modification
+    time.  Each micro-batch is one part of the landing store under its own name,
+    so one that is repeated after a stop adds nothing twice.  ``after_batch``
+    runs after each micro-batch is stored; a stop before it is done repeats it.
+    """
+    store = landing_store(spark, root)
+
+    def handle(files: DataFrame, batch: int) -> None:
+        load_ts = None if run_at is None else wall_clock(run_at)
+        store.append(landing.file_outcomes(files, load_ts, repeated=False), once=f"batch{batch:012d}")
+        if after_batch:
+            after_batch()
+
+    stream = landing.stream_landing_folder(spark, folder, files_per_trigger).writeStream.foreachBatch(handle)
+    query = stream.option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def landing_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three landing tables (file_name, raw_data, load_ts) with the rows of all finished runs."""
     outcomes = landing_store(spark, root).read()

@@ -5,17 +5,23 @@ tables (hubs, links, satellites, landing) grow by appending new files.
 Tables that are rewritten (snapshot history, dimension, aggregates) are
 written as a new version directory and then read from the newest complete
 version, because Parquet cannot overwrite a table that the same job reads.
+The warehouse's models are ``LoadedTable``s, which know the loads they hold.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vaultmart.functions.casting import wall_clock
+
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's checkpoint directory.
@@ -138,9 +144,17 @@ class AppendedTable:
         table = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*parts)
         return table.select(*self.schema.fieldNames())
 
-    def append(self, df: DataFrame) -> str:
-        """Adds the rows as one part and returns its folder."""
-        folder = f"{self.root}/part={uuid.uuid4().hex}"
+    def append(self, df: DataFrame, once: str | None = None) -> str:
+        """Adds the rows as one part and returns its folder.
+
+        Under the same name in ``once`` rows are added a single time: a repeated
+        call returns the part that is there.
+        """
+        folder = f"{self.root}/part={'' if once is None else once + '-'}"
+        found = [] if once is None else [part for part in self.parts() if part.startswith(folder)]
+        if found:
+            return found[0]
+        folder += uuid.uuid4().hex
         df.select(*self.schema.fieldNames()).write.partitionBy(*self.partition_by).parquet(folder)
         return folder
 
@@ -179,3 +193,77 @@ class VersionedTable:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.root}/v={version:012d}"
         )
+
+
+LOAD_TEXT = "%Y%m%dT%H%M%S%f"
+
+
+def load_text(load: dt.datetime | None) -> str:
+    """A load time as text that sorts by time; none comes first."""
+    return "" if load is None else load.strftime(LOAD_TEXT)
+
+
+@dataclass(frozen=True, order=True)
+class Commit:
+    """One finished write: its number, the newest commit of its source that it has seen, its first and last load."""
+
+    number: int
+    source: int
+    first: str
+    last: str
+    folder: str
+
+
+class LoadedTable:
+    """A table with a load time in each row (``loaded_at``), written commit by commit.
+
+    A commit counts once its write has finished.  It takes the place of all that
+    earlier commits hold from its first load on, so a load can be written anew
+    when more of it arrives, and nothing is ever changed or removed in place.
+    With ``adds`` commits only add rows.  What a commit covers is in its folder's
+    name, so it is stored with the rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, adds: bool = False):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.adds = adds
+
+    def commits(self) -> list[Commit]:
+        """The finished commits in order."""
+        found = []
+        for name in list_dirs(self.spark, self.root):
+            folder = f"{self.root}/{name}"
+            if name.startswith("commit_") and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                _, number, source, first, last, _ = name.split("_")
+                found.append(Commit(int(number), int(source), first, last, folder))
+        return sorted(found)
+
+    def write(self, df: DataFrame, source: int, first: str, last: str) -> None:
+        """Adds a commit with the rows of the loads from ``first`` to ``last``."""
+        number = max((c.number for c in self.commits()), default=0) + 1
+        df.write.parquet(f"{self.root}/commit_{number:08d}_{source:08d}_{first}_{last}_{uuid.uuid4().hex}")
+
+    def read(self, before: str | None = None) -> DataFrame | None:
+        """The rows that count, or those of loads before a time; None if nothing was written."""
+        whole, cut, limit = [], [], before
+        for commit in reversed(self.commits()):
+            if limit is None or commit.last < limit:
+                whole.append(commit.folder)
+            elif commit.first < limit:
+                cut.append((commit.folder, limit))
+            if not self.adds:
+                limit = commit.first if limit is None else min(limit, commit.first)
+        parts = [self.spark.read.parquet(*whole)] if whole else []
+        for folder, end in cut:
+            end = wall_clock(dt.datetime.strptime(end, LOAD_TEXT))
+            parts.append(self.spark.read.parquet(folder).where(F.col("loaded_at") < end))
+        found = parts[0] if parts else None
+        for part in parts[1:]:
+            found = found.unionByName(part)
+        return found
+
+    def read_version(self, before: str | None = None) -> DataFrame | None:
+        """For tables written whole each time: the newest commit, or the newest with no load from a time on."""
+        found = [c for c in self.commits() if before is None or c.last < before]
+        return self.spark.read.parquet(found[-1].folder) if found else None
