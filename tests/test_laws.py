@@ -21,15 +21,18 @@ def bag(df):
     return as_bag(df.collect(), df.columns)
 
 
-def test_sequence_spreads_hot_group_and_copies(spark):
-    # A hot group with many exact copies, a null group and small groups; four buckets.
+@pytest.mark.parametrize("task_rows", [1_000_000, 200, 40, 1])
+def test_sequence_spreads_hot_groups_and_copies(spark, monkeypatch, task_rows):
+    # A hot group with many exact copies, a hot null group with missing times, and small groups.
+    monkeypatch.setattr(sequence, "COPIES_AT_ONCE", 7)
     rows = [("hot", 1, "x")] * 300 + [("hot", i % 7, f"r{i}") for i in range(500)]
-    rows += [(None, i % 3, "n") for i in range(50)] + [(f"g{i}", i % 2, "s") for i in range(100)]
+    rows += [(None, None if i % 3 else i % 5, f"n{i % 60}") for i in range(250)] + [(f"g{i}", i % 2, "s") for i in range(100)]
     df = spark.createDataFrame(rows, "g string, t int, v string")
-    got = sequence.ordered_sequence(df, ["g"], ["t", "v"], ["t"], seq_col="seq", buckets=4)
+    got = sequence.ordered_sequence(df, ["g"], ["t", "v"], ["t"], seq_col="seq", task_rows=task_rows)
     w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_last(), F.col("v").asc_nulls_last())
-    want = df.select("*", F.row_number().over(w).alias("seq"), F.lag("t").over(w).alias("previous_t"))
-    assert bag(got.select("g", "t", "v", "seq", "previous_t")) == bag(want.select("g", "t", "v", "seq", "previous_t"))
+    want = df.select("*", F.row_number().over(w).cast("bigint").alias("seq"), F.lag("t").over(w).alias("previous_t"))
+    assert got.dtypes == want.dtypes
+    assert bag(got) == bag(want)
 
 
 @pytest.mark.parametrize("align", ["none", "day"])

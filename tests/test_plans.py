@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from vaultmart.operators import marts, staging, vault
+from vaultmart.operators import marts, sequence, staging, vault
 from vaultmart.sources import tables
 from vaultmart.sources.raw_tables import read_raw
 
@@ -27,12 +28,17 @@ def test_staging_reads_only_the_json_column_and_aggregates_partially(spark):
     assert "partial_sum" in plan and "partial_max" in plan
 
 
-def test_order_sequence_spreads_customers_over_range_buckets(spark):
+def test_order_sequence_shuffles_rows_once_and_stores_nothing(spark):
     stg = staging.stg_orders(read_raw(spark, f"{data_root()}/sf0.001", "orders"))
-    seq = marts.with_previous_order(stg)
-    # The bucket-local result is checkpointed; the plan reads it and broadcasts only the edge table.
-    plan = plan_of(seq)
-    assert "BroadcastExchange" in plan
+    plan = plan_of(marts.with_previous_order(stg))
+    assert plan.count("Exchange") == 1 and "hashpartitioning(customer_id" in plan
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_hot_customers_are_dealt_by_slice(spark):
+    stg = staging.stg_orders(read_raw(spark, f"{data_root()}/sf0.001", "orders")).select("customer_id", "order_timestamp", "order_id")
+    plan = plan_of(sequence.ordered_sequence(stg, ["customer_id"], ["order_timestamp"], task_rows=5))
+    assert re.search(r"hashpartitioning\(customer_id#\d+, _slice#", plan)
     assert "SortMergeJoin" not in plan
 
 
