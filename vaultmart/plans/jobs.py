@@ -24,7 +24,7 @@ from vaultmart.functions import (
     utc_wall_clock,
     whole_number,
 )
-from vaultmart.operators import history, incremental, marts, order_facts, quality, staging, vault
+from vaultmart.operators import customer_history, history, incremental, marts, order_facts, quality, staging, vault
 from vaultmart.plans import warehouse
 from vaultmart.plans.gated import gated_build
 from vaultmart.plans.incremental_build import incremental_build
@@ -516,30 +516,35 @@ def refresh_revenue_realization_job(spark, data_dir):
     return _two_run(spark, data_dir, marts.revenue_realization, "last_processed_at")
 
 
-def refresh_repeat_purchase_share_job(spark, data_dir):
-    """Repeat share after a full first run and a look-back refresh; positions over all history."""
+def _two_runs_per_customer(spark, data_dir, build):
+    """A full first run and a look-back refresh of an aggregate that follows customers' histories.
+
+    Between the runs each customer's order days are kept; the second run adds
+    those of its loads and reads no other orders from before its cutoff's date.
+    """
     stg = _orders_once(spark, data_dir)
-    first = _write(
-        marts.repeat_purchase_share(stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE))), "refresh_run1"
-    )
+    early = F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)
+    first = _write(build(stg.where(early)), "refresh_run1")
+    days = tables.new_work_dir(spark, "order_days")
+    for loads in (early, ~early):
+        tables.append_rows(customer_history.order_days(stg.where(loads)), days)
+    recent = lambda cutoff: customer_history.recent_orders(stg, spark.read.parquet(days), cutoff)
     out = incremental.refresh(
-        first, stg, marts.repeat_purchase_share, "order_timestamp", "last_processed_at",
-        filtered_build=lambda cutoff: marts.repeat_purchase_share(stg, since=cutoff),
+        first, stg, build, "order_timestamp", "last_processed_at",
+        filtered_build=lambda cutoff: build(recent(cutoff), since=cutoff),
     )
     return _write(out, "refresh_run2")
 
 
+def refresh_repeat_purchase_share_job(spark, data_dir):
+    """Repeat share after a full first run and a look-back refresh; positions over all history."""
+    return _two_runs_per_customer(spark, data_dir, marts.repeat_purchase_share)
+
+
 def refresh_repurchase_cycle_job(spark, data_dir):
     """Repurchase cycle after a full first run and a look-back refresh; previous orders over all history."""
-    stg = _orders_once(spark, data_dir)
-    seq1 = marts.with_previous_order(stg.where(F.col("loaded_at") < _ts(FIRST_RUN_BEFORE)))
-    first = _write(marts.repurchase_cycle(seq1), "refresh_run1")
-    seq = marts.with_previous_order(stg)
-    out = incremental.refresh(
-        first, seq, marts.repurchase_cycle, "order_timestamp", "last_processed_at",
-        filtered_build=lambda cutoff: marts.repurchase_cycle(seq, since=cutoff),
-    )
-    return _write(out, "refresh_run2")
+    build = lambda rows, since=None: marts.repurchase_cycle(marts.with_previous_order(rows), since)
+    return _two_runs_per_customer(spark, data_dir, build)
 
 
 def _turnover_two_runs(spark, data_dir):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casting import wall_clock
-from vaultmart.operators import history, incremental, marts, quality, staging, vault
+from vaultmart.operators import customer_history, history, incremental, marts, quality, staging, vault
 from vaultmart.sources import tables
 
 #: Models in build order, with the models each reads (staging reads the landing tables).
@@ -48,6 +48,9 @@ VAULT_LOADERS = {
 }
 #: Daily tables that are refreshed with a look-back.
 AGGREGATES = [name for name in DEPENDENCIES if name.startswith(("mart_", "kpi_"))]
+#: What the refreshes of PER_CUSTOMER read of all earlier orders; stored beside the models.
+ORDER_DAYS = "customer_order_days"
+PER_CUSTOMER = {"kpi_repeat_purchase_share", "kpi_repurchase_cycle"}
 #: Columns that tell a model's rows apart (staging keeps repeated rows).
 MODEL_KEYS = {
     "hub_customer": ["hash_customer_id"],
@@ -82,18 +85,21 @@ def model_builders():
     def realization(m, stored=None):
         return incremental.refresh(stored, m["stg_orders"], marts.revenue_realization, "order_timestamp", "last_processed_at")
 
+    def recent(m, cutoff):
+        return customer_history.recent_orders(m["stg_orders"], m[ORDER_DAYS], cutoff)
+
     def repeat_share(m, stored=None):
         stg = m["stg_orders"]
         return incremental.refresh(
             stored, stg, marts.repeat_purchase_share, "order_timestamp", "last_processed_at",
-            filtered_build=lambda cutoff: marts.repeat_purchase_share(stg, since=cutoff),
+            filtered_build=lambda cutoff: marts.repeat_purchase_share(recent(m, cutoff), since=cutoff),
         )
 
     def cycle(m, stored=None):
-        seq = marts.with_previous_order(m["stg_orders"])
+        build = lambda rows, since=None: marts.repurchase_cycle(marts.with_previous_order(rows), since)
         return incremental.refresh(
-            stored, seq, marts.repurchase_cycle, "order_timestamp", "last_processed_at",
-            filtered_build=lambda cutoff: marts.repurchase_cycle(seq, since=cutoff),
+            stored, m["stg_orders"], build, "order_timestamp", "last_processed_at",
+            filtered_build=lambda cutoff: build(recent(m, cutoff), cutoff),
         )
 
     def loader(name):
@@ -160,12 +166,16 @@ def _stage(rows: DataFrame, store: tables.LoadedTable) -> None:
         store.write(rows, 0, tables.load_text(first), tables.load_text(last))
 
 
-def _update_model(name: str, build, models: dict[str, DataFrame], staged: tables.LoadedTable, store: tables.LoadedTable, whole: bool) -> None:
+def _update_model(
+    build, models: dict[str, DataFrame], staged: tables.LoadedTable, store: tables.LoadedTable, adds_from: str | None = None, whole: bool = False
+) -> None:
     """Brings a model up to date with the staged loads that it has not seen, if there are any.
 
     It goes back to what it held before the first of these loads and applies all
     loads from there on: rows that arrive later for a load that it has seen
-    before count as if they had come with the others.
+    before count as if they had come with the others.  Models that are only
+    added to are built from the rows of those loads in ``adds_from``, the others
+    from all, and from what is stored unless ``whole``.
     """
     held, available = store.commits(), staged.commits()
     seen = held[-1].source if held else 0
@@ -173,18 +183,14 @@ def _update_model(name: str, build, models: dict[str, DataFrame], staged: tables
     if held and not new:
         return
     first, last = min(c.first for c in new), max(c.last for c in available)
-    if name in VAULT_LOADERS:
-        source = DEPENDENCIES[name][0]
-        stored = store.read(before=first) if held else None
-        if stored is None:
-            made = build(models)
-        else:
-            start = wall_clock(dt.datetime.strptime(first, tables.LOAD_TEXT))
-            made = build({source: models[source].where(F.col("loaded_at") >= start)}, stored)
-    else:
-        stored = None if whole and name in AGGREGATES else store.read_version(before=first)
-        made = build(models, stored)
-    store.write(made, available[-1].number, first if name in VAULT_LOADERS else "", last)
+    if adds_from is None:
+        store.write(build(models, None if whole else store.read_version(before=first)), available[-1].number, "", last)
+        return
+    stored = store.read(before=first) if held else None
+    if stored is not None:
+        start = wall_clock(dt.datetime.strptime(first, tables.LOAD_TEXT))
+        models = {adds_from: models[adds_from].where(F.col("loaded_at") >= start)}
+    store.write(build(models, stored), available[-1].number, first, last)
 
 
 def update(
@@ -209,12 +215,23 @@ def update(
         if name in lazy:
             _stage(landed[name], store)
             return store.read().select(*lazy[name].columns)
-        _update_model(name, builders[name], models, stores[staging_model(name)], store, whole_aggregates)
-        return store.read() if name in VAULT_LOADERS else store.read_version()
+        adds_from = DEPENDENCIES[name][0] if name in VAULT_LOADERS else None
+        whole = whole_aggregates and name in AGGREGATES
+        _update_model(builders[name], models, stores[staging_model(name)], store, adds_from, whole)
+        return store.read() if adds_from else store.read_version()
+
+    def order_days() -> DataFrame:
+        store = tables.LoadedTable(spark, f"{root}/{ORDER_DAYS}")
+        _update_model(lambda m, _: customer_history.order_days(m["stg_orders"]), models, stores["stg_orders"], store, "stg_orders")
+        return store.read()
 
     for level in levels(with_inputs(only if only is not None else MODEL_ORDER)):
+        # Only refreshes need it; a first build reads all orders anyway.
+        if not whole_aggregates and any(stores[name].commits() for name in PER_CUSTOMER.intersection(level)):
+            models[ORDER_DAYS] = order_days()
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             models.update(zip(level, pool.map(write, level)))
+    models.pop(ORDER_DAYS, None)
     return models
 
 
