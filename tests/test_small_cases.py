@@ -219,3 +219,19 @@ def test_hash_collisions_are_reported(spark, tmp_path):
     assert [(r["hash_column"], r["hash_hex"], r["tuples"]) for r in rows] == [
         ("hash_order_customer_id", "7b193b3d33184464106f41ddf733783b", 2)]
     assert RAW_SCHEMA.fieldNames() == ["file_name", "raw_data", "load_ts"]
+
+
+def test_numbers_are_read_as_written(spark):
+    # Made-up records with numbers where text is expected, in strings, with escaped names, and longer than a double holds.
+    records = [
+        ('{"order_id": 1.50, "customer_id": -1e3, "status": "a 1.50 \\" 2.0", "amount": 2.50, "items": [1.0, {"n": 2}]}', ("1.50", "-1e3", 'a 1.50 " 2.0', Decimal("2.50"))),
+        ('{"order\\u005fid":10.0,"customer_id":007,"status":true}', (None, None, None, None)),
+        ('{"order\\u005fid":10.0,"customer_id":7,"status":true}', ("10.0", "7", "true", None)),
+        ('{"order_id": 12345678901234567890123, "amount": 1.0049999999999999999999}', ("12345678901234567890123", None, None, Decimal("1.00"))),
+        ('{"amount": 1e3, "order_id": "x"}', ("x", None, None, Decimal("1000.00"))),
+        ("1.50", (None, None, None, None)),
+    ]
+    rows = staging.stg_orders(raw(spark, [(B1, text) for text, _ in records])).collect()
+    assert [(r.order_id, r.customer_id, r.order_status, r.order_amount) for r in rows] == [want for _, want in records]
+    long = json.dumps({"note": "word 1.5 " * 50_000, "order_id": "x"})[:-1] + ', "customer_id": 2.50}'
+    assert staging.stg_orders(raw(spark, [(B1, long)])).first().customer_id == "2.50"

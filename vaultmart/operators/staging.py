@@ -65,7 +65,7 @@ def stg_orders(orders_raw: DataFrame) -> DataFrame:
     The hashdiff covers status, amount (as typed text, ``10.50``) and payment
     method, in that order; order_date is carried but never makes a version.
     """
-    j = record_fields("raw_data", ORDER_FIELDS)
+    j = record_fields("raw_data", ORDER_FIELDS, numeric={"amount": 2})
     typed = orders_raw.select(
         j.getField("order_id").alias("order_id"),
         j.getField("customer_id").alias("customer_id"),
@@ -98,7 +98,7 @@ def stg_inventory(inventory_raw: DataFrame, *kept: Column) -> DataFrame:
 
     ``kept`` are columns of the landing table to carry along.
     """
-    j = record_fields("raw_data", INVENTORY_FIELDS)
+    j = record_fields("raw_data", INVENTORY_FIELDS, numeric={"stock": 0, "unit_cost": 2})
     return inventory_raw.select(
         hex_key(j.getField("product_id")).alias("hash_product_id"),
         j.getField("product_id").alias("product_id"),
