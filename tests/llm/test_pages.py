@@ -46,6 +46,36 @@ def test_main_text():
     assert main_text(plain) == "\n\n".join(["Head", prose.strip(), prose.strip()])
 
 
+PROSE = "The mill stood by the river, and nobody, not even the miller, knew its age. " * 4
+
+
+def test_wrappers_named_after_other_parts():
+    comment = f'<section id="comments"><p>{PROSE}</p></section>'
+    for opening, closing in [
+        ('<div class="layout has-sidebar"><article>', "</article><div class=sidebar><p>About us, and more.</p></div></div>"),
+        ('<div class="site no-sidebar"><main>', "</main></div>"), ("<form action=x><article>", "</article></form>"),
+        ('<div class="post has-comments"><article>', f"</article>{comment}</div>"), ('<div class="page no-sidebar">', "</div>"),
+        ('<form method="post"><div id=text>', "</div><div class=menu><a href=x>Home</a></div></form>"),
+    ]:
+        page = f"<body><nav><a href=x>Home</a></nav>{opening}<h1>Mill</h1><p>{PROSE}</p><p>{PROSE}</p>{closing}<footer>(c)</footer></body>"
+        assert main_text(page) == "\n\n".join(["Mill", PROSE.strip(), PROSE.strip()]), opening
+
+
+def test_sections_of_the_article_named_after_other_parts():
+    section = lambda name, text: f'<section id="{name}"><h2>{name}</h2><p>{text}</p></section>'
+    page = f"""<article><p>{PROSE}</p>{section("related-work", PROSE)}{section("social-history", PROSE)}<div class="share-buttons"><ul>
+    <li><a href=x>Send</a><li><a href=y>Print</a></ul></div>{section("comments", PROSE)}<div class=newsletter><p>{PROSE}</p></div></article>"""
+    assert main_text(page) == "\n\n".join([PROSE.strip(), "related-work", PROSE.strip(), "social-history", PROSE.strip()])
+
+
+def test_quotes_outside_values():
+    for page in (
+        "<p title=it's>One.</p><p>It isn't two.</p>", '<p><a href="x"">One.</a></p><p>It isn\'t <b class="b">two</b>.</p>',
+        "<p data-a='a>b' x>One.</p><p title = \"a>'\">It isn't two.</p>", '<p a="x>One.</p><p>It isn\'t two.</p>',
+    ):
+        assert main_text(f"<article>{page}</article>") == "One.\n\nIt isn't two.", page
+
+
 def test_short_parts_of_an_undeclared_article():
     prose = "The mill stood by the river, and nobody, not even the miller, knew its age. " * 8
     short = "<ul><li>one</li><li>two</li></ul>", "<table><tr><td>a</td><td>b</td></tr></table>", "<pre>x = 1</pre>", "<h3>End</h3>"

@@ -5,25 +5,30 @@ Text length and punctuation are summed over all blocks of a path and divided by
 their number: running prose scores high in both, lists of links and labels low.
 The two ratios are smoothed along the page, multiplied, and compared with a
 threshold; the paths above it are content.  The element that holds the content
-blocks is the article, and all its text is returned except the parts that their
-tag, role or class declares to be something else.
+blocks is the article, and all its text is returned except its menus, forms and
+the like.  A class or id that names something else, such as ``sidebar``, counts
+only where the scores agree: an element that holds the page's content, or a
+section of the article that reads like the rest of it, is kept.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from vaultmart.llm.columns import with_columns
 
+#: A tag's attributes.  As in browsers, quotes enclose a value only right after an equals sign.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|<svg\b{ATTRIBUTES}(?<=/)>"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>"
     r"|</?[a-z!?][^>]*>",
     re.S | re.I,
 )
@@ -46,43 +51,68 @@ TEXT_PARTS = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th blockquote pre figure figcaption".split()
 )
 #: Elements that are never part of an article.
-APART = frozenset("head nav footer aside form menu dialog button select object".split())
+APART = frozenset("head nav footer aside menu dialog button select object".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu form".split())
-#: Words of a class or id that name what is not the article.
+#: Words of a class or id that name prose which is not the article's.
+OTHER_PROSE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|cookies?|consent|newsletter|subscribe|popup|modal)(?:$|[\s_-])", re.I)
+#: Words that often name what is not the article.
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|sidebar|comments?|disqus|cookies?|consent|notices?|newsletter"
-    r"|subscribe|share|sharing|social|related|recommended|breadcrumbs?|menu|nav|navbar|navigation|footer|popup|modal"
-    r"|pagination|pager)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:sponsor\w*|promo\w*|sidebar|notices?|share|sharing|social|related|recommended|breadcrumbs?|menu|nav|navbar"
+    r"|navigation|footer|pagination|pager)(?:$|[\s_-])",
     re.I,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 #: Share of the strongest path's score that a content path has at least.
 THRESHOLD = 0.1
 
 
-def is_apart(tag: str, attributes: str, within_article: bool) -> bool:
-    """Whether an element declares itself to be no part of an article."""
-    if tag in APART or tag == "header" and not within_article:
-        return True
-    if not attributes:
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
+@dataclass
+class Doubtful:
+    """An element that may be no part of the article, by its name, role or tag."""
+
+    certain: bool  #: its name or role leaves little doubt
+    within_article: bool
+    holds_article: bool = False  #: it is around an article or main element
+
+    def is_apart(self, content: int, other: int, outside: int) -> bool:
+        """By how much content it holds, how much other text, and how much content the page has besides."""
+        if self.holds_article or content and not outside:
+            return False
+        reads_like_article = content >= other and (self.within_article or content > outside)
+        return self.certain or not reads_like_article
+
+
+def doubts(tag: str, attributes: str, within_article: bool) -> Doubtful | None:
+    """Whether an element's tag or attributes name something other than an article."""
+    if tag in ("html", "body", *ARTICLE):
+        return None
+    certain, doubtful = False, tag == "form"
+    for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values)
-        if value.lower() in APART_ROLES if name.lower() == "role" else APART_NAMES.search(value):
-            return tag not in ("html", "body", "article", "main")
-    return False
+        if name.lower() == "role":
+            certain |= value.lower() in APART_ROLES
+        else:
+            certain |= bool(OTHER_PROSE.search(value))
+            doubtful |= bool(APART_NAMES.search(value))
+    return Doubtful(certain, within_article) if certain or doubtful else None
 
 
-def text_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], list[int]]:
-    """(path, text) of every block outside the parts that are no article, in page order.
+@dataclass
+class Block:
+    """A run of text that stands by itself."""
 
-    Also, for each block, how many elements have been open since the block before it.
-    """
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    shared: list[int] = []
+    path: tuple[str, ...]
+    text: str
+    shared: int  #: how many of its elements have been open since the block before it
+    doubtful: tuple[Doubtful, ...]  #: the doubtful elements around it
+
+
+def text_blocks(page: str) -> list[Block]:
+    """Every block outside the elements that are never part of an article, in page order."""
+    blocks: list[Block] = []
     lowest = 0  # open elements that the last block is in too
-    stack: list[tuple[str, str, bool]] = []  # tag, name in the path, apart
+    stack: list[tuple[str, str, bool, tuple[Doubtful, ...]]] = []  # tag, name in the path, apart, doubtful ones so far
     words: list[str] = []
     at = 0
 
@@ -91,8 +121,7 @@ def text_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], list[int]
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            blocks.append((tuple(name for _, name, _ in stack), text))
-            shared.append(lowest)
+            blocks.append(Block(tuple(s[1] for s in stack), text, lowest, stack[-1][3] if stack else ()))
             lowest = len(stack)
 
     def pop_to(depth: int):
@@ -123,26 +152,53 @@ def text_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], list[int]
         close_block()
         if tag == "hr":
             continue
-        within = any(t in ARTICLE for t, _, _ in stack)
-        apart = bool(stack) and stack[-1][2] or is_apart(tag, token[4], within)
+        within = any(s[0] in ARTICLE for s in stack)
+        around = stack[-1][3] if stack else ()
+        apart = bool(stack) and stack[-1][2] or tag in APART or tag == "header" and not within
+        if tag in ARTICLE and not apart:
+            for element in around:
+                element.holds_article = True
+        doubtful = doubts(tag, token[4], within)
         kinds = [v for name, *values in ATTRIBUTE.findall(token[4]) if name.lower() == "class" for v in values if v]
-        stack.append((tag, ".".join([tag, *kinds]), apart))
+        stack.append((tag, ".".join([tag, *kinds]), apart, (*around, doubtful) if doubtful else around))
     close_block()
-    return blocks, shared
-
-
-def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
+    return blocks
+
+
+def article_blocks(blocks: list[Block], content: set[tuple[str, ...]]) -> list[Block]:
+    """The blocks without those in doubtful elements that turn out to be something else."""
+    inside: dict[int, list[int]] = {}
+    whole = 0
+    for block in blocks:
+        is_content = block.path in content
+        whole += len(block.text) * is_content
+        for element in block.doubtful:
+            inside.setdefault(id(element), [0, 0])[is_content] += len(block.text)
+    apart = {
+        id(element) for block in blocks for element in block.doubtful
+        if element.is_apart(inside[id(element)][1], inside[id(element)][0], whole - inside[id(element)][1])
+    } if inside else set()
+    kept, lowest = [], None
+    for block in blocks:
+        lowest = block.shared if lowest is None else min(lowest, block.shared)
+        if not any(id(element) in apart for element in block.doubtful):
+            kept.append(replace(block, shared=lowest))
+            lowest = None
+    return kept
+
+
+def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     """The paths whose smoothed and fused ratios reach the threshold."""
     sums: dict[tuple[str, ...], np.ndarray] = {}
-    for path, text in blocks:
-        sums[path] = sums.get(path, 0) + np.array([len(text), len(PUNCTUATION.findall(text)), 1.0])
-    ratios = np.array([sums[path][:2] / sums[path][2] for path, _ in blocks])
+    for b in blocks:
+        sums[b.path] = sums.get(b.path, 0) + np.array([len(b.text), len(PUNCTUATION.findall(b.text)), 1.0])
+    ratios = np.array([sums[b.path][:2] / sums[b.path][2] for b in blocks])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:]
     fused = smooth[:, 0] * (1 + smooth[:, 1])
     scores: dict[tuple[str, ...], list[float]] = {}
-    for (path, _), score in zip(blocks, fused):
-        scores.setdefault(path, []).append(score)
+    for block, score in zip(blocks, fused):
+        scores.setdefault(block.path, []).append(score)
     means = {path: sum(s) / len(s) for path, s in scores.items()}
     return {path for path, mean in means.items() if mean >= THRESHOLD * max(means.values())}
 
@@ -153,24 +209,29 @@ def main_text(page: str | None) -> str:
     Character references are decoded and white space within a block becomes one
     space.  A null page is empty; one without tags is a single block.
     """
-    blocks, shared = text_blocks(page or "")
+    blocks = text_blocks(page or "")
     if not blocks:
         return ""
     content = content_paths(blocks)
-    declared = {path[: i + 1] for path in content for i, name in enumerate(path) if name.split(".")[0] in ARTICLE}
+    blocks = article_blocks(blocks, content)
+    chosen = [i for i, block in enumerate(blocks) if block.path in content]
+    if not chosen:
+        return ""
+    declared = {
+        path[: i + 1] for path in {blocks[i].path for i in chosen} for i, name in enumerate(path) if name.split(".")[0] in ARTICLE
+    }
     if declared:  # an article or main element around content paths holds the article with its headings
-        return "\n\n".join(t for path, t in blocks if any(path[: len(d)] == d for d in declared))
-    chosen = [i for i, (path, _) in enumerate(blocks) if path in content]
+        return "\n\n".join(b.text for b in blocks if any(b.path[: len(d)] == d for d in declared))
     first, last = chosen[0], chosen[-1]
-    path = blocks[first][0]
-    depth = min([len(path), *shared[first + 1 : last + 1]])  # of the innermost element around all content blocks
+    path = blocks[first].path
+    depth = min([len(path), *[b.shared for b in blocks[first + 1 : last + 1]]])  # of the innermost element around all content blocks
     while depth and path[depth - 1].split(".")[0] in TEXT_PARTS:
         depth -= 1
-    while first and shared[first] >= depth:
+    while first and blocks[first].shared >= depth:
         first -= 1
-    while last + 1 < len(blocks) and shared[last + 1] >= depth:
+    while last + 1 < len(blocks) and blocks[last + 1].shared >= depth:
         last += 1
-    return "\n\n".join(t for _, t in blocks[first : last + 1])
+    return "\n\n".join(b.text for b in blocks[first : last + 1])
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", text: str = "text") -> DataFrame:
