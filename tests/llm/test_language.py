@@ -26,8 +26,8 @@ def test_forward_sums_all_segmentations():
     found = scorer.log_probabilities(words)
     for word, row in zip(words, found):
         for column in range(2):
-            total = all_paths(word, dict(zip(pieces, chances[:, column])))
-            assert math.isclose(row[column], math.log(total * language.SCALE ** len(word)) if total else 0.0, abs_tol=1e-9)
+            table = dict(zip(pieces, chances[:, column])) | {"c": language.FLOOR, "x": language.FLOOR}  # outside the vocabulary
+            assert math.isclose(row[column], math.log(all_paths(word, table) * language.SCALE ** len(word)), abs_tol=1e-9)
 
 
 def test_expected_counts_add_up_to_the_letters():
@@ -37,6 +37,14 @@ def test_expected_counts_add_up_to_the_letters():
     assert math.isclose(sum(u * len(p) for u, p in zip(used[:, 0], pieces)), 3 * 2 + 2 * 5)
 
 
+def test_a_rare_letter_leaves_the_rest_of_its_word(spark):
+    labelled = spark.createDataFrame([("川の水は静かに流れて家々のそばを通る" * 3, "ja"), ("the river runs past the quiet houses", "en"), ("der fluss fließt", "de")], "text string, lang string")
+    model = language.fit(labelled, VOCABULARY)
+    text = "川の水は静かに流れて家々のそば\U00020000を通る川の水は静かに流れて"
+    for found in language.identify(spark.createDataFrame([(text,), (text.replace("\U00020000", ""),)], "text string"), model).collect():
+        assert found.lang_pred == "ja" and found.score > 0.99
+
+
 def test_held_out_accuracy(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet")
     held_out = docs.doc_id % 5 == 0

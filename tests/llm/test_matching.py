@@ -51,6 +51,21 @@ def test_paragraphs_add_up():
     assert prints.likeness(one, one) == 1.0 and prints.likeness(both, one) > prints.likeness(two, one)
 
 
+def test_likeness_follows_the_shared_phrases():
+    """Against the exact share of phrases, also in very repetitive texts and in texts without Western punctuation."""
+    sentence = lambda n: f"number {n} of many phrases, each with its own {n * n} words. "
+    japanese = lambda n: f"第{n}番目の文はここで終わる。"
+    wordy = lambda n: f"w{n} " * 50
+    for part in (sentence, japanese, wordy):
+        whole = "".join(map(part, range(400)))
+        for shared in (0, 100, 200, 300):
+            other = "".join(part(n if n < shared else n + 1000) for n in range(400))
+            assert abs(prints.likeness(prints.fingerprint(whole), prints.fingerprint(other)) - shared / 400) < 0.25, (part(1), shared)
+    often = "again and again. " * 40_000
+    half = often[: len(often) // 2] + "something else. " * 20_000
+    assert prints.likeness(prints.fingerprint(often), prints.fingerprint(half)) > 0.5
+
+
 def test_fingerprint_columns(spark):
     found = prints.with_fingerprints(documents(spark).selectExpr("*", "text as again"), {"a": "text", "b": "again"})
     rows = prints.with_likeness(found, {"like": ("a", "b")}).collect()

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import sentencepiece
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.llm.columns import with_columns
@@ -59,7 +59,10 @@ class WordScorer:
         for i, piece in enumerate(pieces):
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
-        self.scaled = probabilities * SCALE ** np.array([len(p) for p in pieces])[:, None]
+        self.letters = {p for p in pieces if len(p) == 1}
+        # The last row stands for any letter outside the vocabulary: as rare in one language as in another.
+        scaled = probabilities * SCALE ** np.array([len(p) for p in pieces])[:, None]
+        self.scaled = np.vstack([scaled, np.full((1, probabilities.shape[1]), FLOOR * SCALE)])
 
     def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
         """All pieces in the words as arcs (end, from node, to node, piece) by end; each word's first node; the node count."""
@@ -68,6 +71,9 @@ class WordScorer:
             first.append(at)
             for end, (length, piece) in self.automaton.iter(word):
                 arcs.append((end, at + end + 1 - length, at + end + 1, piece))
+            if not self.letters.issuperset(word):
+                unknown = len(self.scaled) - 1
+                arcs += [(i, at + i, at + i + 1, unknown) for i, letter in enumerate(word) if letter not in self.letters]
             at += len(word) + 1
         table = np.array(arcs, np.int64).reshape(-1, 4)
         return table[np.argsort(table[:, 0], kind="stable")], np.array(first, np.int64), at
@@ -91,7 +97,10 @@ class WordScorer:
         return np.where(known[:, None], np.log(np.where(total > 0, total, 1.0)), 0.0)
 
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used over all segmentations, weighted by probability and word counts."""
+        """How often each piece is used over all segmentations, weighted by probability and word counts.
+
+        Letters outside the vocabulary are left out.
+        """
         table, first, nodes = self.lattice(words)
         ahead = self.forward(table, first, nodes)
         last = first + np.array([len(w) for w in words])
@@ -103,7 +112,7 @@ class WordScorer:
             flow = behind[level[:, 2]] * self.scaled[level[:, 3]]
             np.add.at(behind, level[:, 1], flow)
             np.add.at(used, level[:, 3], flow * ahead[level[:, 1]])
-        return used
+        return used[:-1]
 
 
 def _by_start(table: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
@@ -118,18 +127,16 @@ def fit(
     vocabulary_file: str,
     text: str = "text",
     label: str = "lang",
-    sample_by: Column | None = None,
     sample_documents: int = 300,
     rounds: int = 2,
 ) -> LanguageModel:
     """Piece probabilities of each label, from at most ``sample_documents`` whole texts per label.
 
-    The sample takes the rows with the smallest hash of ``sample_by`` (by
-    default the text), so it is the same in every run.  Rows without a label or
+    The sample takes the texts with the smallest hash, so it is the same in
+    every run.  Rows without a label or
     text teach nothing.  Without any labelled text the model has no languages.
     """
-    by = F.xxhash64(sample_by if sample_by is not None else F.col(text))
-    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), by.alias("by")).dropna()
+    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("by")).dropna()
     # The sample is chosen by hash alone; texts are fetched for its few rows only, one for each hash.
     rank = F.row_number().over(Window.partitionBy("label").orderBy("by"))
     chosen = rows.select("label", "by").withColumn("rank", rank).where(F.col("rank") <= sample_documents)
@@ -164,8 +171,8 @@ def identify(
     """``df`` with the most likely language of each whole text and its probability among the model's.
 
     A null text, one without letters, and any text under a model without
-    languages is ``und`` with score 0.  Letters outside the vocabulary speak
-    for no language; equally likely languages resolve to the first by name.
+    languages is ``und`` with score 0.  Letters outside the vocabulary are
+    equally likely in all; equally likely languages resolve to the first by name.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)  # a row per vocabulary piece, whatever the corpus
 

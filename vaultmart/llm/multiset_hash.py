@@ -23,9 +23,10 @@ from vaultmart.llm.columns import with_columns
 
 #: Lanes of 64 bits, summed modulo 2**64: equality.
 EXACT_LANES = 4
-#: Lanes of 16 bits, summed modulo 2**16: likeness.
+#: Lanes of 32 bits, summed modulo 2**32: likeness.
 LIKE_LANES = 128
-PHRASE_END = re.compile(r"[.!?;:,|]+")
+#: A phrase: text up to a punctuation mark of any script, or so many characters where there is none.
+PHRASE = re.compile(r"[^.!?;:,|。！？；：，、．؟،؛।]{1,200}")
 
 
 def _hash(text: str, seed: int) -> bytes:
@@ -36,15 +37,15 @@ def fingerprint(text: str | None) -> np.ndarray:
     """The lanes of a text, as bytes; a null text is empty, and an empty text is one empty paragraph."""
     paragraphs = (text or "").split("\n")
     exact = np.frombuffer(b"".join(_hash(p, s) for p in paragraphs for s in (1, 2)), "<u8")
-    phrases = [f for p in paragraphs for f in map(str.strip, PHRASE_END.split(p)) if f]
+    phrases = [f for p in paragraphs for f in map(str.strip, PHRASE.findall(p)) if f]
     bits = np.frombuffer(b"".join(_hash(f, 3) for f in phrases), np.uint8)
     ones = np.unpackbits(bits).reshape(-1, LIKE_LANES).sum(0, dtype=np.int64)
-    like = (2 * ones - len(phrases)).astype("<i2")
+    like = (2 * ones - len(phrases)).astype("<i4")
     return np.concatenate([exact.reshape(-1, EXACT_LANES).sum(0, dtype="<u8").view(np.uint8), like.view(np.uint8)])
 
 
 def _lanes(print_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return print_[: 8 * EXACT_LANES].view("<u8"), print_[8 * EXACT_LANES :].view("<u2")
+    return print_[: 8 * EXACT_LANES].view("<u8"), print_[8 * EXACT_LANES :].view("<u4")
 
 
 def insert(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
@@ -61,7 +62,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of phrases in common, from 0 to 1; 1 for equal fingerprints."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = (_lanes(p)[1].view("<i2").astype(float) for p in (a, b))
+    x, y = (_lanes(p)[1].view("<i4").astype(float) for p in (a, b))
     size = np.sqrt((x @ x) * (y @ y))
     return float(np.clip(x @ y / size, 0.0, 1.0)) if size else 0.0
 

@@ -31,7 +31,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
-    model = language.fit(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"), sample_by=F.col("doc_id"))
+    model = language.fit(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
