@@ -19,15 +19,15 @@ LEAST_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those that fit no language well; fills in missing languages."""
-    model = language.fit(docs, tokenizer_file("piece_bpe_32k.model"), sample_by=F.col("doc_id"))
+    model = language.fit(docs, tokenizer_file("piece_bpe_32k.model"))
     found = language.identify(docs, model, language="_language", score="_score")
     kept = found.where((F.col("_language") != language.UNDETERMINED) & (F.col("_score") >= LEAST_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes lines that three or more documents share out of all but one of them."""
-    found = lines.without_shared_lines(docs)
+    """Takes lines that three or more documents share out of all but one of them; documents with nothing left go."""
+    found = lines.without_shared_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
