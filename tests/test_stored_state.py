@@ -61,6 +61,27 @@ def test_second_run_equals_full_build_and_third_adds_nothing(spark):
         assert (r["added_rows"], r["changed_rows"]) == (0, 0), r
 
 
+def test_a_run_writes_only_what_changes(spark):
+    raw = jobs.raw_tables(spark, f"{data_root()}/sf0.001")
+    root = tables.new_work_dir(spark, "changes")
+    early = F.col("load_ts") < F.lit("2026-06-01").cast("timestamp_ntz")
+    names = ["inventory_snapshot", "mart_daily_revenue"]
+    first = warehouse.update({name: rows.where(early) for name, rows in raw.items()}, root, names)
+    kept = {name: bag(first[name]) for name in names}
+    second = warehouse.update(raw, root, names)
+    snapshot = tables.LoadedTable(spark, f"{root}/inventory_snapshot").commits()[-1].folder
+    closed_before = bag(first["inventory_snapshot"].where("valid_to is not null"))
+    written = spark.read.parquet(snapshot).select(second["inventory_snapshot"].columns)
+    assert closed_before and not closed_before & bag(written)
+    assert not closed_before - bag(second["inventory_snapshot"])
+    revenue = tables.LoadedTable(spark, f"{root}/mart_daily_revenue").commits()[-1].folder
+    mark = max(r.last_order_processed_at for r in first["mart_daily_revenue"].collect() if r.last_order_processed_at)
+    dates = {r.report_date for r in spark.read.parquet(revenue).collect()}
+    assert dates and min(dates) >= (mark - dt.timedelta(hours=48)).date()
+    # Readers of the first run's tables still see what it stored.
+    assert {name: bag(first[name]) for name in names} == kept
+
+
 def test_only_tested_models_and_their_inputs_are_built():
     assert warehouse.with_inputs(["dim_customer"]) == {"dim_customer", "hub_customer", "sat_customer_details", "stg_customers"}
     assert warehouse.levels(warehouse.with_inputs(["mart_inventory_turnover"])) == [

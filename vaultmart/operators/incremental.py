@@ -79,21 +79,22 @@ def refresh(
     hours: int = LOOKBACK_HOURS,
     align: str = "none",
     filtered_build: Callable[[Column], DataFrame] | None = None,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] = upsert_by_key,
 ) -> DataFrame:
     """One refresh: full build when there is no stored mark, else look-back build and upsert.
 
     ``build(rows)`` aggregates a set of rows.  Aggregates whose rows need
     context from the whole history (order positions, previous orders) pass
     ``filtered_build(cutoff)`` instead, which filters after that context is
-    attached.
+    attached.  ``merge(existing, delta)`` puts stored and refreshed rows together.
     """
     if filtered_build is None:
         kept, applied = lookback_filter(rows, event_col, existing, mark_col, hours, align)
-        return upsert_by_key(existing, build(kept)) if applied else build(rows)
+        return merge(existing, build(kept)) if applied else build(rows)
     mark = None if existing is None else greatest_time(existing, mark_col)
     if mark is None:
         return build(rows)
-    return upsert_by_key(existing, filtered_build(cutoff_from_mark(mark, hours, align)))
+    return merge(existing, filtered_build(cutoff_from_mark(mark, hours, align)))
 
 
 def load_runs(

@@ -4,7 +4,9 @@
 rows.  It starts from nothing but what is stored there, so the first run builds
 everything and later runs add to it: staging takes new files, the vault appends
 new keys and versions, the snapshot continues, the aggregates are refreshed with
-the look-back, and the customer dimension is rebuilt.
+the look-back, and the customer dimension is rebuilt.  A run writes what changes:
+closed versions of the snapshot and dates that it did not refresh stay where they
+are.  Each model's write is one commit, so a stopped run leaves it as it was.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultmart.functions.casting import wall_clock
 from vaultmart.operators import customer_history, history, incremental, marts, quality, staging, vault
@@ -51,6 +54,8 @@ AGGREGATES = [name for name in DEPENDENCIES if name.startswith(("mart_", "kpi_")
 #: What the refreshes of PER_CUSTOMER read of all earlier orders; stored beside the models.
 ORDER_DAYS = "customer_order_days"
 PER_CUSTOMER = {"kpi_repeat_purchase_share", "kpi_repurchase_cycle"}
+#: Tables whose rows never change.
+ADDED_TO = {*VAULT_LOADERS, ORDER_DAYS}
 #: Columns that tell a model's rows apart (staging keeps repeated rows).
 MODEL_KEYS = {
     "hub_customer": ["hash_customer_id"],
@@ -69,7 +74,15 @@ MODEL_KEYS = {
 
 
 def model_builders():
-    """Model name -> function of the dict of already built models and the model's stored rows, if any."""
+    """Model name -> function of the dict of already built models and the model's stored rows, if any.
+
+    With stored rows the result is what changes: rows to append to the vault,
+    refreshed dates, and the snapshot's versions that were open or are new.
+    """
+
+    def refresh(stored, rows, build, event_col, mark_col, filtered_build=None):
+        changes = lambda _, delta: delta
+        return incremental.refresh(stored, rows, build, event_col, mark_col, filtered_build=filtered_build, merge=changes)
 
     def snapshot(m, stored=None):
         stg = m["stg_inventory"]
@@ -77,27 +90,27 @@ def model_builders():
 
     def turnover(m, stored=None):
         rows = history.open_versions(m["inventory_snapshot"])
-        return incremental.refresh(stored, rows, marts.inventory_turnover, "product_updated_at", "last_inventory_update")
+        return refresh(stored, rows, marts.inventory_turnover, "product_updated_at", "last_inventory_update")
 
     def revenue(m, stored=None):
-        return incremental.refresh(stored, m["stg_orders"], marts.daily_revenue, "order_timestamp", "last_order_processed_at")
+        return refresh(stored, m["stg_orders"], marts.daily_revenue, "order_timestamp", "last_order_processed_at")
 
     def realization(m, stored=None):
-        return incremental.refresh(stored, m["stg_orders"], marts.revenue_realization, "order_timestamp", "last_processed_at")
+        return refresh(stored, m["stg_orders"], marts.revenue_realization, "order_timestamp", "last_processed_at")
 
     def recent(m, cutoff):
         return customer_history.recent_orders(m["stg_orders"], m[ORDER_DAYS], cutoff)
 
     def repeat_share(m, stored=None):
         stg = m["stg_orders"]
-        return incremental.refresh(
+        return refresh(
             stored, stg, marts.repeat_purchase_share, "order_timestamp", "last_processed_at",
             filtered_build=lambda cutoff: marts.repeat_purchase_share(recent(m, cutoff), since=cutoff),
         )
 
     def cycle(m, stored=None):
         build = lambda rows, since=None: marts.repurchase_cycle(marts.with_previous_order(rows), since)
-        return incremental.refresh(
+        return refresh(
             stored, m["stg_orders"], build, "order_timestamp", "last_processed_at",
             filtered_build=lambda cutoff: build(recent(m, cutoff), cutoff),
         )
@@ -151,6 +164,8 @@ def staged_with_files(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def staging_model(name: str) -> str:
     """The staging model that a model is built from, directly or not."""
+    if name == ORDER_DAYS:
+        return "stg_orders"
     return name if not DEPENDENCIES[name] else staging_model(DEPENDENCIES[name][0])
 
 
@@ -166,16 +181,22 @@ def _stage(rows: DataFrame, store: tables.LoadedTable) -> None:
         store.write(rows, 0, tables.load_text(first), tables.load_text(last))
 
 
-def _update_model(
-    build, models: dict[str, DataFrame], staged: tables.LoadedTable, store: tables.LoadedTable, adds_from: str | None = None, whole: bool = False
-) -> None:
+def _stored(name: str, store: tables.LoadedTable, schema: StructType, before: str | None = None) -> DataFrame | None:
+    """A model as it is stored, or as it was before a load; of the snapshot then only the open versions."""
+    if name == "inventory_snapshot":
+        return store.read_history(schema, before, only_open=before is not None)
+    if name in AGGREGATES:
+        return store.read_newest("report_date", before)
+    return store.read_version(before) if name == "dim_customer" else store.read(before)
+
+
+def _update_model(name: str, build, models: dict[str, DataFrame], staged: tables.LoadedTable, store: tables.LoadedTable, whole: bool = False) -> None:
     """Brings a model up to date with the staged loads that it has not seen, if there are any.
 
     It goes back to what it held before the first of these loads and applies all
     loads from there on: rows that arrive later for a load that it has seen
-    before count as if they had come with the others.  Models that are only
-    added to are built from the rows of those loads in ``adds_from``, the others
-    from all, and from what is stored unless ``whole``.
+    before count as if they had come with the others.  Only what changes is
+    written, unless the model is to be built ``whole``.
     """
     held, available = store.commits(), staged.commits()
     seen = held[-1].source if held else 0
@@ -183,14 +204,26 @@ def _update_model(
     if held and not new:
         return
     first, last = min(c.first for c in new), max(c.last for c in available)
-    if adds_from is None:
-        store.write(build(models, None if whole else store.read_version(before=first)), available[-1].number, "", last)
-        return
-    stored = store.read(before=first) if held else None
-    if stored is not None:
-        start = wall_clock(dt.datetime.strptime(first, tables.LOAD_TEXT))
-        models = {adds_from: models[adds_from].where(F.col("loaded_at") >= start)}
-    store.write(build(models, stored), available[-1].number, first, last)
+    base = store.continued(before=first)
+    if name in ADDED_TO:
+        stored = store.read(before=first) if held else None
+        if stored is not None:
+            source = staging_model(name)
+            start = wall_clock(dt.datetime.strptime(first, tables.LOAD_TEXT))
+            models = {source: models[source].where(F.col("loaded_at") >= start)}
+        store.write(build(models, stored), available[-1].number, first, last)
+    elif whole or not base:
+        _write_changes(name, build(models), store, available[-1].number, "", last)
+    else:
+        made = build(models, _stored(name, store, build(models).schema, before=first))
+        _write_changes(name, made, store, available[-1].number, tables.after(base[0].last), last)
+
+
+def _write_changes(name: str, rows: DataFrame, store: tables.LoadedTable, source: int, first: str, last: str) -> None:
+    if name == "inventory_snapshot":
+        store.write(rows.withColumn("is_open", F.col("valid_to").isNull().cast("int")), source, first, last, partition_by=["is_open"])
+    else:
+        store.write(rows, source, first, last)
 
 
 def update(
@@ -215,14 +248,12 @@ def update(
         if name in lazy:
             _stage(landed[name], store)
             return store.read().select(*lazy[name].columns)
-        adds_from = DEPENDENCIES[name][0] if name in VAULT_LOADERS else None
-        whole = whole_aggregates and name in AGGREGATES
-        _update_model(builders[name], models, stores[staging_model(name)], store, adds_from, whole)
-        return store.read() if adds_from else store.read_version()
+        _update_model(name, builders[name], models, stores[staging_model(name)], store, whole_aggregates and name in AGGREGATES)
+        return _stored(name, store, builders[name](models).schema if name == "inventory_snapshot" else None)
 
     def order_days() -> DataFrame:
         store = tables.LoadedTable(spark, f"{root}/{ORDER_DAYS}")
-        _update_model(lambda m, _: customer_history.order_days(m["stg_orders"]), models, stores["stg_orders"], store, "stg_orders")
+        _update_model(ORDER_DAYS, lambda m, _: customer_history.order_days(m["stg_orders"]), models, stores["stg_orders"], store)
         return store.read()
 
     for level in levels(with_inputs(only if only is not None else MODEL_ORDER)):

@@ -15,10 +15,11 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from vaultmart.functions.casting import wall_clock
 
@@ -198,6 +199,11 @@ class VersionedTable:
 LOAD_TEXT = "%Y%m%dT%H%M%S%f"
 
 
+def after(last: str) -> str:
+    """A text that sorts behind a load time and before any later one."""
+    return f"{last}+"
+
+
 def load_text(load: dt.datetime | None) -> str:
     """A load time as text that sorts by time; none comes first."""
     return "" if load is None else load.strftime(LOAD_TEXT)
@@ -215,13 +221,17 @@ class Commit:
 
 
 class LoadedTable:
-    """A table with a load time in each row (``loaded_at``), written commit by commit.
+    """A table of which every write is a commit of its own, for a range of load times.
 
     A commit counts once its write has finished.  It takes the place of all that
     earlier commits hold from its first load on, so a load can be written anew
     when more of it arrives, and nothing is ever changed or removed in place.
     With ``adds`` commits only add rows.  What a commit covers is in its folder's
     name, so it is stored with the rows.
+
+    ``read`` puts the commits' rows together, which have a load time
+    (``loaded_at``).  ``read_history`` and ``read_newest`` are for tables whose
+    rows change: there a commit holds the rows that are new or different.
     """
 
     def __init__(self, spark: SparkSession, root: str, adds: bool = False):
@@ -234,36 +244,72 @@ class LoadedTable:
         found = []
         for name in list_dirs(self.spark, self.root):
             folder = f"{self.root}/{name}"
-            if name.startswith("commit_") and path_exists(self.spark, f"{folder}/_SUCCESS"):
-                _, number, source, first, last, _ = name.split("_")
+            if name.startswith("commit=") and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                number, source, first, last, _ = name.removeprefix("commit=").split("_")
                 found.append(Commit(int(number), int(source), first, last, folder))
         return sorted(found)
 
-    def write(self, df: DataFrame, source: int, first: str, last: str) -> None:
+    def write(self, df: DataFrame, source: int, first: str, last: str, partition_by: Sequence[str] = ()) -> None:
         """Adds a commit with the rows of the loads from ``first`` to ``last``."""
         number = max((c.number for c in self.commits()), default=0) + 1
-        df.write.parquet(f"{self.root}/commit_{number:08d}_{source:08d}_{first}_{last}_{uuid.uuid4().hex}")
+        folder = f"{self.root}/commit={number:08d}_{source:08d}_{first}_{last}_{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(folder)
 
-    def read(self, before: str | None = None) -> DataFrame | None:
-        """The rows that count, or those of loads before a time; None if nothing was written."""
-        whole, cut, limit = [], [], before
+    def standing(self, before: str | None = None) -> list[tuple[Commit, str | None]]:
+        """The commits that count, newest first; for those that later ones replace in part, the load from which on."""
+        found, limit = [], before
         for commit in reversed(self.commits()):
             if limit is None or commit.last < limit:
-                whole.append(commit.folder)
+                found.append((commit, None))
             elif commit.first < limit:
-                cut.append((commit.folder, limit))
+                found.append((commit, limit))
             if not self.adds:
                 limit = commit.first if limit is None else min(limit, commit.first)
+        return found
+
+    def read(self, before: str | None = None) -> DataFrame | None:
+        """The rows that count, or those of loads before a time; None if nothing was written."""
+        found = self.standing(before)
+        whole = [commit.folder for commit, limit in found if limit is None]
         parts = [self.spark.read.parquet(*whole)] if whole else []
-        for folder, end in cut:
-            end = wall_clock(dt.datetime.strptime(end, LOAD_TEXT))
-            parts.append(self.spark.read.parquet(folder).where(F.col("loaded_at") < end))
-        found = parts[0] if parts else None
-        for part in parts[1:]:
-            found = found.unionByName(part)
+        for commit, limit in found:
+            if limit is not None:
+                end = wall_clock(dt.datetime.strptime(limit, LOAD_TEXT))
+                parts.append(self.spark.read.parquet(commit.folder).where(F.col("loaded_at") < end))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def continued(self, before: str | None = None) -> list[Commit]:
+        """The commits that tables of changed rows are read from, newest first, without those of loads from a time on.
+
+        Such a commit goes on from an earlier one, so it counts as a whole or not at all.
+        """
+        found, limit = [], None
+        for commit in reversed(self.commits()):
+            if (limit is None or commit.last < limit) and (before is None or commit.last < before):
+                found.append(commit)
+            limit = commit.first if limit is None else min(limit, commit.first)
         return found
 
+    def read_history(self, schema: StructType, before: str | None = None, only_open: bool = False) -> DataFrame | None:
+        """Rows with ``is_open`` 0 from every commit that counts, and those with 1, which may still change, from the newest."""
+        commits = self.continued(before)
+        if not commits:
+            return None
+        stored = StructType([*schema.fields, StructField("commit", StringType()), StructField("is_open", IntegerType())])
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*[c.folder for c in commits])
+        newest = (F.col("is_open") == 1) & (F.col("commit") == commits[0].folder.rsplit("commit=", 1)[1])
+        return rows.where(newest if only_open else newest | (F.col("is_open") == 0)).drop("commit", "is_open")
+
+    def read_newest(self, key: str, before: str | None = None) -> DataFrame | None:
+        """Each key's row from the newest commit that has it."""
+        commits = self.continued(before)
+        if not commits:
+            return None
+        rows = self.spark.read.option("basePath", self.root).parquet(*[c.folder for c in commits])
+        columns = [c for c in rows.columns if c != "commit"]
+        return rows.groupBy(key).agg(F.max_by(F.struct(*columns), "commit").alias("row")).select("row.*")
+
     def read_version(self, before: str | None = None) -> DataFrame | None:
-        """For tables written whole each time: the newest commit, or the newest with no load from a time on."""
-        found = [c for c in self.commits() if before is None or c.last < before]
-        return self.spark.read.parquet(found[-1].folder) if found else None
+        """For tables written whole each time: the newest commit."""
+        commits = self.continued(before)
+        return self.spark.read.parquet(commits[0].folder) if commits else None
