@@ -118,8 +118,12 @@ def test_vault_stream_with_a_load_split_over_batches(spark, per_trigger):
         row = spark.createDataFrame([(name, record, dt.datetime.fromisoformat(load))], RAW_SCHEMA)
         row.write.mode("append").parquet(f"{folder}/orders_raw.parquet")
     spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{folder}/customers_raw.parquet")
-    sizes = pipelines.stream_vault_load(spark, folder, tables.new_work_dir(spark, "vault-stream"), files_per_trigger=per_trigger)
+    root = tables.new_work_dir(spark, "vault-stream")
+    sizes = pipelines.stream_vault_load(spark, folder, root, files_per_trigger=per_trigger)
     stg = staging.stg_orders(spark.read.schema(RAW_SCHEMA).parquet(f"{folder}/orders_raw.parquet"))
     want = vault.sat_order_details(stg).count()
+    for name, build in warehouse.VAULT_LOADERS.items():
+        if "order" in warehouse.staging_model(name):  # the newest load is stored too
+            assert bag(tables.LoadedTable(spark, f"{root}/vault/{name}").read()) == bag(build(stg)), name
     assert want == 1 and {r["table_name"]: r["row_count"] for r in sizes.collect()}["sat_order_details"] == want
     assert marts.daily_revenue(stg).first()["total_orders"] == 1

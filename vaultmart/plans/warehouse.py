@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -176,9 +176,14 @@ def _stage(rows: DataFrame, store: tables.LoadedTable) -> None:
         files = staged.select(F.col("source_file_name").alias("_file"), F.col("loaded_at").alias("_load")).distinct()
         same = rows["source_file_name"].eqNullSafe(files["_file"]) & rows["loaded_at"].eqNullSafe(files["_load"])
         rows = rows.join(files, same, "left_anti")
+    _store_staged(rows, store)
+
+
+def _store_staged(rows: DataFrame, store: tables.LoadedTable, source: int = 0) -> None:
+    """Adds staged rows as a commit for their loads; without rows only if the table is new."""
     first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if last is not None or staged is None:
-        store.write(rows, 0, tables.load_text(first), tables.load_text(last))
+    if last is not None or not store.commits():
+        store.write(rows, source, tables.load_text(first), tables.load_text(last))
 
 
 def _stored(name: str, store: tables.LoadedTable, schema: StructType, before: str | None = None) -> DataFrame | None:
@@ -226,6 +231,30 @@ def _write_changes(name: str, rows: DataFrame, store: tables.LoadedTable, source
         store.write(rows, source, first, last)
 
 
+def load_vault_batch(rows: DataFrame, model: str, root: str, batch: int) -> None:
+    """Adds a numbered batch of staged rows (of ``model``) and brings the vault tables built from it up to date.
+
+    All of the batch is in the tables afterwards.  If more of a load comes with
+    a later batch, what it adds to that load is put right then.  A batch that is
+    repeated is not added again.
+    """
+    spark = rows.sparkSession
+    store = tables.LoadedTable(spark, f"{root}/{model}", adds=True)
+    if all(commit.source != batch for commit in store.commits()):
+        _store_staged(rows, store, batch)
+    names = [name for name in VAULT_LOADERS if staging_model(name) == model]
+    models, builders = {model: store.read()}, model_builders()
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        made = lambda name: _update_model(name, builders[name], models, store, tables.LoadedTable(spark, f"{root}/{name}"))
+        list(pool.map(made, names))
+
+
+def vault_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, row_count) of the five vault tables under ``root``."""
+    found = {name: tables.LoadedTable(spark, f"{root}/{name}").read() for name in VAULT_LOADERS}
+    return row_counts({name: spark.range(0) if rows is None else rows for name, rows in found.items()}, "table_name")
+
+
 def update(
     raw: dict[str, DataFrame], root: str, only: Iterable[str] | None = None, whole_aggregates: bool = False
 ) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from vaultmart.functions.casting import wall_clock
 from vaultmart.operators import history, incremental, marts, staging
-from vaultmart.plans import vault_batches, warehouse
+from vaultmart.plans import warehouse
 from vaultmart.sources import landing, tables
 from vaultmart.sources.raw_tables import LANDING_FILES_SCHEMA, RAW_SCHEMA
 
@@ -96,48 +96,19 @@ def stream_land_files(spark: SparkSession, data_dir: str, root: str, files_per_t
 # ---------------------------------------------------------------- vault
 
 
-def _newest_load(spark: SparkSession, received: str, before: int) -> DataFrame | None:
-    """The staged rows of the newest load that the micro-batches before ``before`` brought."""
-    epochs = [d for d in tables.list_dirs(spark, received) if int(d.removeprefix("epoch=")) < before]
-    epochs = [d for d in epochs if tables.path_exists(spark, f"{received}/{d}/_SUCCESS")]
-    if not epochs:
-        return None
-    rows = spark.read.parquet(f"{received}/{epochs[-1]}")
-    newest = incremental.greatest_time(rows, "loaded_at")
-    return None if newest is None else rows.where(F.col("loaded_at") == newest)
-
-
 def stream_vault_load(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Load hubs, link and satellites from the customer and order landing streams; each table's number of rows.
 
-    More of the newest load may still come, and a satellite keeps one row of a
-    key and load.  So a load is appended when a later one arrives; until then
-    its rows wait, and the sizes count what they would add.
+    Every micro-batch is in the tables when it is done.  One that is repeated
+    after a stop adds nothing, and a load that is split over micro-batches ends
+    as if it had come whole.
     """
     vault_root = f"{root}/vault"
-
-    def load(dataset: str, stage, apply) -> DataFrame | None:
-        received = f"{root}/_received/{dataset}"
-
-        def handle(batch: DataFrame, epoch: int) -> None:
-            waiting, rows = _newest_load(spark, received, epoch), stage(batch)
-            rows = rows if waiting is None else rows.unionByName(waiting)
-            rows.write.mode("overwrite").parquet(_epoch_dir(received, epoch))
-            rows = spark.read.parquet(_epoch_dir(received, epoch))
-            newest = incremental.greatest_time(rows, "loaded_at")
-            if newest is not None:
-                apply(rows.where(F.col("loaded_at") < newest))
-
+    for dataset, stage in (("customers", staging.stg_customers), ("orders", staging.stg_orders)):
+        handle = lambda batch, epoch, d=dataset, s=stage: warehouse.load_vault_batch(s(batch), f"stg_{d}", vault_root, epoch + 1)
         stream = table_stream(spark, data_dir, f"{dataset}_raw", RAW_SCHEMA, files_per_trigger)
         run_until_caught_up(stream, handle, f"{root}/_checkpoint_{dataset}")
-        return _newest_load(spark, received, 1 << 40)
-
-    customers = load("customers", staging.stg_customers, lambda rows: vault_batches.apply_batch(spark, rows, None, vault_root))
-    orders = load("orders", staging.stg_orders, lambda rows: vault_batches.apply_batch(spark, None, rows, vault_root))
-    waiting = vault_batches.new_rows(spark, customers, orders, vault_root)
-    sizes = vault_batches.table_sizes(spark, vault_root).unionByName(warehouse.row_counts(waiting, "table_name")) if waiting else (
-        vault_batches.table_sizes(spark, vault_root))
-    return sizes.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
+    return warehouse.vault_sizes(spark, vault_root)
 
 
 # ---------------------------------------------------------------- per-epoch load ranges
