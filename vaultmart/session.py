@@ -19,8 +19,6 @@ def build_session(master: str | None = None, app_name: str = "vaultmart", shuffl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Checkpoints written by the sequence operator are removed once no longer referenced.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         b = b.master(master)
