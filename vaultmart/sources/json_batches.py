@@ -1,21 +1,27 @@
 """Writing raw records out as JSON-array batch files in date folders.
 
-Rows are numbered within their load date (hot dates are spread by the
-range-partitioned sequence operator) and cut into files of at most
-``rows_per_file`` elements, the fewest files possible.  Each file is assembled
-by Spark from a bounded group of rows and written by the executor that holds
-it, straight to ``<root>/<dataset>/YYYY/MM/DD/batch_<n>.json`` through the
-Arrow file-system layer (local, HDFS, S3, GCS, ...), so no file list or
-content passes through the driver.  A retried task rewrites the same files
-with the same content.
+Rows are numbered within their load date (the sequence operator spreads dates
+that are too large for a task) and cut into files of at most ``rows_per_file``
+elements, the fewest files possible.  Each file is assembled by Spark from a
+bounded group of rows and written by the executor that holds it through the
+Arrow file-system layer (local, HDFS, S3, GCS, ...), so no file list or content
+passes through the driver.  A retried task rewrites the same files with the same
+content.
+
+Files are first written under a folder whose name begins with ``_``, which
+readers pass over, and moved to ``<root>/<dataset>/YYYY/MM/DD/batch_<n>.json``
+when all are complete: a stopped write leaves nothing to be read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.operators.sequence import ordered_sequence
+from vaultmart.sources import tables
 from vaultmart.sources.landing import is_json_document
 
 ROWS_PER_FILE = 10_000
@@ -49,7 +55,11 @@ def _write_files(rows) -> None:
 def write_json_batches(
     raw: DataFrame, root: str, dataset: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Write the records as JSON-array files; returns one row per file (file_path, load_day, records)."""
+    """Write the records as JSON-array files; returns one row per file (file_path, load_day, records).
+
+    Files of the same dataset, date and number that are there already are an error.
+    """
+    aside = f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex}"
     planned = plan_batches(raw, rows_per_file)
     name = F.format_string(
         "%s/%s/batch_%05d.json", F.lit(dataset), F.date_format("load_day", "yyyy/MM/dd"), F.col("file_no")
@@ -57,7 +67,9 @@ def write_json_batches(
     files = planned.groupBy("load_day", "file_no").agg(
         F.concat(F.lit("["), F.concat_ws(",", F.collect_list("raw_data")), F.lit("]")).alias("value")
     )
-    files.select(F.concat(F.lit(root.rstrip("/") + "/"), name).alias("path"), "value").foreachPartition(_write_files)
+    files.select(F.concat(F.lit(f"{aside}/"), name).alias("path"), "value").foreachPartition(_write_files)
+    if tables.path_exists(raw.sparkSession, f"{aside}/{dataset}"):  # else there was nothing to write
+        tables.publish(raw.sparkSession, f"{aside}/{dataset}", f"{root.rstrip('/')}/{dataset}")
     return planned.groupBy("load_day", "file_no").agg(F.count(F.lit(1)).alias("records")).select(
         name.alias("file_path"), "load_day", "records"
     )

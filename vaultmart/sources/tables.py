@@ -100,6 +100,25 @@ def name_parts(spark: SparkSession, folder: str, ending: str) -> None:
             fs.rename(path(hpath, name), path(hpath, f"{name.split('-')[1]}{ending}"))
 
 
+def publish(spark: SparkSession, written: str, folder: str) -> None:
+    """Move a folder that this run has written to its place: as a whole if nothing is there, else entry by entry.
+
+    Files that are there already stay, and are an error.
+    """
+    fs, source = _fs(spark, written)
+    target = _fs(spark, folder)[1]
+    if not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"{written} could not be moved to {folder}")
+        return
+    if not fs.getFileStatus(target).isDirectory():
+        raise FileExistsError(folder)
+    for entry in fs.listStatus(source):
+        name = entry.getPath().getName()
+        publish(spark, f"{written}/{name}", f"{folder}/{name}")
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Full rebuild: overwrite the table and return a reader of what was written."""
     df.write.mode("overwrite").parquet(path)
