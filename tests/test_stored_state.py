@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag, data_root
-from vaultmart.operators import marts, staging, vault
+from vaultmart.operators import history, marts, staging, vault
 from vaultmart.plans import jobs, warehouse
 from vaultmart.plans.folder_build import build_from_folder
+from vaultmart.plans.incremental_build import incremental_build
 from vaultmart.sources import landing, tables
 from vaultmart.sources.incremental_landing import land_new_files, landing_store, landing_tables
 from vaultmart.sources.raw_tables import RAW_SCHEMA, read_landing_files, read_quality_rules
@@ -82,6 +83,17 @@ def test_a_run_writes_only_what_changes(spark):
     assert {name: bag(first[name]) for name in names} == kept
 
 
+def test_month_by_month_equals_full_build(spark):
+    raw = jobs.raw_tables(spark, f"{data_root()}/sf0.001")
+    counts = {r.table_name: r.row_count for r in incremental_build(raw, tables.new_work_dir(spark, "months")).collect()}
+    stg_c, stg_o, stg_i = staging.stg_customers(raw["customers"]), staging.stg_orders(raw["orders"]), staging.stg_inventory(raw["inventory"])
+    assert list(counts) and set(counts) == set(warehouse.MODEL_ORDER)
+    assert (counts["stg_customers"], counts["stg_orders"], counts["stg_inventory"]) == (stg_c.count(), stg_o.count(), stg_i.count())
+    for name, build in warehouse.VAULT_LOADERS.items():
+        assert counts[name] == build(stg_c if "customers" in warehouse.staging_model(name) else stg_o).count(), name
+    assert counts["inventory_snapshot"] == history.inventory_snapshot(stg_i).count()
+
+
 def test_only_tested_models_and_their_inputs_are_built():
     assert warehouse.with_inputs(["dim_customer"]) == {"dim_customer", "hub_customer", "sat_customer_details", "stg_customers"}
     assert warehouse.levels(warehouse.with_inputs(["mart_inventory_turnover"])) == [
