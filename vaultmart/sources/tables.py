@@ -11,6 +11,7 @@ The warehouse's models are ``LoadedTable``s, which know the loads they hold.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -92,12 +93,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def name_parts(spark: SparkSession, folder: str, ending: str) -> None:
-    """Rename the files a write has left in ``folder`` to 00000<ending>, 00001<ending>, ... by task number."""
+    """Rename the files a write has left in ``folder`` to 00000<ending>, 00001<ending>, ... by task number.
+
+    Further files of a task follow its first one as 00000_001<ending>, 00000_002<ending>, ...
+    """
     fs, hpath = _fs(spark, folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for name in list_names(spark, folder):
         if name.startswith("part-"):
-            fs.rename(path(hpath, name), path(hpath, f"{name.split('-')[1]}{ending}"))
+            further = re.search(r"-c(\d+)\.", name)
+            number = f"_{further[1]}" if further and int(further[1]) else ""
+            fs.rename(path(hpath, name), path(hpath, f"{name.split('-')[1]}{number}{ending}"))
 
 
 def publish(spark: SparkSession, written: str, folder: str) -> None:
