@@ -56,6 +56,35 @@ def test_files(spark, monkeypatch):
     assert (files[-1].read(files[-1].ids - 3, 2) == whole[-3:-1]).all()
 
 
+def test_several_files_from_one_partition(spark):
+    rows = [(n, "word " * 9000) for n in range(12)] + [(12, "long " * 150_000), (13, None), (14, "word " * 65_534), (15, "last")]
+    folder = new_work_dir(spark, "test-tokens")
+    token_files.write_token_files(documents(spark, rows).coalesce(1), FILE, folder, file_blocks=2)
+    files = [TokenFile(bytes(r.content)) for r in spark.read.format("binaryFile").load(folder).orderBy("path").collect()]
+    files = [f for f in files if f.ids]
+    assert [k for f in files for k in f.documents] == list(range(16))
+    assert all(f.ids <= 2 * token_files.BLOCK_IDS or len(f.documents) == 1 for f in files) and len(files) > 2
+    plain = {i: [*library().encode(t or "", add_special_tokens=False).ids, 0] for i, t in rows}
+    at = 0
+    for r in token_files.read_token_files(spark, folder).orderBy("start").collect():
+        assert r.start == at and np.frombuffer(r.ids, "<u4").tolist() == plain[r.doc_id]
+        at += r.n_tokens
+
+
+def test_packed_files():
+    """Every file but the last has as many records as a writer puts into one."""
+    for blocks in (1, 2, 3):
+        packer = token_files.FilePacker(17, blocks, 0)
+        sizes = [5, 70_000, 65_536, 1, 65_535, 400_000, 0, 131_072, 196_608, 3, 65_530, 65_530, 9]
+        ids = [np.arange(n, dtype="<u4") % 131_071 for n in sizes]
+        records = [r for n, i in enumerate(ids) for r in packer.add(n, [i])] + list(packer.end())
+        cut = [records[a : a + blocks + 1] for a in range(0, len(records), blocks + 1)]
+        files = [TokenFile(b"".join(r + b"\n" for r in c)) for c in cut]
+        assert [f.number for f in files] == list(range(len(files)))
+        found = [f.read(int(a), int(n)) for f in files for a, n in zip(f.starts, f.counts)]
+        assert len(found) == len(ids) and all((a == b).all() for a, b in zip(found, ids))
+
+
 def test_empty_table(spark):
     folder = new_work_dir(spark, "test-tokens")
     token_files.write_token_files(documents(spark, []), FILE, folder)

@@ -29,6 +29,8 @@ from vaultmart.llm.columns import slices
 from vaultmart.sources.tables import name_parts
 
 BLOCK_IDS = 1 << 16
+#: Blocks of a file: 128 MiB at 16 bits per id.
+FILE_BLOCKS = 1 << 10
 TRAILER = "<qqqqq"  # documents, blocks, ids, bits per id, number of the file
 NO_DOCUMENT = np.iinfo(np.int64).min  # stands for a null document id
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -102,6 +104,65 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return wide.view("<u4").reshape(-1)
 
 
+class FilePacker:
+    """Turns documents' ids into the records of one file after another.
+
+    A file has ``blocks`` records of ids and one of tables, so that a writer that
+    starts a new file after ``blocks + 1`` records cuts between documents.  Files
+    that are full early get empty records; the ids of a document that is larger
+    than a file share its last record.
+    """
+
+    def __init__(self, bits: int, blocks: int, number: int):
+        self.bits, self.blocks, self.number = bits, blocks, number
+        self.begin()
+
+    def begin(self) -> None:
+        self.documents, self.counts, self.offsets = [], [], []
+        self.held, self.waiting, self.ids, self.records, self.at = [], 0, 0, 0, 0
+
+    def add(self, document: int, ids: list[np.ndarray]) -> Iterator[bytes]:
+        """Takes one document; yields the records that are complete."""
+        count, most = sum(map(len, ids)), self.blocks * BLOCK_IDS
+        if self.documents and self.ids + count > most:
+            yield from self.end(more=True)
+        self.documents.append(document)
+        self.counts.append(count)
+        self.held += ids
+        self.waiting += count
+        self.ids += count
+        if self.ids >= most:
+            yield from self.end(more=True)
+        elif self.waiting >= BLOCK_IDS:
+            yield from self.pack_held(self.waiting // BLOCK_IDS * BLOCK_IDS)
+
+    def pack_held(self, count: int) -> Iterator[bytes]:
+        ids = np.concatenate(self.held)
+        self.held, self.waiting = [ids[count:]], len(ids) - count
+        packed = [pack(ids[a : min(a + BLOCK_IDS, count)], self.bits) for a in range(0, count, BLOCK_IDS)]
+        alone = self.blocks - self.records - 1
+        for record in [*([data] for data in packed[:alone]), packed[alone:]]:
+            if record:
+                for data in record:
+                    self.offsets.append(self.at)
+                    self.at += len(data)
+                self.at += 1
+                self.records += 1
+                yield b"".join(record)
+
+    def end(self, more: bool = False) -> Iterator[bytes]:
+        """The rest of a file; ``more`` fills it up, so that another can follow."""
+        if not self.documents:
+            return
+        yield from self.pack_held(self.waiting)
+        if more:
+            yield from [b""] * (self.blocks - self.records)
+        tables = np.array([*self.documents, *self.counts, *self.offsets], "<i8").tobytes()
+        yield tables + struct.pack(TRAILER, len(self.documents), len(self.offsets), self.ids, self.bits, self.number)
+        self.number += 1
+        self.begin()
+
+
 class TokenFile:
     """Reads one file's bytes."""
 
@@ -127,53 +188,36 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_file: str, folder: str, key: str = "doc_id", text: str = "text", end_id: int = 0
+    docs: DataFrame, tokenizer_file: str, folder: str, key: str = "doc_id", text: str = "text", end_id: int = 0,
+    file_blocks: int = FILE_BLOCKS,
 ) -> None:
-    """Encode every text, append ``end_id``, and write the ids to files in ascending order of the key.
+    """Encode every text, append ``end_id``, and write the ids to files in ascending order of the key, a whole number.
 
     Null texts are empty and null keys come first.  Files follow one another by
-    name; each has the documents of one range of keys.
+    name.  Each has whole documents, and at most ``file_blocks`` blocks unless one
+    document has more.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file)
         bits = max(1, (encoder.library.get_vocab_size() - 1).bit_length())
-        documents, counts, offsets = [], [], []
-        held, waiting, at = [], 0, 0
+        packer = FilePacker(bits, file_blocks, TaskContext.get().partitionId() << 32)
         end = np.array([end_id], "<u4")
 
-        def blocks(last: bool) -> Iterator[bytes]:
-            nonlocal held, waiting, at
-            ids = np.concatenate(held) if held else np.zeros(0, "<u4")
-            whole = len(ids) if last else len(ids) // BLOCK_IDS * BLOCK_IDS
-            for start in range(0, whole, BLOCK_IDS):
-                data = pack(ids[start : min(start + BLOCK_IDS, whole)], bits)
-                offsets.append(at)
-                at += len(data) + 1
-                yield data
-            held, waiting = [ids[whole:]], len(ids) - whole
-
-        def row(data: bytes) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
-
-        for part in slices(batches):
-            documents += [NO_DOCUMENT if k is None else k for k in part.column(0).to_pylist()]
-            for ids in encoder.encode([t or "" for t in part.column(1).to_pylist()]):
-                counts.append(len(ids) + 1)
-                held += [ids, end]
-                waiting += len(ids) + 1
-            if waiting >= BLOCK_IDS:
-                yield from map(row, blocks(False))
-        if documents:
-            yield from map(row, blocks(True))
-            tables = np.array([*documents, *counts, *offsets], "<i8").tobytes()
-            number = TaskContext.get().partitionId()
-            yield row(tables + struct.pack(TRAILER, len(documents), len(offsets), sum(counts), bits, number))
+        def records() -> Iterator[bytes]:
+            for part in slices(batches):
+                keys, texts = (part.column(c).to_pylist() for c in (0, 1))
+                for k, ids in zip(keys, encoder.encode([t or "" for t in texts])):
+                    yield from packer.add(NO_DOCUMENT if k is None else k, [ids, end])
+            yield from packer.end()
+
+        for data in records():
+            yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
     order = F.col(key).asc_nulls_first()
     ranged = docs.select(F.col(key).cast("bigint").alias(key), text).repartitionByRange(order).sortWithinPartitions(order)
-    packed = ranged.mapInArrow(run, "value binary")
-    packed.select(F.col("value").cast("string")).write.option("lineSep", "\n").text(folder)
+    packed = ranged.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+    packed.write.options(lineSep="\n", maxRecordsPerFile=file_blocks + 1).text(folder)
     name_parts(docs.sparkSession, folder, ".tokens")
 
 
