@@ -44,5 +44,20 @@ def test_random_rows(spark):
     assert found(spark, rows) == expected(rows)
 
 
+def test_few_shared_lines_far_apart(spark):
+    shared = [f"shared line {n} of three documents" for n in range(3)]
+    long = [f"own line {n} of the long document" for n in range(9000)]
+    long[130:130], long[4000:4000], long[8999:8999] = ([s] for s in shared)
+    rows = [(1, "\n".join(long)), (2, "\n".join(shared)), (3, "\n".join(shared))]
+    assert found(spark, rows) == expected(rows)
+
+
+def test_columns_with_names_of_its_own(spark):
+    docs = documents(spark, DOCUMENTS[:4]).withColumnsRenamed({"lang": "Document", "value": "kept", "count": "_kept"})
+    result = without_shared_lines(docs)
+    assert result.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert {(r.kept, r["_kept"]) for r in result.collect()} == {("x", 1)}
+
+
 def test_empty_table(spark):
     assert found(spark, []) == Counter()

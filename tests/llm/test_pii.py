@@ -54,7 +54,7 @@ def test_random_strings(spark):
 
 
 def test_long_runs(spark):
-    check(spark, [(1, "1 " * 50_000), (2, "a" * 20_000), (3, "7" * 20_000), (4, "a@b.co " * 2000), (5, "+1" + " (" * 20_000)])
+    check(spark, [(1, "1 " * 50_000), (2, "a" * 20_000), (3, "7" * 20_000), (4, "a@b.co " * 20_000), (5, "+1" + " (" * 20_000)])
 
 
 def test_accounts_and_context(spark):
@@ -65,6 +65,14 @@ def test_accounts_and_context(spark):
     assert [(s.start, s.end, s.score) for s in found[3]] == [(2, 24, 0.8)]
 
 
+def test_context_across_a_long_text(spark):
+    """Words near a span count wherever in the text it is."""
+    rows = [(n, "é" * n + " contact " + "." * 20 + " a@b.co " + "." * 50) for n in range(940, 1100, 3)]
+    rows += [(-n, "é" * n + " contact " + "." * 45 + " a@b.co " + "." * 50) for n in range(940, 1100, 3)]
+    for r in find_personal_data(documents(spark, rows)).collect():
+        assert [s.score for s in r.spans] == [1.0 if r.doc_id > 0 else 0.9]
+
+
 def test_accounts_before_other_words(spark):
     accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874",
                 "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "ES9121000418450200051332"]

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.llm.arrays import once
+from vaultmart.llm.columns import unused_name
 from vaultmart.sources.tables import new_work_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -39,9 +41,9 @@ def shared_lines(docs: DataFrame, key: str, text: str, least_length: int, least_
 
     ``row`` tells apart rows that share a document id but not the text.
     """
-    lines = docs.select(
-        F.col(key).alias("document"), F.xxhash64(text).alias("row"), F.posexplode(text_lines(F.col(text))).alias("position", "line")
-    )
+    # Whole texts are hashed before they are cut, which else would be done again for each line.
+    whole = docs.select(F.col(key).alias("document"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
+    lines = whole.select("document", "row", F.posexplode(text_lines(F.col("text"))).alias("position", "line"))
     # Trimming and lower-casing by character never lengthen a line, so short ones need no key.
     keyed = lines.where(F.char_length("line") >= least_length).withColumn("line", line_key(F.col("line")))
     # Stored, since the ranges, the shared lines and their places are all found from the hashes.
@@ -86,10 +88,26 @@ def drop_bitmaps(
     return words.groupBy("document", "row").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
 
-def is_dropped(dropped: Column, position: Column) -> Column:
-    """Whether a bitmap drops the line at a position."""
-    bits = F.coalesce(F.try_element_at(dropped, F.floor(position / WORD_BITS).cast("int")), F.lit(0).cast("bigint"))
-    return F.getbit(bits, (position % WORD_BITS).cast("int")) == 1
+def bitmap_words(dropped: Column) -> Column:
+    """A bitmap's words in order, from word 0 to the last that drops a line."""
+
+    def fill(entries: Column) -> Column:
+        before = F.concat(F.array(F.lit(-1)), F.transform(entries, lambda e: e["key"]))
+        zeros = lambda entry, last: F.array_repeat(F.lit(0).cast("bigint"), entry["key"] - last - 1)
+        filled = lambda entry, last: F.when(entry.isNotNull(), F.concat(zeros(entry, last), F.array(entry["value"])))
+        return F.flatten(F.filter(F.zip_with(entries, before, filled), lambda words: words.isNotNull()))
+
+    return once(F.array_sort(F.map_entries(dropped)), fill)
+
+
+def kept_lines(lines: Column, dropped: Column) -> Column:
+    """The lines that a bitmap keeps."""
+
+    def keep(both: Column) -> Column:
+        bits = lambda i: F.coalesce(F.get(both["words"], F.floor(i / WORD_BITS).cast("int")), F.lit(0).cast("bigint"))
+        return F.filter(both["lines"], lambda _, i: F.getbit(bits(i), i % WORD_BITS) == 0)
+
+    return once(F.struct(lines.alias("lines"), bitmap_words(dropped).alias("words")), keep)
 
 
 def without_shared_lines(
@@ -100,15 +118,14 @@ def without_shared_lines(
     Every row stays; a text whose lines all go becomes empty, and a null text
     counts as one empty line.
     """
+    document, row, dropped, kept = (unused_name(docs, name) for name in ("document", "row", "dropped", "kept"))
     bitmaps = drop_bitmaps(docs, key, text, least_length, least_documents).withColumnsRenamed(
-        {"document": "_document", "row": "_row", "dropped": "_dropped"}
+        {"document": document, "row": row, "dropped": dropped}
     )
-    mine = docs[key].eqNullSafe(bitmaps["_document"]) & (F.xxhash64(docs[text]) == bitmaps["_row"])
-    joined = docs.join(bitmaps, mine, "left")
+    mine = docs[key].eqNullSafe(bitmaps[document]) & (F.xxhash64(docs[text]) == bitmaps[row])
     lines = text_lines(F.col(text))
-    kept = F.filter(lines, lambda line, i: ~is_dropped(F.col("_dropped"), i))
-    kept = F.when(F.col("_dropped").isNull(), lines).otherwise(kept)
-    made = joined.withColumn("_kept", kept).withColumns(
-        {"n_lines": F.size(text_lines(F.col(text))).cast("bigint"), "n_dropped": (F.size(text_lines(F.col(text))) - F.size("_kept")).cast("bigint")}
-    )
-    return made.withColumn(text, F.array_join("_kept", "\n")).drop("_document", "_row", "_dropped", "_kept")
+    left = F.when(F.col(dropped).isNull(), lines).otherwise(kept_lines(lines, F.col(dropped)))
+    n_lines = F.size(lines).cast("bigint")
+    made = docs.join(bitmaps, mine, "left").withColumn(kept, left)
+    made = made.withColumns({"n_lines": n_lines, "n_dropped": n_lines - F.size(kept)})
+    return made.withColumn(text, F.array_join(kept, "\n")).drop(document, row, dropped, kept)

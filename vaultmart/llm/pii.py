@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.llm.arrays import once, running_totals
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -77,6 +79,8 @@ KINDS = (
 #: Characters before and after a span that are searched for context words, and what one adds to the score.
 CONTEXT_REACH = 40
 CONTEXT_BONUS = 0.1
+#: Characters of the pieces in which a text is searched for context words.
+PIECE = 1024
 
 
 def luhn(digits: Column) -> Column:
@@ -107,32 +111,37 @@ def confirmed(kind: str, match: Column) -> Column:
     return mod97(match) if kind == "iban" else F.lit(True)
 
 
-def kind_spans(text: Column, kind: Kind) -> Column:
+def text_pieces(text: Column) -> Column:
+    """A text cut into pieces of PIECE characters."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def part_of(pieces: Column, start: Column, length: Column) -> Column:
+    """``length`` characters from ``start`` on, of a text in pieces; only the pieces that hold them are read."""
+    first, last = F.floor(start / PIECE).cast("int"), F.floor((start + length) / PIECE).cast("int")
+    held = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+    return F.substring(held, start - first * PIECE + 1, length)
+
+
+def kind_spans(text: Column, pieces: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind: start and end (in characters, end exclusive), kind and score."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    between = F.transform(F.split(text, kind.pattern, -1), F.length)
-    # Each match begins where the text before it and all earlier matches end.
-    steps = F.zip_with(between, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, match: string>>)").alias("found"))
-
-    def place(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        length = F.coalesce(F.length(step["match"]), F.lit(0))
-        one = F.struct(start.alias("start"), step["match"].alias("match"))
-        return F.struct((start + length).alias("at"), F.array_append(state["found"], one).alias("found"))
-
-    placed = F.aggregate(steps, empty, place, lambda state: state["found"])
+    between = F.split(text, kind.pattern, -1)
+    # Each match ends where the texts between matches and all matches so far do; after the last there is no match.
+    ends = running_totals(F.zip_with(between, matches, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0))))
+    placed = F.zip_with(matches, ends, lambda match, end: F.struct(
+        (end.cast("int") - F.length(match)).alias("start"), end.cast("int").alias("end"), match.alias("match")))
     valid = F.filter(placed, lambda s: s["match"].isNotNull() & confirmed(kind.name, s["match"]))
 
     def score(s: Column) -> Column:
         begin = F.greatest(s["start"] - CONTEXT_REACH, F.lit(0))
-        near = F.substring(text, begin + 1, F.length(s["match"]) + 2 * CONTEXT_REACH)
+        near = part_of(pieces, begin, F.length(s["match"]) + 2 * CONTEXT_REACH)
         bonus = F.when(near.rlike(f"(?i)(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
         return F.round(F.lit(kind.score) + bonus, 2)
 
     number = [k.name for k in KINDS].index(kind.name)
     spans = F.transform(valid, lambda s: F.struct(
-        s["start"].alias("start"), F.lit(number).alias("number"), (s["start"] + F.length(s["match"])).alias("end"),
+        s["start"].alias("start"), F.lit(number).alias("number"), s["end"].alias("end"),
         F.lit(kind.name).alias("kind"), score(s).alias("score")))
     none = F.expr("cast(array() as array<struct<start: int, number: int, end: int, kind: string, score: double>>)")
     return F.when(text.rlike(kind.hint), spans).otherwise(none)
@@ -146,7 +155,8 @@ def find_personal_data(df: DataFrame, text: str = "text", spans: str = "spans")
     have an empty array.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    return df.withColumn(spans, F.array_sort(F.concat(*[kind_spans(whole, kind) for kind in KINDS])))
+    found = once(text_pieces(whole), lambda pieces: F.concat(*[kind_spans(whole, pieces, kind) for kind in KINDS]))
+    return df.withColumn(spans, F.array_sort(found))
 
 
 def span_list(spans: Column) -> Column:
