@@ -139,3 +139,39 @@ def test_vault_stream_with_a_load_split_over_batches(spark, per_trigger):
             assert bag(tables.LoadedTable(spark, f"{root}/vault/{name}").read()) == bag(build(stg)), name
     assert want == 1 and {r["table_name"]: r["row_count"] for r in sizes.collect()}["sat_order_details"] == want
     assert marts.daily_revenue(stg).first()["total_orders"] == 1
+
+
+def test_waiting_batches_are_stored_in_order_and_without_a_pass_for_each(spark, monkeypatch):
+    from vaultmart.plans import vault_batches
+
+    # Made up for this test: order o changes its status at every load, and each load brings a further order.
+    loads = [dt.datetime(2026, 3, 1, 12) + dt.timedelta(days=n, milliseconds=100 * n) for n in range(40)]
+    order = lambda key, status: json.dumps({"order_id": key, "customer_id": "c", "amount": 1, "status": status})
+    orders = [(f"{n}.json", order(key, f"s{n}"), load) for n, load in enumerate(loads) for key in ("o", f"o{n}")]
+    customers = [(f"{n}.json", json.dumps({"customer_id": "c", "name": "n"}), load) for n, load in enumerate(loads[::2])]
+    raw = {"orders": spark.createDataFrame(orders, RAW_SCHEMA), "customers": spark.createDataFrame(customers, RAW_SCHEMA)}
+    root = tables.new_work_dir(spark, "batches")
+
+    def stop_at_the_tenth(session, path, touch=tables.touch):
+        if path.endswith(tables.load_text(loads[9])):
+            raise InterruptedError
+        touch(session, path)
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "touch", stop_at_the_tenth)
+        with pytest.raises(InterruptedError):
+            vault_batches.load_vault_in_batches(spark, raw, root)
+    assert tables.list_names(spark, f"{root}/_ledger") == [tables.load_text(load) for load in loads[:9]]
+    satellite = f"{root}/sat_order_details"
+    assert tables.list_dirs(spark, satellite) == [f"batch={tables.load_text(load)}" for load in loads[:10]]
+
+    last_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    before = last_job()
+    sizes = {r.table_name: r.row_count for r in vault_batches.load_vault_in_batches(spark, raw, root).collect()}
+    # Thirty-one batches waited for five tables.
+    assert last_job() - before < 100
+    assert sizes == {"hub_customer": 1, "hub_order": 41, "link_order_customer": 41, "sat_customer_details": 1, "sat_order_details": 80}
+    assert tables.list_names(spark, f"{root}/_ledger") == [tables.load_text(load) for load in loads]
+    for load in loads:
+        rows = spark.read.parquet(f"{satellite}/batch={tables.load_text(load)}").collect()
+        assert [r.loaded_at for r in rows] == [load, load]
