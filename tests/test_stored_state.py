@@ -175,3 +175,28 @@ def test_waiting_batches_are_stored_in_order_and_without_a_pass_for_each(spark,
     for load in loads:
         rows = spark.read.parquet(f"{satellite}/batch={tables.load_text(load)}").collect()
         assert [r.loaded_at for r in rows] == [load, load]
+
+
+def test_staging_moves_no_rows_unless_a_file_came_late(spark, monkeypatch):
+    store = tables.LoadedTable(spark, tables.new_work_dir(spark, "staged"), adds=True)
+    plans, write = [], tables.LoadedTable.write
+
+    def note_plan(self, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(tables.LoadedTable, "write", note_plan)
+    first, second = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+
+    def stage(*files):
+        # Each file holds the same row twice.
+        rows = [(name, '{"customer_id": "c"}', load) for name, load in files for _ in range(2)]
+        warehouse._stage(staging.stg_customers(spark.createDataFrame(rows, RAW_SCHEMA)), store)
+        return sorted((r.source_file_name, r.loaded_at) for r in store.read().collect())
+
+    assert stage(("a", first)) == [("a", first)] * 2
+    assert stage(("a", first), ("b", second)) == [("a", first)] * 2 + [("b", second)] * 2
+    assert len(plans) == 2 and "Join" not in plans[1]
+    late = [("a", first)] * 2 + [("b", second)] * 2 + [("c", first)] * 2
+    assert stage(("a", first), ("b", second), ("c", first)) == late
+    assert stage(("a", first), ("b", second), ("c", first)) == late and len(plans) == 3

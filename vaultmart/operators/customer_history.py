@@ -31,9 +31,10 @@ def recent_orders(stg_orders: DataFrame, days: DataFrame, cutoff: Column) -> Dat
     """
     day = F.to_date(cutoff)
     recent = stg_orders.where(F.col("order_date") >= day)
-    customers = recent.select(F.col("customer_id").alias("_customer")).distinct()
-    earlier = days.where(F.col("order_date") < day)
-    earlier = earlier.join(customers, earlier["customer_id"].eqNullSafe(customers["_customer"]), "left_semi")
-    last = earlier.groupBy("customer_id").agg(F.max("order_timestamp").alias("order_timestamp"))
+    # Both sides are reduced to a row per customer before they are brought together.
+    earlier = days.where(F.col("order_date") < day).select("customer_id", "order_timestamp", F.lit(False).alias("_recent"))
+    both = earlier.unionByName(recent.select("customer_id", F.lit(None).cast("timestamp_ntz").alias("order_timestamp"), F.lit(True).alias("_recent")))
+    last = both.groupBy("customer_id").agg(F.max("order_timestamp").alias("order_timestamp"), F.max("_recent").alias("_recent"))
+    last = last.where(F.col("_recent") & F.col("order_timestamp").isNotNull()).drop("_recent")
     last = last.withColumn("order_date", F.to_date("order_timestamp"))
     return recent.unionByName(last, allowMissingColumns=True)

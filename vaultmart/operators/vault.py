@@ -117,6 +117,8 @@ def load_satellite(
             | F.col("_stored_at").isNull()
             | (F.col(LOAD_COL) > F.col("_stored_at"))
         )
+    # Rows of a file side by side take less room when they are shuffled, as its name is the widest column.
+    per_load = per_load.sortWithinPartitions(LOAD_COL, SOURCE_COL)
     w = Window.partitionBy(key).orderBy(F.col(LOAD_COL).asc(), F.col("_stored").desc())
     prev = F.lag(hashdiff).over(w)
     changed = per_load.withColumn("_prev", prev).where(

@@ -170,12 +170,30 @@ def staging_model(name: str) -> str:
 
 
 def _stage(rows: DataFrame, store: tables.LoadedTable) -> None:
-    """Adds the rows of files that are not staged yet, whatever their load time."""
-    staged = store.read()
-    if staged is not None:
-        files = staged.select(F.col("source_file_name").alias("_file"), F.col("loaded_at").alias("_load")).distinct()
-        same = rows["source_file_name"].eqNullSafe(files["_file"]) & rows["loaded_at"].eqNullSafe(files["_load"])
-        rows = rows.join(files, same, "left_anti")
+    """Adds the rows of files that are not staged yet, whatever their load time.
+
+    All files of loads after the last staged one are new.  Of earlier loads only
+    the files' names are compared, and rows only if one of them has a new file.
+    """
+    staged, last = store.read(), max((commit.last for commit in store.commits()), default="")
+    if last:
+        later = F.coalesce(F.col("loaded_at") > wall_clock(dt.datetime.strptime(last, tables.LOAD_TEXT)), F.lit(False))
+        names = [F.col("source_file_name").alias("_file"), F.col("loaded_at").alias("_load")]
+        same = lambda a, b: a[0].eqNullSafe(b[0]) & a[1].eqNullSafe(b[1])
+        known = staged.select("source_file_name", "loaded_at").distinct()
+        files = rows.where(~later).select(*names).distinct()
+        late = files.join(known, same((files["_file"], files["_load"]), (known["source_file_name"], known["loaded_at"])), "left_anti")
+        found = late.agg(F.count(F.lit(1)).alias("files"), F.min("_load").alias("first"), F.max("_load").alias("last")).first()
+        new = rows.where(later)
+        if found["files"]:
+            earlier = rows.where(~later)
+            if found["first"] is not None:
+                within = F.col("loaded_at").between(wall_clock(found["first"]), wall_clock(found["last"]))
+                earlier = earlier.where(within | F.col("loaded_at").isNull())
+            new = new.unionByName(
+                earlier.join(late, same((earlier["source_file_name"], earlier["loaded_at"]), (late["_file"], late["_load"])), "left_semi")
+            )
+        rows = new
     _store_staged(rows, store)
 
 
