@@ -200,3 +200,13 @@ def test_staging_moves_no_rows_unless_a_file_came_late(spark, monkeypatch):
     late = [("a", first)] * 2 + [("b", second)] * 2 + [("c", first)] * 2
     assert stage(("a", first), ("b", second), ("c", first)) == late
     assert stage(("a", first), ("b", second), ("c", first)) == late and len(plans) == 3
+
+
+def test_changed_rows_are_counted_without_moving_their_columns(spark):
+    schema = "k string, a string, b string"
+    before = spark.createDataFrame([("same", None, "x"), ("moved", None, "x"), ("gone", "x", "x"), (None, "x", "y")], schema)
+    after = spark.createDataFrame([("same", None, "x"), ("moved", "x", None), ("new", "x", "x"), (None, "y", "x")], schema)
+    found = warehouse.changed_rows(before, after, ["k"])
+    assert found.first().changed_rows == 2
+    join = found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
+    assert join.count("xxhash64") >= 2

@@ -330,10 +330,16 @@ def with_failed_rules(per_model: DataFrame, models: dict[str, DataFrame], rules:
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
-    """One row with the number of rows whose key remains but that differ in another column (null equals null)."""
+    """One row with the number of rows whose key remains but that differ in another column (null equals null).
+
+    The other columns are compared by a hash of 128 bits, so that wide rows need not be moved.
+    """
     others = [c for c in before.columns if c not in key]
-    old = before.select(*[F.col(k).alias(f"_{k}") for k in key], F.struct(*others).alias("_old"))
-    new = after.select(*key, F.struct(*others).alias("_new"))
+    # Nulls leave a hash as it is, so it also takes in which columns are null.
+    values = [*map(F.col, others), *[F.col(c).isNull() for c in others]]
+    digest = F.struct(F.xxhash64(*values).alias("low"), F.xxhash64(F.lit("row"), *values).alias("high"))
+    old = before.select(*[F.col(k).alias(f"_{k}") for k in key], digest.alias("_old"))
+    new = after.select(*key, digest.alias("_new"))
     same = [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in key]
     return old.join(new, same).where(~F.col("_old").eqNullSafe(F.col("_new"))).agg(F.count(F.lit(1)).alias("changed_rows"))
 
