@@ -28,6 +28,34 @@ def test_encoder_equals_library():
     assert [list(i) for i in TextEncoder(FILE).encode(texts)] == plain
 
 
+def test_signs_after_words():
+    letters = ["a", "Word", "é", "ɏ", "ɐ", "²", "½", "٣", "中", "€", "´", "7", "\n", "\x1c", "l'a", "x.y", ""]
+    signs = ["", ".", ",", "'", "'s", "''", "\"),", "...", "_", "&&&", "<|endoftext|>", ".\n"]
+    texts = [f"{a} {b}{s} {c}{t} end" for a in ("", "first") for b in letters for c in letters for s in signs for t in signs]
+    plain = [e.ids for e in library().encode_batch(texts, add_special_tokens=False)]
+    assert [list(i) for i in TextEncoder(FILE).encode(texts)] == plain
+
+
+def test_known_words_are_not_encoded_again_for_the_signs_after_them(monkeypatch):
+    encoder, seen = TextEncoder(FILE), []
+    whole = encoder.whole
+    monkeypatch.setattr(encoder, "whole", lambda texts: seen.extend(texts) or whole(texts))
+    encoder.encode(["see horses, rivers"])
+    assert "horses" in "".join(seen)
+    seen.clear()
+    encoder.encode(["see horses rivers. horses!"])
+    assert "horses" not in "".join(seen) and "rivers" not in "".join(seen)
+
+
+def test_vocabulary_without_the_space(tmp_path):
+    made = tokenizers.Tokenizer(tokenizers.models.BPE({"a": 0, "b": 1, "ab": 2, ".": 3}, [("a", "b")]))
+    made.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    made.save(str(tmp_path / "small.json"))
+    texts = ["a ab. b", "b a ab", "", "ab "]
+    found = TextEncoder(str(tmp_path / "small.json")).encode(texts)
+    assert [list(i) for i in found] == [made.encode(t).ids for t in texts]
+
+
 def test_packing_round_trip():
     for bits in range(1, 33):
         ids = np.random.default_rng(bits).integers(0, 2**bits, 1001, dtype=np.uint32)

@@ -38,6 +38,19 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_RUN = re.compile(rf" [{SPACE}]")
 #: Words whose ids a Python worker remembers.
 CACHED_WORDS = 900_000
+#: New words that the library takes as one text.
+JOINED_WORDS = 50
+SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: The first character beyond the Latin letters.
+AFTER_LATIN = "\u0250"
+#: How byte-level vocabularies write a space.
+SPACE_LETTER = "\u0120"
+
+
+def stem(word: str) -> str:
+    """A word without the signs at its end, which the usual split pattern takes apart from a letter or digit."""
+    found = word.rstrip(SIGNS)
+    return found if "0" <= found[-1:] < AFTER_LATIN and found[-1].isalnum() else word
 
 
 class TextEncoder:
@@ -45,7 +58,9 @@ class TextEncoder:
 
     Byte-level tokenizers with the usual split pattern never join what stands
     before a single space with what follows, so each word is encoded by itself,
-    with the space before it.  Other texts are encoded whole.
+    with the space before it.  New words are encoded without the signs at their
+    end, many in one text: a piece that begins with a space begins a word.  Other
+    texts are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -61,19 +76,40 @@ class TextEncoder:
             and split.get("use_regex")
             and not split.get("add_prefix_space")
         )
+        vocabulary = self.library.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins[[i for piece, i in vocabulary.items() if piece.startswith(SPACE_LETTER)]] = True
         self.words: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def apart(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it."""
+        texts = [" " + " ".join(words[a : a + JOINED_WORDS]) for a in range(0, len(words), JOINED_WORDS)]
+        data = b"".join(self.whole(texts))
+        at = np.flatnonzero(self.begins[np.frombuffer(data, "<u4")])
+        if len(at) != len(words):  # a vocabulary without the space
+            return self.whole([f" {w}" for w in words])
+        at = [*(4 * at).tolist(), len(data)]
+        return [data[a:b] for a, b in zip(at, at[1:])]
+
+    def learn(self, new: list[str]) -> None:
+        """Remembers the ids of new words, and of those without the signs at their end."""
+        words, stems = self.words, [*map(stem, new)]
+        unknown = list({s for s in stems if s not in words})
+        words.update(zip(unknown, self.apart(unknown)))
+        signs = list({w[len(s) :] for w, s in zip(new, stems)})
+        ends = dict(zip(signs, self.whole(signs)))
+        words.update([(w, words[s] + ends[w[len(s) :]]) for w, s in zip(new, stems) if len(w) > len(s)])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         words = self.words
         cut = [t.split(" ") if self.by_word and not SPACE_RUN.search(t) else [t] for t in texts]
-        new = list({w for parts in cut for w in parts[1:] if w not in words})
-        words.update(zip(new, self.whole([f" {w}" for w in new])))
+        self.learn(list({w for parts in cut for w in parts[1:] if w not in words}))
         first = self.whole([parts[0] for parts in cut])
         return [np.frombuffer(a + b"".join(map(words.__getitem__, parts[1:])), "<u4") for a, parts in zip(first, cut)]
 
